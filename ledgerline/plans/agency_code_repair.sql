@@ -1,0 +1,32 @@
+-- Repaired agency code per seller row and kept candidate.
+WITH keys AS (
+  SELECT pos_application_rk FROM distributor_details
+  UNION SELECT pos_application_rk FROM applications
+), sellers AS (
+  SELECT k.pos_application_rk, d.fls_cd, d.fls_agency_cd
+  FROM keys k LEFT JOIN distributor_details d ON d.pos_application_rk = k.pos_application_rk
+), cand AS (
+  SELECT s.pos_application_rk, e.begda,
+         CASE WHEN regexp_matches(e.usrid, '^[0-9]{1,7}$') THEN lpad(e.usrid, 8, '0') ELSE e.usrid END AS agntnum,
+         CASE WHEN CAST(a.proposal_received_dt AS DATE) BETWEEN e.begda AND e.endda THEN 1 ELSE 0 END AS valid,
+         CASE WHEN e.endda = DATE '9999-12-31' THEN 1 ELSE 0 END AS current_dt,
+         CASE WHEN length(g.agtype) > 0 THEN 1 ELSE 0 END AS valid_agntnum
+  FROM sellers s
+  LEFT JOIN applications a ON a.pos_application_rk = s.pos_application_rk
+  JOIN employee_codes e ON s.fls_cd = CAST(e.pernr AS VARCHAR) AND e.subty = '0050'
+  LEFT JOIN agents g ON g.agntcoy = '2' AND g.agntnum =
+       CASE WHEN regexp_matches(e.usrid, '^[0-9]{1,7}$') THEN lpad(e.usrid, 8, '0') ELSE e.usrid END
+  WHERE coalesce(length(s.fls_agency_cd), 0) = 0 AND coalesce(length(s.fls_cd), 0) > 0
+), counted AS (
+  SELECT c.*, sum(valid) OVER (PARTITION BY pos_application_rk) AS valid_sum FROM cand c
+), kept AS (
+  SELECT * FROM counted
+  WHERE valid_agntnum = 1 AND ((valid_sum = 1 AND valid = 1) OR (valid_sum <> 1 AND current_dt = 1))
+), best AS (
+  SELECT pos_application_rk, agntnum
+  FROM (SELECT k.*, dense_rank() OVER (PARTITION BY pos_application_rk ORDER BY begda DESC NULLS FIRST) AS rnk FROM kept k)
+  WHERE rnk = 1
+)
+SELECT s.pos_application_rk,
+       CASE WHEN length(b.agntnum) <> 0 THEN b.agntnum ELSE s.fls_agency_cd END AS fls_agency_cd
+FROM sellers s LEFT JOIN best b ON b.pos_application_rk = s.pos_application_rk

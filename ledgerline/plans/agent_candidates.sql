@@ -1,0 +1,27 @@
+-- Agent-code candidates of seller rows lacking an agency code, with their flags.
+WITH keys AS (
+  SELECT pos_application_rk FROM distributor_details
+  UNION SELECT pos_application_rk FROM applications
+), sellers AS (
+  SELECT k.pos_application_rk, d.fls_cd, d.fls_agency_cd,
+         strftime(CAST(a.proposal_received_dt AS DATE), '%d/%m/%Y') AS proposal_dt
+  FROM keys k
+  LEFT JOIN distributor_details d ON d.pos_application_rk = k.pos_application_rk
+  LEFT JOIN applications a ON a.pos_application_rk = k.pos_application_rk
+), cand AS (
+  SELECT s.pos_application_rk, s.proposal_dt, s.fls_agency_cd,
+         CASE WHEN regexp_matches(s.fls_cd, '^[0-9]{1,7}$') THEN lpad(s.fls_cd, 8, '0') ELSE s.fls_cd END AS fls_cd,
+         e.pernr, e.begda, e.subty, e.endda,
+         CASE WHEN regexp_matches(e.usrid, '^[0-9]{1,7}$') THEN lpad(e.usrid, 8, '0') ELSE e.usrid END AS agntnum,
+         CAST(CASE WHEN CAST(a.proposal_received_dt AS DATE) >= e.begda
+                    AND CAST(a.proposal_received_dt AS DATE) <= e.endda THEN 1 ELSE 0 END AS INTEGER) AS valid,
+         CAST(CASE WHEN e.endda = DATE '9999-12-31' THEN 1 ELSE 0 END AS INTEGER) AS current_dt,
+         CAST(CASE WHEN length(g.agtype) > 0 THEN 1 ELSE 0 END AS INTEGER) AS valid_agntnum
+  FROM sellers s
+  LEFT JOIN applications a ON a.pos_application_rk = s.pos_application_rk
+  JOIN employee_codes e ON s.fls_cd = CAST(e.pernr AS VARCHAR) AND e.subty = '0050'
+  LEFT JOIN agents g ON g.agntcoy = '2' AND g.agntnum =
+       CASE WHEN regexp_matches(e.usrid, '^[0-9]{1,7}$') THEN lpad(e.usrid, 8, '0') ELSE e.usrid END
+  WHERE coalesce(length(s.fls_agency_cd), 0) = 0 AND coalesce(length(s.fls_cd), 0) > 0
+)
+SELECT c.*, CAST(sum(valid) OVER (PARTITION BY pos_application_rk) AS BIGINT) AS valid_sum FROM cand c
