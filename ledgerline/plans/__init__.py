@@ -5,18 +5,6 @@ Where a job's result can be stated in plain SQL, a ``<job>.sql`` file beside its
 states it over the source tables (DuckDB dialect); the tests compare the two.
 """
 
-from __future__ import annotations
+from ledgerline.statements import reference_sql, reference_sql_names
 
-from pathlib import Path
-
-_HERE = Path(__file__).parent
-
-
-def reference_sql(name: str) -> str:
-    """The SQL statement of what job ``name`` returns."""
-    return (_HERE / f"{name}.sql").read_text()
-
-
-def reference_sql_names() -> list[str]:
-    """Jobs that have a SQL statement of their result."""
-    return sorted(p.stem for p in _HERE.glob("*.sql"))
+__all__ = ["reference_sql", "reference_sql_names"]

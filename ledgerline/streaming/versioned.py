@@ -1,0 +1,52 @@
+"""A keyed result table maintained by micro-batches, one immutable version per batch.
+
+Batch ``n`` reads version ``n - 1``, merges its own rows and writes version ``n`` with
+overwrite. A batch replayed after a failure rewrites the same version from the same
+inputs, so replays leave the table unchanged, and a reader always sees a complete
+version (the newest one).
+"""
+
+from __future__ import annotations
+
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+
+class VersionedTable:
+    def __init__(self, spark: SparkSession, root: str, schema: T.StructType):
+        self.spark = spark
+        self.root = root.rstrip("/")
+        self.schema = schema
+
+    def _path(self, version: int) -> str:
+        return f"{self.root}/version={version}"
+
+    def read_version(self, version: int) -> DataFrame:
+        if version < 0:
+            return self.spark.createDataFrame([], self.schema)
+        return self.spark.read.schema(self.schema).parquet(self._path(version))
+
+    def latest_version(self) -> int | None:
+        try:
+            listing = self.spark.read.parquet(self.root).select("version").distinct()
+        except Exception:
+            return None
+        row = listing.agg(F.max("version")).first()
+        return None if row is None or row[0] is None else int(row[0])
+
+    def latest(self) -> DataFrame:
+        v = self.latest_version()
+        return self.read_version(-1 if v is None else v)
+
+    def merger(self, merge: Callable[[DataFrame, DataFrame], DataFrame]):
+        """A ``foreachBatch`` function: ``merge(previous_version, batch)`` becomes the new version."""
+
+        def write_batch(batch: DataFrame, batch_id: int) -> None:
+            previous = self.read_version(batch_id - 1)
+            merged = merge(previous, batch.select(*[f.name for f in self.schema.fields]))
+            merged.select(*[f.name for f in self.schema.fields]).write.mode("overwrite").parquet(self._path(batch_id))
+
+        return write_batch
