@@ -47,16 +47,21 @@ def coalesce_pairs(first: DataFrame, second: DataFrame, key: str, columns: Mappi
     """Distinct results of ``coalesce(first.x, second.x)`` over every pairing of a key's
     ``first`` rows with its ``second`` rows (a missing side counts as one NULL row).
 
-    Each side is reduced to its distinct value tuples before pairing, so a key with many
-    repeated rows pairs only its distinct values; that is exact because the output is
-    distinct. ``keys_df`` adds keys with neither side (one all-NULL row each).
+    Each side is first restricted to the keys of ``keys_df`` (when given) and reduced to its
+    distinct value tuples, so a key with many repeated rows pairs only its distinct values
+    and keys outside the result never pair at all; that is exact because the output is
+    distinct. ``keys_df`` also adds keys with neither side (one all-NULL row each).
     """
     fcols = [F.col(a).alias(f"_f_{o}") for o, (a, _) in columns.items()]
     scols = [F.col(b).alias(f"_s_{o}") for o, (_, b) in columns.items()]
-    f = first.select(key, *fcols).distinct()
-    s = second.select(key, *scols).distinct()
-    paired = f.join(s, key, "full")
-    if keys_df is not None:
-        paired = keys_df.select(key).distinct().join(paired, key, "left")
+    f = first.select(key, *fcols)
+    s = second.select(key, *scols)
+    keys = keys_df.select(key).distinct() if keys_df is not None else None
+    if keys is not None:
+        f = f.join(keys, key, "left_semi")
+        s = s.join(keys, key, "left_semi")
+    paired = f.distinct().join(s.distinct(), key, "full")
+    if keys is not None:
+        paired = keys.join(paired, key, "left")
     out = paired.select(key, *[F.coalesce(f"_f_{o}", f"_s_{o}").alias(o) for o in columns])
     return out.distinct()

@@ -13,9 +13,12 @@ from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.feature import Imputer, OneHotEncoder, StringIndexer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ledgerline.sources.sinks import TableStore
+
 
 def _pipeline(categorical: Sequence[str], numeric: Sequence[str]) -> Pipeline:
     """Index and one-hot categoricals (sparse, so cardinality may grow with the data),
@@ -36,14 +39,23 @@ def _pipeline(categorical: Sequence[str], numeric: Sequence[str]) -> Pipeline:
 
 
 def train_and_score(units: DataFrame, key: str, label: str, train_mask: Column, categorical: Sequence[str],
-                    numeric: Sequence[str], score_col: str) -> DataFrame:
-    """Fit on labelled units selected by ``train_mask`` and score every unit."""
+                    numeric: Sequence[str], score_col: str, store: TableStore, table: str) -> DataFrame:
+    """Fit on labelled units selected by ``train_mask``, score every unit and store the
+    scores (with ``label`` and the ``_train`` flag) as ``table``.
+
+    The feature rows are persisted (memory, spilling to disk) while the pipeline stages and
+    the optimiser passes read them, and released once the scores are stored.
+    """
     data = units.select(key, F.col(label).cast("double").alias("label"), train_mask.alias("_train"),
                         *[F.coalesce(F.col(c).cast("string"), F.lit("<missing>")).alias(c) for c in categorical],
-                        *[F.col(c).cast("double").alias(c) for c in numeric])
-    fitted = _pipeline(categorical, numeric).fit(data.filter(F.col("_train") & F.col("label").isNotNull()))
-    scored = fitted.transform(data)
-    return scored.select(key, vector_to_array("probability")[1].alias(score_col), "label", "_train")
+                        *[F.col(c).cast("double").alias(c) for c in numeric]).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        fitted = _pipeline(categorical, numeric).fit(data.filter(F.col("_train") & F.col("label").isNotNull()))
+        scored = fitted.transform(data).select(
+            key, vector_to_array("probability")[1].alias(score_col), "label", "_train")
+        return store.create_table_as(scored, table)
+    finally:
+        data.unpersist()
 
 
 def held_out_auc(scored: DataFrame, score_col: str) -> float:

@@ -35,7 +35,9 @@ def individual_policies(policies: DataFrame) -> DataFrame:
 
 
 def _base_covers(cover_lines: DataFrame, state: str) -> DataFrame:
-    return cover_lines.filter((F.col("rider") == BASE_RIDER) & (F.col("cover_state") == state))
+    """Base-cover rows of individual policies in one state (group rows never pair)."""
+    return cover_lines.filter((F.col("rider") == BASE_RIDER) & (F.col("cover_state") == state)
+                              & ~F.col("chdrnum").startswith(GROUP_PREFIX))
 
 
 def base_terms(policies: DataFrame, cover_lines: DataFrame) -> DataFrame:

@@ -20,7 +20,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerline.functions import (
-    clean_identifier, clean_phone, decode_packed_date, decode_short_date, display_date, positive_or_fallback,
+    clean_email, clean_identifier, clean_phone, decode_packed_date, decode_short_date, display_date, full_name,
+    positive_or_fallback,
 )
 from ledgerline.operators import route_by_prefix, top_per_key
 from ledgerline.operators.enrich import rollup_with_fallback
@@ -81,6 +82,10 @@ class ExtractInputs:
     policy_channels: DataFrame
     application_channels: DataFrame
     bank_branches: DataFrame
+    code_descriptions: DataFrame | None = None
+    code_items: DataFrame | None = None
+    quotes: DataFrame | None = None
+    agent_payees: DataFrame | None = None
     branch_status: DataFrame | None = None
 
     @classmethod
@@ -91,22 +96,33 @@ class ExtractInputs:
                    hierarchy, lk("products"), lk("group_billing"), lk("group_terms"), lk("group_members"),
                    lk("group_plans"), lk("group_transactions"), lk("residency_history"), lk("income_history"),
                    lk("party_roles"), lk("parties"), lk("party_details"), lk("policy_channels"),
-                   lk("application_channels"), lk("bank_branches"))
+                   lk("application_channels"), lk("bank_branches"), lk("code_descriptions"), lk("code_items"),
+                   lk("quotes"), lk("agent_payees"))
 
 
-def _base_cover(covers: DataFrame, state: str, tag: str) -> DataFrame:
-    return (covers.filter((F.col("rider") == BASE_RIDER) & (F.col("cover_state") == state))
-            .select(F.col("chdrnum").alias(f"_{tag}_chdrnum"), F.col("prem_cess_term").alias(f"_{tag}_ppt"),
-                    F.col("risk_cess_term").alias(f"_{tag}_pt")).distinct())
+def _base_cover(covers: DataFrame, state: str, tag: str, with_dates: bool = False) -> DataFrame:
+    """Distinct base-cover terms (and cessation dates) of individual policies; group schemes
+    read group terms."""
+    cols = [F.col("chdrnum").alias(f"_{tag}_chdrnum"), F.col("prem_cess_term").alias(f"_{tag}_ppt"),
+            F.col("risk_cess_term").alias(f"_{tag}_pt")]
+    if with_dates:
+        cols += [F.col("prem_cess_date").alias(f"_{tag}_pcd"), F.col("risk_cess_date").alias(f"_{tag}_rcd")]
+    return (covers.filter((F.col("rider") == BASE_RIDER) & (F.col("cover_state") == state)
+                          & (F.substring("chdrnum", 1, 1) != GROUP_PREFIX))
+            .select(*cols).distinct())
 
 
-def branch_status_by_policy(attribution: DataFrame, bank_branches: DataFrame) -> DataFrame:
+def branch_status_by_policy(attribution: DataFrame, bank_branches: DataFrame, extended: bool = False) -> DataFrame:
     """Per attributed policy row, the status of the bank branch its representative names
-    (NULL when none matches); distinct."""
-    reps = attribution.select("chdrnum", "repnum").distinct()
-    br = bank_branches.select(F.col("lg_code"), F.col("status")).distinct()
+    (NULL when none matches); distinct. ``extended`` adds the seller's lead-generator code
+    and the branch attributes."""
+    extra = ["lg_cd"] if extended else []
+    battrs = [F.col("branch_code").alias("h_bank_br_cd"), F.col("branch_name").alias("h_bank_br_nm")] if extended else []
+    reps = attribution.select("chdrnum", "repnum", *extra).distinct()
+    br = bank_branches.select(F.col("lg_code"), F.col("status"), *battrs).distinct()
+    out = ["status"] + (["lg_cd", "h_bank_br_cd", "h_bank_br_nm"] if extended else [])
     return (reps.join(br, F.col("repnum") == F.col("lg_code"), "left")
-            .select(F.col("chdrnum").alias("_lg_chdrnum"), "status").distinct())
+            .select(F.col("chdrnum").alias("_lg_chdrnum"), *out).distinct())
 
 
 def classify_channel(app_channel: F.Column, app_mapped: F.Column, policy_channel: F.Column,
@@ -121,7 +137,28 @@ def classify_channel(app_channel: F.Column, app_mapped: F.Column, policy_channel
     return channel, sub
 
 
-def build_extract(x: ExtractInputs, include_filtered: bool = False) -> DataFrame:
+def _valid_descriptions(descriptions: DataFrame, items: DataFrame, table: str, company: str,
+                        prefix: str | None = None, language: str | None = None) -> DataFrame:
+    """Distinct (item, long description) of one code table, for items flagged valid."""
+    d = descriptions.filter((F.col("desctabl") == table) & (F.col("desccoy") == company))
+    if prefix is not None:
+        d = d.filter(F.col("descpfx") == prefix)
+    if language is not None:
+        d = d.filter(F.col("language") == language)
+    valid = (items.filter(F.col("validflag") == "1")
+             .select(F.col("itempfx").alias("descpfx"), F.col("itemtabl").alias("desctabl"),
+                     F.col("itemitem").alias("descitem")).distinct())
+    return d.join(valid, ["descpfx", "desctabl", "descitem"], "left_semi").select("descitem", "longdesc").distinct()
+
+
+# Code tables the extract describes: branch names and occupations.
+BRANCH_CODES = {"table": "T5696", "company": "2", "prefix": "IT", "language": "E"}
+OCCUPATION_CODES = {"table": "T3644", "company": "9"}
+# Quote statuses whose lead id the extended extract reports.
+REPORTED_QUOTE_STATUSES = (28286, 29231)
+
+
+def build_extract(x: ExtractInputs, include_filtered: bool = False, extended: bool = False) -> DataFrame:
     cd = x.policies.select("chdrnum", "ptdate", "statcode", "cnttype", "billfreq", "billchnl", "cownnum",
                            "tranno", "agntnum")
     is_group = F.substring("chdrnum", 1, 1) == GROUP_PREFIX
@@ -134,8 +171,8 @@ def build_extract(x: ExtractInputs, include_filtered: bool = False) -> DataFrame
     gl = (top_per_key(x.group_plans.filter(F.substring("chdrnum", 1, 1) == GROUP_PREFIX), ["chdrnum"],
                       [F.col("planno").desc_nulls_first()])
           .select(F.col("chdrnum").alias("_gl_chdrnum"), F.col("fixsi").alias("_gl_fixsi")).distinct())
-    co = _base_cover(x.cover_lines, ISSUED, "co")
-    ct = _base_cover(x.cover_lines, PROPOSED, "ct")
+    co = _base_cover(x.cover_lines, ISSUED, "co", with_dates=extended)
+    ct = _base_cover(x.cover_lines, PROPOSED, "ct", with_dates=extended)
     cop = x.policy_channels.select(F.col("policy_no").alias("_cop_no"), F.col("channel").alias("_cop_channel"),
                                    F.col("sub_channel").alias("_cop_sub")).distinct()
     hp = x.policy_dates.select(F.col("chdrnum").alias("_hp_chdrnum"),
@@ -172,6 +209,8 @@ def build_extract(x: ExtractInputs, include_filtered: bool = False) -> DataFrame
         j = j.join(x.branch_status, F.col("chdrnum") == F.col("_lg_chdrnum"), "left")
     else:
         j = j.withColumn("status", F.lit(None).cast("string"))
+        if extended:
+            j = j.select("*", *[F.lit(None).cast("string").alias(c) for c in ("lg_cd", "h_bank_br_cd", "h_bank_br_nm")])
 
     hier = x.agent_hierarchy.select(F.col("agntnum").alias("_h_agent"), F.col("channel").alias("_h_channel"),
                                     F.col("sub_channel").alias("_h_sub")).distinct()
@@ -181,18 +220,23 @@ def build_extract(x: ExtractInputs, include_filtered: bool = False) -> DataFrame
     j = (j.join(hier, F.col("agntnum") == F.col("_h_agent"), "left")
          .join(prodm, F.col("cnttype") == F.col("_p_cnttype"), "left"))
 
+    contact = ([full_name("lgivname", "lsurname").alias("client_name"), clean_phone("cltphone01").alias("cltphone01_clean"),
+                clean_phone("cltphone02").alias("cltphone02_clean"), clean_email("rinternet").alias("rinternet_clean")]
+               if extended else [])
     pf = x.clients.select(F.col("clntnum").alias("_pf_clntnum"), "marryd", "cltsex",
                           display_date(decode_packed_date("cltdob")).alias("cltdob"),
                           F.col("occpcode").alias("occupation_code"),
                           clean_phone("rmblphone").alias("rmblphone_clean"),
-                          clean_identifier("zpanno").alias("zpanno_clean")).distinct()
+                          clean_identifier("zpanno").alias("zpanno_clean"), *contact).distinct()
     zc = (top_per_key(x.income_history, ["clntnum"], [F.col("datime").desc_nulls_first()])
           .select(F.col("clntnum").alias("_zc_clntnum"), F.col("zyearinc01").alias("_zc_income")).distinct())
     j = (j.join(pf, F.col("cownnum") == F.col("_pf_clntnum"), "left")
          .join(zc, F.col("cownnum") == F.col("_zc_clntnum"), "left"))
 
+    app_dates = ([display_date("proposal_dt").alias("login_dt"),
+                  display_date("proposal_received_dt").alias("proposal_received_dt")] if extended else [])
     pa = x.applications.select(F.col("pos_application_no").alias("_pa_no"), F.col("pos_application_rk").alias("_pa_rk"),
-                               "application_status_rk").distinct()
+                               "application_status_rk", *app_dates).distinct()
     amap = x.application_channels.select(F.col("app_no").alias("_am_no"), F.col("channel").alias("_am_channel")).distinct()
     j = (j.join(pa, F.col("_app_no") == F.col("_pa_no"), "left")
          .join(amap, F.col("_app_no") == F.col("_am_no"), "left"))
@@ -205,6 +249,17 @@ def build_extract(x: ExtractInputs, include_filtered: bool = False) -> DataFrame
          .join(cp, F.col("_cpx_party") == F.col("_cp_party"), "left")
          .join(cpd, F.col("_cpx_party") == F.col("_cpd_party"), "left"))
 
+    if extended:
+        occ = _valid_descriptions(x.code_descriptions, x.code_items, **OCCUPATION_CODES).select(
+            F.col("descitem").alias("_oc_item"), F.col("longdesc").alias("occupation"))
+        payees = x.agent_payees.select(F.col("agntnum").alias("_al_agent"), "payclt").distinct()
+        quotes = (top_per_key(x.quotes.filter(F.col("status_rk").isin(*REPORTED_QUOTE_STATUSES)), ["pos_application_rk"],
+                              [F.col("record_created_dt").desc_nulls_first(), F.col("quote_rk").asc_nulls_last()])
+                  .select(F.col("pos_application_rk").alias("_qt_rk"), F.col("lead_id").alias("tebt_lead_id")).distinct())
+        j = (j.join(occ, F.col("occupation_code") == F.col("_oc_item"), "left")
+             .join(payees, F.col("agntnum") == F.col("_al_agent"), "left")
+             .join(quotes, F.col("_pa_rk") == F.col("_qt_rk"), "left"))
+
     def paid_to(col):
         return display_date(decode_packed_date(col))
 
@@ -229,6 +284,7 @@ def build_extract(x: ExtractInputs, include_filtered: bool = False) -> DataFrame
         F.coalesce(F.col("_cp_yearly"), F.lit(0).cast("decimal(18,2)")).alias("income02"),
         F.col("cownnum").alias("client_no"), "rmblphone_clean", "zpanno_clean", "status",
         channel.alias("channel"), sub.alias("sub_channel"), "application_status_rk", "nri",
+        *(_extended_columns() if extended else []),
     ).distinct()
     if include_filtered:
         return out
@@ -239,13 +295,32 @@ def build_extract(x: ExtractInputs, include_filtered: bool = False) -> DataFrame
         & (F.col("policy_status") != EXCLUDED_STATUS))
 
 
-def run_extract(spark: SparkSession, t: SourceTables, store: TableStore, mode: str = "errorifexists") -> DataFrame:
-    """Build the attribution (only when branch statuses exist to look up), then store the extract."""
+EXTENDED_COLUMNS = [
+    "application_no", "login_dt", "proposal_received_dt", "prem_cess_date", "risk_cess_date", "occupation",
+    "client_name", "cltphone01_clean", "cltphone02_clean", "rinternet_clean", "payclt", "h_bank_br_cd",
+    "h_bank_br_nm", "tebt_lead_id", "lg_cd",
+]
+
+
+def _extended_columns() -> list:
+    def cess(tag_col):
+        return decode_packed_date(F.coalesce(F.col(f"_ct_{tag_col}"), F.col(f"_co_{tag_col}")))
+    return [F.col("_app_no").alias("application_no"), "login_dt", "proposal_received_dt",
+            display_date(cess("pcd")).alias("prem_cess_date"), display_date(cess("rcd")).alias("risk_cess_date"),
+            "occupation", "client_name", "cltphone01_clean", "cltphone02_clean", "rinternet_clean", "payclt",
+            "h_bank_br_cd", "h_bank_br_nm", "tebt_lead_id", "lg_cd"]
+
+
+def run_extract(spark: SparkSession, t: SourceTables, store: TableStore, mode: str = "errorifexists",
+                extended: bool = False) -> DataFrame:
+    """Build the attribution (when branch statuses exist to look up, or the extended columns
+    need the seller's lead-generator code), then store the extract."""
     x = ExtractInputs.from_tables(t)
-    if not x.bank_branches.isEmpty():
+    if extended or not x.bank_branches.isEmpty():
         attribution = build_attribution(spark, t, store)
-        x.branch_status = branch_status_by_policy(attribution, x.bank_branches)
-    return store.create_table_as(build_extract(x), "policy_extract", mode=mode)
+        x.branch_status = branch_status_by_policy(attribution, x.bank_branches, extended=extended)
+    name = "policy_extract_extended" if extended else "policy_extract"
+    return store.create_table_as(build_extract(x, extended=extended), name, mode=mode)
 
 
 # Jobs ------------------------------------------------------------------------------------
@@ -254,3 +329,11 @@ def policy_extract(spark: SparkSession, base_dir: str, lookups: dict[str, DataFr
     """The stored 30-column policy extract over the tables under ``base_dir`` and any lookups."""
     t = SourceTables(spark, base_dir, lookups=dict(lookups or {}))
     return run_extract(spark, t, TableStore(spark))
+
+
+def extended_extract_columns(spark: SparkSession, base_dir: str, lookups: dict[str, DataFrame] | None = None) -> DataFrame:
+    """The stored extract with its switched-off columns added: proposal number and dates,
+    cessation dates, occupation text, client name, landlines, e-mail, payee, branch
+    attributes, quote lead id and the seller's lead-generator code."""
+    t = SourceTables(spark, base_dir, lookups=dict(lookups or {}))
+    return run_extract(spark, t, TableStore(spark), extended=True)

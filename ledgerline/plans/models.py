@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from ledgerline.operators.scoring import train_and_score
 from ledgerline.plans.covers import roll_up_covers
-from ledgerline.sources import SourceTables
+from ledgerline.sources import SourceTables, TableStore
 
 LAPSED = ("LA", "SU")
 CONVERTED = "Converted"
@@ -67,15 +67,17 @@ def lead_train_mask():
     return F.substring(F.col("row_id"), -1, 1).rlike("^[A-Za-z]$")
 
 
-def score_lapse(policies: DataFrame, cover_lines: DataFrame, agent_channels: DataFrame) -> DataFrame:
+def score_lapse(policies: DataFrame, cover_lines: DataFrame, agent_channels: DataFrame, store: TableStore) -> DataFrame:
+    """Stored lapse scores of every policy, with label and training flag."""
     units = lapse_units(policies, cover_lines, agent_channels)
     return train_and_score(units, "chdrnum", "label", lapse_train_mask(), LAPSE_CATEGORICAL, LAPSE_NUMERIC,
-                           "lapse_score")
+                           "lapse_score", store, "lapse_scores")
 
 
-def score_leads(leads: DataFrame) -> DataFrame:
+def score_leads(leads: DataFrame, store: TableStore) -> DataFrame:
+    """Stored conversion scores of every lead, with label and training flag."""
     return train_and_score(lead_units(leads), "row_id", "label", lead_train_mask(), LEAD_CATEGORICAL,
-                           LEAD_NUMERIC, "conversion_score")
+                           LEAD_NUMERIC, "conversion_score", store, "conversion_scores")
 
 
 # Jobs ------------------------------------------------------------------------------------
@@ -83,9 +85,9 @@ def score_leads(leads: DataFrame) -> DataFrame:
 def lapse_risk_model(spark: SparkSession, base_dir: str) -> DataFrame:
     """A lapse-or-surrender risk score in [0, 1] for every policy."""
     t = SourceTables(spark, base_dir)
-    return score_lapse(t.policies, t.cover_lines, t.agent_channels).select("chdrnum", "lapse_score")
+    return score_lapse(t.policies, t.cover_lines, t.agent_channels, TableStore(spark)).select("chdrnum", "lapse_score")
 
 
 def lead_conversion_model(spark: SparkSession, base_dir: str) -> DataFrame:
     """A conversion score in [0, 1] for every lead."""
-    return score_leads(SourceTables(spark, base_dir).leads).select("row_id", "conversion_score")
+    return score_leads(SourceTables(spark, base_dir).leads, TableStore(spark)).select("row_id", "conversion_score")

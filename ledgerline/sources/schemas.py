@@ -92,6 +92,7 @@ LOOKUP_SCHEMAS: dict[str, T.StructType] = {
     "code_descriptions": _schema(("descpfx", S), ("desccoy", S), ("desctabl", S), ("descitem", S),
                                  ("language", S), ("longdesc", S)),
     "code_items": _schema(("itempfx", S), ("itemtabl", S), ("itemitem", S), ("validflag", S)),
+    "agent_payees": _schema(("agntnum", S), ("payclt", S)),
     "quotes": _schema(("pos_application_rk", L), ("quote_rk", L), ("status_rk", L), ("lead_id", S),
                       ("record_created_dt", TS)),
 }
