@@ -5,6 +5,7 @@ from __future__ import annotations
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ledgerline.sources.schemas import LOOKUP_SCHEMAS, SCHEMAS
@@ -33,17 +34,21 @@ def check_schema(found: T.StructType, declared: T.StructType, name: str) -> None
 
 
 def load_table(spark: SparkSession, base_dir: str, name: str, schema: T.StructType | None = None,
-               strict: bool = True) -> DataFrame:
+                 strict: bool = True) -> DataFrame:
     """Read ``base_dir/name.parquet`` with its declared schema.
 
-    With ``strict`` the file footer is compared with the declaration first (one footer read,
-    no data scan), so a type change upstream fails loudly instead of producing NULLs.
+    With ``strict`` the stored schema (from the file footers, no data scan) is compared with
+    the declaration, so a type change upstream fails loudly instead of producing NULLs; the
+    same read is then used, so the folder is listed once. Without it the declared schema is
+    imposed on the read.
     """
     declared = schema or SCHEMAS[name]
     path = _table_path(base_dir, name)
-    if strict:
-        check_schema(spark.read.parquet(path).schema, declared, name)
-    return spark.read.schema(declared).parquet(path)
+    if not strict:
+        return spark.read.schema(declared).parquet(path)
+    df = spark.read.parquet(path)
+    check_schema(df.schema, declared, name)
+    return df.select(*[F.col(f.name) for f in declared.fields])
 
 
 def empty_table(spark: SparkSession, name: str) -> DataFrame:
