@@ -1,14 +1,14 @@
 """Reusable DataFrame -> DataFrame operators. They take column names and know no table."""
 
-from ledgerline.operators.attribution import first_touch, route_by_prefix, rule_cascade
+from ledgerline.operators.attribution import first_touch, rule_cascade
 from ledgerline.operators.enrich import (
-    coalesce_pairs, fallback_columns, flag_known, key_spine, rollup_with_fallback,
+    coalesce_pairs, flag_known, key_spine, rollup_with_fallback,
 )
 from ledgerline.operators.history import flag_validity, resolve_effective
 from ledgerline.operators.ranking import top_per_key
 
 __all__ = [
-    "coalesce_pairs", "fallback_columns", "first_touch", "flag_known", "flag_validity",
-    "key_spine", "resolve_effective", "rollup_with_fallback", "route_by_prefix", "rule_cascade",
+    "coalesce_pairs", "first_touch", "flag_known", "flag_validity",
+    "key_spine", "resolve_effective", "rollup_with_fallback", "rule_cascade",
     "top_per_key",
 ]

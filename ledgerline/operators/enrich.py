@@ -21,11 +21,6 @@ def flag_known(master_value: Column) -> Column:
     return F.when(F.length(master_value) > 0, 1).otherwise(0)
 
 
-def fallback_columns(pairs: Mapping[str, Sequence[Column]]) -> list[Column]:
-    """One ``coalesce`` per output column over its candidate sources, in priority order."""
-    return [F.coalesce(*cands).alias(name) for name, cands in pairs.items()]
-
-
 def rollup_with_fallback(df: DataFrame, key: str, source_col: str, primary: str, secondary: str,
                          measures: Mapping[str, str]) -> DataFrame:
     """Sum each measure per key for the primary and the secondary source, then prefer the
