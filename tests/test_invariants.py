@@ -89,9 +89,10 @@ def test_plans_stay_in_the_jvm_without_cartesian_products(spark, sf001, job):
         assert banned not in plan, banned
     # A window without a partition key only ever runs over a bounded top-k.
     unpartitioned = 0
-    for m in re.finditer(r"^\(\d+\) Window\n(?:Input.*\n)?Arguments: \[(.*)\]$", plan, re.M):
-        # Partitioned windows list expressions, partition keys and order; others omit the keys.
-        if len(m.group(1).split("], [")) == 2:
+    for m in re.finditer(r"windowspecdefinition\(([^,]*)", plan):
+        first = m.group(1)
+        # Without partition keys the spec opens with a sort key (it has a direction) or the frame.
+        if first.startswith("specifiedwindowframe") or " ASC" in first or " DESC" in first:
             unpartitioned += 1
     if job is reports.top_agents_by_premium:
         assert unpartitioned == 1
