@@ -24,7 +24,6 @@ from ledgerline.functions import (
     positive_or_fallback,
 )
 from ledgerline.operators import top_per_key
-from ledgerline.operators.enrich import rollup_with_fallback
 from ledgerline.plans.attribution import build_attribution
 from ledgerline.plans.covers import BASE_RIDER, GROUP_PREFIX, ISSUED, PROPOSED
 from ledgerline.plans.links import latest_applications, latest_receipts
@@ -100,16 +99,39 @@ class ExtractInputs:
                    lk("quotes"), lk("agent_payees"))
 
 
-def _base_cover(covers: DataFrame, state: str, tag: str, with_dates: bool = False) -> DataFrame:
-    """Distinct base-cover terms (and cessation dates) of individual policies; group schemes
-    read group terms."""
-    cols = [F.col("chdrnum").alias(f"_{tag}_chdrnum"), F.col("prem_cess_term").alias(f"_{tag}_ppt"),
-            F.col("risk_cess_term").alias(f"_{tag}_pt")]
+def summarize_covers(covers: DataFrame, with_dates: bool = False) -> DataFrame:
+    """One grouped pass over the cover lines per policy: issued-else-proposed totals
+    (``_sa``, ``_prem``, ``_single``) and the sets of distinct base-cover term tuples of
+    individual policies, issued (``_co``) and proposed (``_ct``).
+
+    Sums see every row; the sets hold distinct values only (the extract is distinct), are
+    built map-side before the shuffle and stay as small as the distinct terms of a policy.
+    Group-scheme rows never enter the sets, so the group master scheme adds nothing to them.
+    """
+    fields = [F.col("prem_cess_term").alias("ppt"), F.col("risk_cess_term").alias("pt")]
     if with_dates:
-        cols += [F.col("prem_cess_date").alias(f"_{tag}_pcd"), F.col("risk_cess_date").alias(f"_{tag}_rcd")]
-    return (covers.filter((F.col("rider") == BASE_RIDER) & (F.col("cover_state") == state)
-                          & (F.substring("chdrnum", 1, 1) != GROUP_PREFIX))
-            .select(*cols).distinct())
+        fields += [F.col("prem_cess_date").alias("pcd"), F.col("risk_cess_date").alias("rcd")]
+    base = (F.col("rider") == BASE_RIDER) & ~F.col("chdrnum").startswith(GROUP_PREFIX)
+    state = F.col("cover_state")
+
+    def total(col, st):
+        return F.sum(F.when(state == st, F.col(col)))
+
+    g = covers.groupBy(F.col("chdrnum").alias("_cv_chdrnum")).agg(
+        *[total(c, ISSUED).alias(f"_i{n}") for n, c in (("sa", "sumins"), ("prem", "instprem"), ("single", "singp"))],
+        *[total(c, PROPOSED).alias(f"_p{n}") for n, c in (("sa", "sumins"), ("prem", "instprem"), ("single", "singp"))],
+        F.collect_set(F.when(base & (state == ISSUED), F.struct(*fields))).alias("_co_set"),
+        F.collect_set(F.when(base & (state == PROPOSED), F.struct(*fields))).alias("_ct_set"))
+    return g.select("_cv_chdrnum", *[F.coalesce(f"_i{n}", f"_p{n}").alias(f"_{n}") for n in ("sa", "prem", "single")],
+                    "_co_set", "_ct_set")
+
+
+def _explode_terms(df: DataFrame, tag: str, with_dates: bool) -> DataFrame:
+    """One row per distinct base-cover tuple of ``tag`` (one NULL row when there is none)."""
+    names = ["ppt", "pt"] + (["pcd", "rcd"] if with_dates else [])
+    item = F.explode_outer(F.when(F.size(f"_{tag}_set") > 0, F.col(f"_{tag}_set"))).alias(f"_{tag}")
+    return df.select("*", item).select("*", *[F.col(f"_{tag}.{n}").alias(f"_{tag}_{n}") for n in names]).drop(
+        f"_{tag}", f"_{tag}_set")
 
 
 def branch_status_by_policy(attribution: DataFrame, bank_branches: DataFrame, extended: bool = False) -> DataFrame:
@@ -161,7 +183,6 @@ REPORTED_QUOTE_STATUSES = (28286, 29231)
 def build_extract(x: ExtractInputs, include_filtered: bool = False, extended: bool = False) -> DataFrame:
     cd = x.policies.select("chdrnum", "ptdate", "statcode", "cnttype", "billfreq", "billchnl", "cownnum",
                            "tranno", "agntnum")
-    is_group = F.substring("chdrnum", 1, 1) == GROUP_PREFIX
 
     gc = x.group_billing.select(F.col("chdrnum").alias("_gc_chdrnum"), F.col("tranno").alias("_gc_tranno"),
                                 F.col("billfreq").alias("_gc_billfreq"), F.col("billchnl").alias("_gc_billchnl")).distinct()
@@ -171,8 +192,7 @@ def build_extract(x: ExtractInputs, include_filtered: bool = False, extended: bo
     gl = (top_per_key(x.group_plans.filter(F.substring("chdrnum", 1, 1) == GROUP_PREFIX), ["chdrnum"],
                       [F.col("planno").desc_nulls_first()])
           .select(F.col("chdrnum").alias("_gl_chdrnum"), F.col("fixsi").alias("_gl_fixsi")).distinct())
-    co = _base_cover(x.cover_lines, ISSUED, "co", with_dates=extended)
-    ct = _base_cover(x.cover_lines, PROPOSED, "ct", with_dates=extended)
+    cover_summary = summarize_covers(x.cover_lines, with_dates=extended)
     cop = x.policy_channels.select(F.col("policy_no").alias("_cop_no"), F.col("channel").alias("_cop_channel"),
                                    F.col("sub_channel").alias("_cop_sub")).distinct()
     hp = x.policy_dates.select(F.col("chdrnum").alias("_hp_chdrnum"),
@@ -181,28 +201,24 @@ def build_extract(x: ExtractInputs, include_filtered: bool = False, extended: bo
     gd = (x.group_transactions.filter((F.col("tranno") == CONVERSION_TRANSACTION[1])
                                       & (F.col("batctrcde") == CONVERSION_TRANSACTION[0]))
           .select(F.col("chdrnum").alias("_gd_chdrnum"), decode_short_date("transaction_date").alias("_gd_date")).distinct())
-    rolls = rollup_with_fallback(x.cover_lines, "chdrnum", "cover_state", ISSUED, PROPOSED,
-                                 {"_sa": "sumins", "_prem": "instprem", "_single": "singp"}).withColumnRenamed(
-        "chdrnum", "_sa_chdrnum")
     nri = (top_per_key(x.residency_history, ["chdrnum"], [F.col("datime").desc_nulls_first()])
            .select(F.col("chdrnum").alias("_nri_chdrnum"), F.col("nriflag").alias("nri")).distinct())
     apl = latest_applications(x.applications).select(F.col("policy_no").alias("_a_policy"), F.col("pos_application_no").alias("_a_no"))
     rct = latest_receipts(x.receipts).select(F.col("chdrnum").alias("_r_policy"), F.col("ttmprcno").alias("_r_no"))
-    pa1 = (x.policies.select("chdrnum").distinct()
-           .join(apl, F.col("chdrnum") == F.col("_a_policy"), "left")
-           .join(rct, F.col("chdrnum") == F.col("_r_policy"), "left")
-           .select(F.col("chdrnum").alias("_pa1_chdrnum"), F.coalesce("_a_no", "_r_no").alias("_app_no")).distinct())
+    # Proposal number per policy: newest proposal's, else newest receipt's (full join of the
+    # two per-policy sets, both already partitioned by policy number).
+    pa1 = (apl.join(rct, F.col("_a_policy") == F.col("_r_policy"), "full")
+           .select(F.coalesce("_a_policy", "_r_policy").alias("_pa1_chdrnum"),
+                   F.coalesce("_a_no", "_r_no").alias("_app_no")).distinct())
 
     j = (cd.join(gc, (F.col("chdrnum") == F.col("_gc_chdrnum")) & (F.col("tranno") == F.col("_gc_tranno")), "left")
          .join(zp, F.col("chdrnum") == F.col("_zp_chdrnum"), "left")
          .join(gm, F.col("chdrnum") == F.col("_gm_chdrnum"), "left")
          .join(gl, (F.col("chdrnum") == F.col("_gl_chdrnum")) & ~F.col("cnttype").isin(*NO_GROUP_SUM_ASSURED_PRODUCTS), "left")
-         .join(co, (F.col("chdrnum") == F.col("_co_chdrnum")) & ~is_group, "left")
-         .join(ct, (F.col("chdrnum") == F.col("_ct_chdrnum")) & ~is_group, "left")
+         .join(cover_summary, F.col("chdrnum") == F.col("_cv_chdrnum"), "left")
          .join(cop, F.col("chdrnum") == F.col("_cop_no"), "left")
          .join(hp, F.col("chdrnum") == F.col("_hp_chdrnum"), "left")
          .join(gd, F.col("chdrnum") == F.col("_gd_chdrnum"), "left")
-         .join(rolls, F.col("chdrnum") == F.col("_sa_chdrnum"), "left")
          .join(nri, F.col("chdrnum") == F.col("_nri_chdrnum"), "left")
          .join(pa1, F.col("chdrnum") == F.col("_pa1_chdrnum"), "left"))
     if x.branch_status is not None:
@@ -260,6 +276,9 @@ def build_extract(x: ExtractInputs, include_filtered: bool = False, extended: bo
              .join(payees, F.col("agntnum") == F.col("_al_agent"), "left")
              .join(quotes, F.col("_pa_rk") == F.col("_qt_rk"), "left"))
 
+    # Base-cover tuples are carried as small sets through the joins and paired only here.
+    j = _explode_terms(_explode_terms(j, "co", extended), "ct", extended)
+
     def paid_to(col):
         return display_date(decode_packed_date(col))
 
