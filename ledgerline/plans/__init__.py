@@ -5,6 +5,6 @@ Where a job's result can be stated in plain SQL, a ``<job>.sql`` file beside its
 states it over the source tables (DuckDB dialect); the tests compare the two.
 """
 
-from ledgerline.statements import reference_sql, reference_sql_names
+from ledgerline.statements import result_sql, result_sql_names
 
-__all__ = ["reference_sql", "reference_sql_names"]
+__all__ = ["result_sql", "result_sql_names"]

@@ -21,7 +21,7 @@ def _schema(*fields: tuple[str, T.DataType]) -> T.StructType:
 
 
 SCHEMAS: dict[str, T.StructType] = {
-    # contract header, one row per policy version
+    # policy header, one row per policy version
     "policies": _schema(
         ("chdrnum", S), ("chdrcoy", S), ("cnttype", S), ("statcode", S), ("ptdate", S),
         ("billfreq", S), ("billchnl", S), ("cownnum", S), ("tranno", I), ("agntnum", S),

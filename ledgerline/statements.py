@@ -15,11 +15,11 @@ def _files() -> dict[str, Path]:
     return {p.stem: p for p in sorted(_PACKAGE.rglob("*.sql"))}
 
 
-def reference_sql(name: str) -> str:
+def result_sql(name: str) -> str:
     """The SQL statement of what job ``name`` returns."""
     return _files()[name].read_text()
 
 
-def reference_sql_names() -> list[str]:
+def result_sql_names() -> list[str]:
     """Jobs that have a SQL statement of their result."""
     return sorted(_files())

@@ -1,6 +1,6 @@
 import pytest
 
-from ledgerline.plans import covers, reference_sql
+from ledgerline.plans import covers, result_sql
 from tests.oracle import assert_same_rows, duck
 
 JOBS = ["cover_rollup", "base_cover_terms", "cessation_dates", "policy_premium_summary",
@@ -11,7 +11,7 @@ JOBS = ["cover_rollup", "base_cover_terms", "cessation_dates", "policy_premium_s
 @pytest.mark.parametrize("folder", ["sf001", "odd"])
 def test_matches_sql(spark, request, folder, name):
     base = request.getfixturevalue(folder)
-    assert_same_rows(getattr(covers, name)(spark, base), duck(base), reference_sql(name))
+    assert_same_rows(getattr(covers, name)(spark, base), duck(base), result_sql(name))
 
 
 def test_rollup_types(spark, sf001):

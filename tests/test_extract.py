@@ -4,7 +4,7 @@ from decimal import Decimal
 import pytest
 from pyspark.sql import functions as F
 
-from ledgerline.plans import extract, reference_sql
+from ledgerline.plans import extract, result_sql
 from ledgerline.sources.loader import SourceTables
 from ledgerline.sources.schemas import LOOKUP_SCHEMAS, SCHEMAS
 from tests.oracle import assert_same_rows, duck
@@ -15,7 +15,7 @@ def test_default_wiring_matches_sql(spark, request, folder):
     base = request.getfixturevalue(folder)
     df = extract.policy_extract(spark, base)
     assert df.columns == extract.EXTRACT_COLUMNS
-    assert_same_rows(df, duck(base), reference_sql("policy_extract"))
+    assert_same_rows(df, duck(base), result_sql("policy_extract"))
 
 
 def _frame(spark, name, rows):

@@ -1,6 +1,6 @@
 import pytest
 
-from ledgerline.plans import links, reference_sql
+from ledgerline.plans import links, result_sql
 from tests.oracle import assert_same_rows, duck
 
 JOBS = ["policy_scope", "proposal_window_scope", "policy_applications", "latest_receipt_per_policy",
@@ -12,7 +12,7 @@ JOBS = ["policy_scope", "proposal_window_scope", "policy_applications", "latest_
 @pytest.mark.parametrize("folder", ["sf001", "odd"])
 def test_matches_sql(spark, request, folder, name):
     base = request.getfixturevalue(folder)
-    assert_same_rows(getattr(links, name)(spark, base), duck(base), reference_sql(name))
+    assert_same_rows(getattr(links, name)(spark, base), duck(base), result_sql(name))
 
 
 def test_window_scope_is_nonempty(spark, sf001):

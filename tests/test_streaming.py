@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from ledgerline import streaming
 from ledgerline.sources import SourceTables
-from ledgerline.statements import reference_sql
+from ledgerline.statements import result_sql
 from tests.oracle import assert_same_rows, duck, rows_of_spark
 
 JOBS = ["receipt_stream_latest", "receipt_stream_dedup", "lead_stream_hourly_counts", "policy_link_upsert"]
@@ -16,7 +16,7 @@ JOBS = ["receipt_stream_latest", "receipt_stream_dedup", "lead_stream_hourly_cou
 @pytest.mark.parametrize("folder", ["sf001", "odd"])
 def test_final_result_matches_sql(spark, request, folder, name):
     base = request.getfixturevalue(folder)
-    assert_same_rows(getattr(streaming, name)(spark, base), duck(base), reference_sql(name))
+    assert_same_rows(getattr(streaming, name)(spark, base), duck(base), result_sql(name))
 
 
 def _split_feed(spark, df, root, parts):
@@ -49,7 +49,7 @@ def test_receipt_latest_restart_neither_loses_nor_repeats(spark, odd):
     table.merger(streaming.feeds.merge_latest_receipts)(last_rows, last)
     assert rows_of_spark(table.read_version(last)) == before
     con = duck(odd)
-    want = rows_of_spark(spark.createDataFrame(con.execute(reference_sql("receipt_stream_latest")).df()))
+    want = rows_of_spark(spark.createDataFrame(con.execute(result_sql("receipt_stream_latest")).df()))
     assert before == want
 
 
