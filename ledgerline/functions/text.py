@@ -26,14 +26,19 @@ def blank_to_null(c: ColumnOrName) -> Column:
     return F.nullif(_col(c), F.lit(""))
 
 
-def pad_code(c: ColumnOrName, width: int = 8) -> Column:
+def pad_code(c: ColumnOrName, width: int = 8, strict: bool = False) -> Column:
     """Left-pad a code of 1 to ``width - 1`` ASCII digits with zeros; pass anything else through.
 
     Longer codes, codes with letters, empty text and NULL are unchanged, so padding is
-    idempotent and never truncates.
+    idempotent and never truncates. With ``strict`` a short code that is not all digits
+    fails the query instead of passing through.
     """
     c = _col(c)
-    return F.when(c.rlike(f"^[0-9]{{1,{width - 1}}}$"), F.lpad(c, width, "0")).otherwise(c)
+    padded = F.when(c.rlike(f"^[0-9]{{1,{width - 1}}}$"), F.lpad(c, width, "0"))
+    if strict:
+        short = (F.length(c) >= 1) & (F.length(c) < width)
+        padded = padded.when(short, F.raise_error(F.concat(F.lit("code is not numeric: "), c)))
+    return padded.otherwise(c)
 
 
 def clean_phone(c: ColumnOrName, keep: int = 10) -> Column:

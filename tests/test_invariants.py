@@ -98,3 +98,12 @@ def test_plans_stay_in_the_jvm_without_cartesian_products(spark, sf001, job):
         assert unpartitioned == 1
     else:
         assert unpartitioned == 0
+
+
+def test_pad_code_cases_and_strict_mode(spark):
+    df = spark.createDataFrame([("123",), ("123456789",), ("AB1",), (None,), ("",), ("00000042",)], "v string")
+    assert [r[0] for r in df.select(pad_code("v")).collect()] == ["00000123", "123456789", "AB1", None, "", "00000042"]
+    with pytest.raises(Exception, match="code is not numeric"):
+        df.select(pad_code("v", strict=True)).collect()
+    ok = spark.createDataFrame([("7",), ("12345678",)], "v string")
+    assert [r[0] for r in ok.select(pad_code("v", strict=True)).collect()] == ["00000007", "12345678"]
