@@ -10,6 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from ledgerline.functions import decode_packed_date
+from ledgerline.operators import top_per_key
 from ledgerline.plans.covers import roll_up_covers
 from ledgerline.sources import SourceTables
 
@@ -127,3 +129,65 @@ def lead_funnel_monthly(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per creation month and status: leads, and those reaching a proposal or a policy."""
     t = SourceTables(spark, base_dir)
     return lead_funnel(t.leads, t.applications, t.policies)
+
+
+# Added reports ---------------------------------------------------------------------------
+
+LAPSED_STATUSES = ("LA", "SU")
+
+
+def current_status_rows(policies: DataFrame) -> DataFrame:
+    """Each policy's rows with the highest transaction number (ties kept)."""
+    return top_per_key(policies, ["chdrnum"], [F.col("tranno").desc_nulls_last()])
+
+
+def persistency(policies: DataFrame, policy_dates: DataFrame) -> DataFrame:
+    """Per issue month: policies issued, still in force and lapsed or surrendered, judged on
+    each policy's latest transaction; the persistency rate is in force over issued."""
+    issued = (policy_dates.select("chdrnum", decode_packed_date("hissdte").alias("_issue"))
+              .filter(F.col("_issue").isNotNull()).groupBy("chdrnum").agg(F.min("_issue").alias("_issue")))
+    status = current_status_rows(policies).groupBy("chdrnum").agg(
+        F.max((F.col("statcode") == IN_FORCE).cast("int")).alias("_if"),
+        F.max(F.col("statcode").isin(*LAPSED_STATUSES).cast("int")).alias("_lapsed"))
+    j = issued.join(status, "chdrnum", "inner")
+    return (j.groupBy(F.trunc("_issue", "month").alias("issue_month"))
+            .agg(F.count(F.lit(1)).alias("issued"), F.sum(F.coalesce("_if", F.lit(0))).cast("bigint").alias("in_force"),
+                 F.sum(F.coalesce("_lapsed", F.lit(0))).cast("bigint").alias("lapsed"))
+            .withColumn("persistency_rate", F.col("in_force").cast("double") / F.col("issued")))
+
+
+def summarize_branches(policies: DataFrame, cover_lines: DataFrame) -> DataFrame:
+    """Per registering branch: policies, policies in force, instalment premium and sum assured."""
+    pairs = (policies.groupBy("register", "chdrnum")
+             .agg(F.max(F.when(F.col("statcode") == IN_FORCE, 1).otherwise(0)).alias("_in_force")))
+    rolled = roll_up_covers(cover_lines).select("chdrnum", "premium", "total_sum_assured")
+    return (pairs.join(rolled, "chdrnum", "left").groupBy("register")
+            .agg(F.count(F.lit(1)).alias("policy_count"), F.sum("_in_force").cast("bigint").alias("in_force_count"),
+                 F.sum("premium").cast("decimal(38,2)").alias("total_premium"),
+                 F.sum("total_sum_assured").cast("decimal(38,2)").alias("total_sum_assured")))
+
+
+def collections_by_month(receipts: DataFrame) -> DataFrame:
+    """Per receipt month: distinct receipt documents, amount collected (each document once,
+    copies share every column) and paying policies. Undated receipts form their own group."""
+    docs = receipts.dropDuplicates(["rdocnum"])
+    return (docs.groupBy(F.trunc(F.col("datime").cast("date"), "month").alias("month_start"))
+            .agg(F.count(F.lit(1)).alias("receipts"), F.sum("origamt").cast("decimal(38,2)").alias("amount"),
+                 F.countDistinct("chdrnum").alias("paying_policies")))
+
+
+def persistency_by_issue_month(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Share of each issue month's policies still in force."""
+    t = SourceTables(spark, base_dir)
+    return persistency(t.policies, t.policy_dates)
+
+
+def branch_production_summary(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per registering branch: policies, in force, instalment premium and sum assured."""
+    t = SourceTables(spark, base_dir)
+    return summarize_branches(t.policies, t.cover_lines)
+
+
+def receipt_collections_monthly(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per month: receipt documents, amount collected and paying policies."""
+    return collections_by_month(SourceTables(spark, base_dir).receipts)
