@@ -65,3 +65,31 @@ def test_dedup_restart_has_no_duplicates(spark, odd):
         streaming.start_receipt_dedup(spark, os.path.join(landing, "*", "*.parquet"), job).awaitTermination()
     out = spark.read.parquet(os.path.join(job, "table"))
     assert out.count() == out.select("rdocnum").distinct().count() == receipts.select("rdocnum").distinct().count()
+
+
+def test_hourly_counts_include_late_leads_and_count_repeats_once(spark, odd):
+    leads = SourceTables(spark, odd).leads
+    scratch = tempfile.mkdtemp(prefix="feed-")
+    landing = os.path.join(scratch, "landing")
+    dated = leads.filter(F.col("created").isNotNull())
+    t = dated.agg(F.expr("percentile_approx(created, 0.5)")).first()[0]
+    c = F.col("created")
+    # Arrival order: the past, then five days after t, then the ten days before t (late by
+    # at most fifteen days against the newest lead seen), then the rest, then every lead
+    # delivered again.
+    arrivals = [
+        dated.filter(c < F.lit(t) - F.expr("INTERVAL 10 DAYS")),
+        dated.filter((c >= F.lit(t)) & (c <= F.lit(t) + F.expr("INTERVAL 5 DAYS"))),
+        dated.filter((c >= F.lit(t) - F.expr("INTERVAL 10 DAYS")) & (c < F.lit(t))),
+        dated.filter(c > F.lit(t) + F.expr("INTERVAL 5 DAYS")),
+        leads,
+    ]
+    job = os.path.join(scratch, "job")
+    for i, part in enumerate(arrivals):
+        part.coalesce(1).write.parquet(os.path.join(landing, f"arrival={i:03d}"))
+        q, table = streaming.start_lead_hourly_counts(spark, os.path.join(landing, "*", "*.parquet"), job)
+        q.awaitTermination()
+    want = (dated.groupBy(F.date_trunc("hour", c).cast("timestamp_ntz").alias("window_start"))
+            .agg(F.countDistinct("row_id").alias("lead_count")))
+    got = table.latest().select("window_start", "lead_count")
+    assert rows_of_spark(got) == rows_of_spark(want)
