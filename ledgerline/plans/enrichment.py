@@ -12,10 +12,9 @@ from pyspark.sql import functions as F
 
 from ledgerline.functions import positive_or_fallback
 from ledgerline.operators import top_per_key
-from ledgerline.plans.covers import GROUP_PREFIX
 from ledgerline.plans.extract import (
-    BRANCH_CODES, INSURED_ROLE, OCCUPATION_CODES, ExtractInputs, _valid_descriptions, build_extract,
-    classify_channel,
+    BRANCH_CODES, INSURED_ROLE, OCCUPATION_CODES, ExtractInputs, _valid_descriptions, classify_channel,
+    route_group_policies,
 )
 from ledgerline.plans.links import latest_applications, latest_receipts
 from ledgerline.sources import SourceTables
@@ -157,6 +156,4 @@ def channel_classification(spark: SparkSession, base_dir: str, lookups: dict[str
 def group_policy_routing(spark: SparkSession, base_dir: str, lookups: dict[str, DataFrame] | None = None) -> DataFrame:
     """Group-scheme policies with the columns routed to group sources: paid-to date, terms,
     sum assured, billing and conversion date (before the extract's reporting filter)."""
-    x = ExtractInputs.from_tables(_tables(spark, base_dir, lookups))
-    x.policies = x.policies.filter(F.col("chdrnum").startswith(GROUP_PREFIX))
-    return build_extract(x, include_filtered=True).select(*GROUP_ROUTED_COLUMNS).distinct()
+    return route_group_policies(ExtractInputs.from_tables(_tables(spark, base_dir, lookups)))

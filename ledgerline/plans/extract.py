@@ -180,10 +180,10 @@ OCCUPATION_CODES = {"table": "T3644", "company": "9"}
 REPORTED_QUOTE_STATUSES = (28286, 29231)
 
 
-def build_extract(x: ExtractInputs, include_filtered: bool = False, extended: bool = False) -> DataFrame:
-    cd = x.policies.select("chdrnum", "ptdate", "statcode", "cnttype", "billfreq", "billchnl", "cownnum",
-                           "tranno", "agntnum")
-
+def join_policy_dates_and_group_sources(cd: DataFrame, x: "ExtractInputs") -> DataFrame:
+    """Policy rows joined to their decoded issue dates and the group-scheme sources: billing
+    for the same transaction, terms, main-member paid-to date, the highest plan's sum
+    assured (not for HRI / HRN products) and the conversion transaction's date."""
     gc = x.group_billing.select(F.col("chdrnum").alias("_gc_chdrnum"), F.col("tranno").alias("_gc_tranno"),
                                 F.col("billfreq").alias("_gc_billfreq"), F.col("billchnl").alias("_gc_billchnl")).distinct()
     zp = x.group_terms.select(F.col("chdrnum").alias("_zp_chdrnum"), "zppterm", "zpolterm").distinct()
@@ -192,15 +192,42 @@ def build_extract(x: ExtractInputs, include_filtered: bool = False, extended: bo
     gl = (top_per_key(x.group_plans.filter(F.substring("chdrnum", 1, 1) == GROUP_PREFIX), ["chdrnum"],
                       [F.col("planno").desc_nulls_first()])
           .select(F.col("chdrnum").alias("_gl_chdrnum"), F.col("fixsi").alias("_gl_fixsi")).distinct())
-    cover_summary = summarize_covers(x.cover_lines, with_dates=extended)
-    cop = x.policy_channels.select(F.col("policy_no").alias("_cop_no"), F.col("channel").alias("_cop_channel"),
-                                   F.col("sub_channel").alias("_cop_sub")).distinct()
     hp = x.policy_dates.select(F.col("chdrnum").alias("_hp_chdrnum"),
                                decode_packed_date("hoissdte").alias("_hp_conv"),
                                decode_packed_date("hissdte").alias("_hp_issue")).distinct()
     gd = (x.group_transactions.filter((F.col("tranno") == CONVERSION_TRANSACTION[1])
                                       & (F.col("batctrcde") == CONVERSION_TRANSACTION[0]))
           .select(F.col("chdrnum").alias("_gd_chdrnum"), decode_short_date("transaction_date").alias("_gd_date")).distinct())
+    return (cd.join(gc, (F.col("chdrnum") == F.col("_gc_chdrnum")) & (F.col("tranno") == F.col("_gc_tranno")), "left")
+            .join(zp, F.col("chdrnum") == F.col("_zp_chdrnum"), "left")
+            .join(gm, F.col("chdrnum") == F.col("_gm_chdrnum"), "left")
+            .join(gl, (F.col("chdrnum") == F.col("_gl_chdrnum")) & ~F.col("cnttype").isin(*NO_GROUP_SUM_ASSURED_PRODUCTS), "left")
+            .join(hp, F.col("chdrnum") == F.col("_hp_chdrnum"), "left")
+            .join(gd, F.col("chdrnum") == F.col("_gd_chdrnum"), "left"))
+
+
+def route_group_policies(x: "ExtractInputs") -> DataFrame:
+    """Group-scheme policies with the columns the extract takes from group sources."""
+    cd = (x.policies.filter(F.col("chdrnum").startswith(GROUP_PREFIX))
+          .select("chdrnum", "ptdate", "cnttype", "billfreq", "billchnl", "tranno"))
+    j = join_policy_dates_and_group_sources(cd, x)
+    return j.select(
+        F.col("chdrnum").alias("policy_no"),
+        display_date(decode_packed_date("_gm_ptdate")).alias("paid_to_dt"),
+        F.col("zppterm").alias("premium_paying_term"), F.col("zpolterm").alias("policy_term"),
+        F.col("_gl_fixsi").cast("decimal(28,2)").alias("sum_assured"),
+        F.coalesce("billfreq", "_gc_billfreq").alias("frequency"),
+        F.coalesce("billchnl", "_gc_billchnl").alias("payment_channel"),
+        display_date(F.coalesce("_hp_conv", "_gd_date")).alias("conversion_dt")).distinct()
+
+
+def build_extract(x: ExtractInputs, include_filtered: bool = False, extended: bool = False) -> DataFrame:
+    cd = x.policies.select("chdrnum", "ptdate", "statcode", "cnttype", "billfreq", "billchnl", "cownnum",
+                           "tranno", "agntnum")
+
+    cover_summary = summarize_covers(x.cover_lines, with_dates=extended)
+    cop = x.policy_channels.select(F.col("policy_no").alias("_cop_no"), F.col("channel").alias("_cop_channel"),
+                                   F.col("sub_channel").alias("_cop_sub")).distinct()
     nri = (top_per_key(x.residency_history, ["chdrnum"], [F.col("datime").desc_nulls_first()])
            .select(F.col("chdrnum").alias("_nri_chdrnum"), F.col("nriflag").alias("nri")).distinct())
     apl = latest_applications(x.applications).select(F.col("policy_no").alias("_a_policy"), F.col("pos_application_no").alias("_a_no"))
@@ -211,14 +238,9 @@ def build_extract(x: ExtractInputs, include_filtered: bool = False, extended: bo
            .select(F.coalesce("_a_policy", "_r_policy").alias("_pa1_chdrnum"),
                    F.coalesce("_a_no", "_r_no").alias("_app_no")).distinct())
 
-    j = (cd.join(gc, (F.col("chdrnum") == F.col("_gc_chdrnum")) & (F.col("tranno") == F.col("_gc_tranno")), "left")
-         .join(zp, F.col("chdrnum") == F.col("_zp_chdrnum"), "left")
-         .join(gm, F.col("chdrnum") == F.col("_gm_chdrnum"), "left")
-         .join(gl, (F.col("chdrnum") == F.col("_gl_chdrnum")) & ~F.col("cnttype").isin(*NO_GROUP_SUM_ASSURED_PRODUCTS), "left")
+    j = (join_policy_dates_and_group_sources(cd, x)
          .join(cover_summary, F.col("chdrnum") == F.col("_cv_chdrnum"), "left")
          .join(cop, F.col("chdrnum") == F.col("_cop_no"), "left")
-         .join(hp, F.col("chdrnum") == F.col("_hp_chdrnum"), "left")
-         .join(gd, F.col("chdrnum") == F.col("_gd_chdrnum"), "left")
          .join(nri, F.col("chdrnum") == F.col("_nri_chdrnum"), "left")
          .join(pa1, F.col("chdrnum") == F.col("_pa1_chdrnum"), "left"))
     if x.branch_status is not None:
