@@ -83,9 +83,13 @@ def latest_receipts(receipts: DataFrame, policy_numbers: DataFrame | None = None
 
 
 def resolve_proposal_numbers(policy_rows: DataFrame, applications: DataFrame, receipts: DataFrame,
-                             numbered_receipts_only: bool, restrict: bool = True) -> DataFrame:
+                             numbered_receipts_only: bool, restrict: bool = False) -> DataFrame:
     """``policy_rows`` (with ``chdrnum``) plus ``pos_application_no``: the newest proposal's
-    number, else the newest receipt's. Every proposal x receipt tie is a row."""
+    number, else the newest receipt's. Every proposal x receipt tie is a row.
+
+    The rankings are partitioned by the policy number, so restricting them to the policies
+    of ``policy_rows`` first (``restrict``) changes no result; it only pays off when those
+    policies are a small share of all proposals and receipts."""
     numbers = policy_rows.select("chdrnum") if restrict else None
     a = latest_applications(applications, numbers).select(
         F.col("policy_no").alias("_a_policy"), F.col("pos_application_no").alias("_a_no"))
@@ -125,8 +129,8 @@ def policy_applications(spark: SparkSession, base_dir: str) -> DataFrame:
     """Scoped policies with the proposal number attribution uses."""
     t = SourceTables(spark, base_dir)
     scope = scope_policies(t.policy_dates, t.policies)
-    return resolve_proposal_numbers(scope, t.applications, t.receipts, numbered_receipts_only=True).select(
-        "chdrnum", "pos_application_no")
+    return resolve_proposal_numbers(scope, t.applications, t.receipts, numbered_receipts_only=True,
+                                    restrict=False).select("chdrnum", "pos_application_no")
 
 
 def latest_receipt_per_policy(spark: SparkSession, base_dir: str) -> DataFrame:

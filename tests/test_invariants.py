@@ -51,7 +51,8 @@ def test_results_do_not_depend_on_partitioning_or_order(spark, odd, stage):
         if stage == "links":
             return links.link_policies_for_extract(t.policies, t.applications, t.receipts)
         if stage == "leads":
-            return attribution.attribute_leads(attribution._policy_links(t), t.leads, t.lead_users)
+            links_, scope = attribution._policy_links(t)
+            return attribution.attribute_leads(links_, t.leads, t.lead_users, scope)
         return reports.summarize_agents(t.policies, t.cover_lines)
 
     assert rows_of_spark(run(plain)) == rows_of_spark(run(mixed))
