@@ -1,9 +1,9 @@
 """A keyed result table maintained by micro-batches, one immutable version per batch.
 
 Batch ``n`` reads version ``n - 1``, merges its own rows and writes version ``n`` with
-overwrite. A batch replayed after a failure rewrites the same version from the same
-inputs, so replays leave the table unchanged, and a reader always sees a complete
-version (the newest one).
+overwrite, then appends ``n`` to a small commit log. A batch replayed after a failure
+rewrites the same version from the same inputs, so replays leave the table unchanged, and
+a reader takes the newest version in the log, which is always completely written.
 """
 
 from __future__ import annotations
@@ -30,11 +30,12 @@ class VersionedTable:
         return self.spark.read.schema(self.schema).parquet(self._path(version))
 
     def latest_version(self) -> int | None:
+        """The newest committed version, or None before the first batch."""
         try:
-            listing = self.spark.read.parquet(self.root).select("version").distinct()
+            log = self.spark.read.schema("version long").parquet(f"{self.root}/_commits")
         except Exception:
             return None
-        row = listing.agg(F.max("version")).first()
+        row = log.agg(F.max("version")).first()
         return None if row is None or row[0] is None else int(row[0])
 
     def latest(self) -> DataFrame:
@@ -48,5 +49,7 @@ class VersionedTable:
             previous = self.read_version(batch_id - 1)
             merged = merge(previous, batch.select(*[f.name for f in self.schema.fields]))
             merged.select(*[f.name for f in self.schema.fields]).write.mode("overwrite").parquet(self._path(batch_id))
+            self.spark.createDataFrame([(batch_id,)], "version long").write.mode("append").parquet(
+                f"{self.root}/_commits")
 
         return write_batch
