@@ -191,3 +191,23 @@ def branch_production_summary(spark: SparkSession, base_dir: str) -> DataFrame:
 def receipt_collections_monthly(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per month: receipt documents, amount collected and paying policies."""
     return collections_by_month(SourceTables(spark, base_dir).receipts)
+
+
+def lapse_by_channel(policies: DataFrame, agent_channels: DataFrame) -> DataFrame:
+    """Per agent channel and sub-channel: policies judged on their latest transaction, those
+    lapsed or surrendered, and the lapse rate. An agent mapped twice counts in both groups."""
+    status = current_status_rows(policies).groupBy("chdrnum", "agntnum").agg(
+        F.max(F.col("statcode").isin(*LAPSED_STATUSES).cast("int")).alias("_lapsed"))
+    ch = agent_channels.select(F.col("agntnum").alias("_agent"), "channel", "sub_channel")
+    grouped = (status.join(ch, F.col("agntnum") == F.col("_agent"), "left")
+               .groupBy("channel", "sub_channel", "chdrnum").agg(F.max("_lapsed").alias("_lapsed")))
+    return (grouped.groupBy("channel", "sub_channel")
+            .agg(F.count(F.lit(1)).alias("policy_count"),
+                 F.sum(F.coalesce("_lapsed", F.lit(0))).cast("bigint").alias("lapsed_count"))
+            .withColumn("lapse_rate", F.col("lapsed_count").cast("double") / F.col("policy_count")))
+
+
+def lapse_rate_by_channel(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Share of each sales channel's policies lapsed or surrendered at their latest transaction."""
+    t = SourceTables(spark, base_dir)
+    return lapse_by_channel(t.policies, t.agent_channels)
