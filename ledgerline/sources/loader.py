@@ -56,20 +56,34 @@ def empty_table(spark: SparkSession, name: str) -> DataFrame:
     return spark.createDataFrame([], LOOKUP_SCHEMAS[name])
 
 
+def load_catalog_table(spark: SparkSession, database: str, name: str) -> DataFrame:
+    """Read catalog table ``database.name`` (for example one bucketed by its join key),
+    checked against the declared schema."""
+    df = spark.table(f"{database}.{name}")
+    check_schema(df.schema, SCHEMAS[name], name)
+    return df.select(*[F.col(f.name) for f in SCHEMAS[name].fields])
+
+
 @dataclass
 class SourceTables:
-    """Lazy access to the source tables under one folder; each table is read once."""
+    """Lazy access to the source tables under one folder (or, with ``catalog``, in one
+    catalog database, where a table missing from the database is read from the folder);
+    each table is read once."""
 
     spark: SparkSession
     base_dir: str
     lookups: dict[str, DataFrame] = field(default_factory=dict)
     _cache: dict[str, DataFrame] = field(default_factory=dict)
+    catalog: str | None = None
 
     def __getattr__(self, name: str) -> DataFrame:
         if name.startswith("_") or name not in SCHEMAS:
             raise AttributeError(name)
         if name not in self._cache:
-            self._cache[name] = load_table(self.spark, self.base_dir, name)
+            if self.catalog and self.spark.catalog.tableExists(f"{self.catalog}.{name}"):
+                self._cache[name] = load_catalog_table(self.spark, self.catalog, name)
+            else:
+                self._cache[name] = load_table(self.spark, self.base_dir, name)
         return self._cache[name]
 
     def lookup(self, name: str) -> DataFrame:
