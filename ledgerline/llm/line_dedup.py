@@ -58,7 +58,7 @@ def drop_shared_lines(docs: DataFrame, least_characters: int = LEAST_CHARACTERS,
             for a, _, data, bounds in text_slices(batch.column(1)):
                 _, _, rows, key, check, counts = line_keys(data, bounds, least_characters)
                 at = np.flatnonzero(counts)
-                at = at[repeated.value.may_repeat(key[at])]
+                at = at[repeated.value.passes(key[at])]
                 yield record_batch(key=pa.array(key[at].view(np.int64)), check=pa.array(check[at].view(np.int64)),
                                    doc=batch.column(0).take(pa.array(rows[at] + a)))
 

@@ -30,14 +30,14 @@ def _bits(marks: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
 
 class RepeatFilter:
-    """The filter of hashes seen again."""
+    """Hashes seen, or seen again, at least; some others pass too."""
 
     def __init__(self, blocks: dict[int, bytes]):
         self.packed = np.zeros((BLOCKS, (1 << BLOCK_BITS) // 8), np.uint8)
         for block, bits in blocks.items():
             self.packed[block] = np.frombuffer(bits, np.uint8)
 
-    def may_repeat(self, hashes: np.ndarray) -> np.ndarray:
+    def passes(self, hashes: np.ndarray) -> np.ndarray:
         block, found = (hashes >> np.uint64(58)).astype(np.int64), np.ones(len(hashes), bool)
         for bit in _bits(hashes.astype(np.uint32)):
             found &= (self.packed[block, bit >> 3] >> (7 - (bit & 7)).astype(np.uint8)) & 1 == 1
@@ -53,8 +53,16 @@ def _sent(hashes: np.ndarray) -> Iterator[pa.RecordBatch]:
                        marks=pa.array([kinds[a:b].astype("<u4").tobytes() for a, b in zip(ends, ends[1:])], pa.binary()))
 
 
-def find_repeats(docs: DataFrame, hashes_of: Callable[[pa.Array], Iterator[np.ndarray]]) -> RepeatFilter:
-    """The filter over all hashes that ``hashes_of`` finds in the only column of ``docs``."""
+def find_members(rows: DataFrame) -> RepeatFilter:
+    """The filter of hashes seen at all, over the only column of ``rows``, of 64-bit hashes."""
+    return find_repeats(rows, lambda column: iter([column.to_numpy(zero_copy_only=False).view(np.uint64)]), least=1)
+
+
+def find_repeats(docs: DataFrame, hashes_of: Callable[[pa.Array], Iterator[np.ndarray]], least: int = 2) -> RepeatFilter:
+    """The filter over all hashes that ``hashes_of`` finds in the only column of ``docs``.
+
+    With ``least`` 1 it passes every hash that occurs, with 2 every one that occurs repeatedly.
+    """
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held, size = [], 0
@@ -79,8 +87,8 @@ def find_repeats(docs: DataFrame, hashes_of: Callable[[pa.Array], Iterator[np.nd
                 seen[1:] |= marks[1:] == marks[:-1]
                 again[first[seen]] = again[second[seen]] = True
                 once[first] = once[second] = True
-        for block, (_, again) in filters.items():
-            yield record_batch(block=pa.array([block], pa.int32()), marks=pa.array([np.packbits(again).tobytes()], pa.binary()))
+        for block, seen in filters.items():
+            yield record_batch(block=pa.array([block], pa.int32()), marks=pa.array([np.packbits(seen[least - 1]).tobytes()], pa.binary()))
 
     kind = "block int, marks binary"
     merged = docs.mapInArrow(send, kind).repartition(BLOCKS, "block").mapInArrow(merge, kind)

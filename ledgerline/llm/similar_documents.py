@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerline.llm.frames import record_batch, stored, table
-from ledgerline.llm.repeat_filter import find_repeats
+from ledgerline.llm.repeat_filter import find_members, find_repeats
 from ledgerline.llm.textbytes import mix, shingles, text_slices
 from ledgerline.operators.graph import pair_components
 
@@ -39,6 +39,11 @@ def document_sets(column: pa.Array, words: int) -> Iterator[tuple[int, np.ndarra
             yield a + row, np.unique(hashes[edge[row]:edge[row + 1]])
 
 
+def set_key(held: np.ndarray) -> int | None:
+    """A hash of a whole set; none for the empty one."""
+    return int(mix(np.array([mix(held).sum()], np.uint64) + np.uint64(len(held))).view(np.int64)[0]) if len(held) else None
+
+
 def count_shingles(texts: DataFrame, words: int) -> np.ndarray:
     """Documents by the upper bits of their shingles, over the only column of ``texts``."""
 
@@ -87,6 +92,8 @@ def link_similar(docs: DataFrame, words: int, percent: int, id_column: str = "do
     each; a document without an id is compared like any other, but never names a component.
     """
     docs = docs.select(F.col(id_column).cast("long").alias("doc_id"), F.col(text_column).alias("text"))
+    # Documents without an id share one place before all others while sets are compared.
+    docs = docs.withColumn("doc", F.coalesce("doc_id", F.lit(-(1 << 63))))
     context = docs.sparkSession.sparkContext
     counts = context.broadcast(count_shingles(docs.select("text"), words))
 
@@ -96,13 +103,14 @@ def link_similar(docs: DataFrame, words: int, percent: int, id_column: str = "do
             for _, held in document_sets(batch.column(1), words):
                 n = len(held)
                 sizes.append(n)
-                keys.append(int(mix(np.array([mix(held).sum()], np.uint64) + np.uint64(n)).view(np.int64)[0]) if n else None)
+                keys.append(set_key(held))
                 order = np.lexsort((held, counts.value[held >> np.uint64(64 - COUNTER_BITS)]))
                 lists.append(held[order[:n - -(-percent * n // 100) + 1]].tobytes() if n else b"")
             yield record_batch(doc_id=batch.column(0), n=pa.array(sizes, pa.int64()), set_key=pa.array(keys, pa.int64()),
                                lists=pa.array(lists, pa.binary()))
 
-    signed = stored(docs.mapInArrow(sign, "doc_id long, n long, set_key long, lists binary"), "shingle-lists")
+    signed = (stored(docs.select("doc_id", "text").mapInArrow(sign, "doc_id long, n long, set_key long, lists binary"), "shingle-lists")
+              .withColumn("doc", F.coalesce("doc_id", F.lit(-(1 << 63)))))
     repeated = context.broadcast(find_repeats(
         signed.select("lists"), lambda column: iter([np.frombuffer(b"".join(column.to_pylist()), np.uint64)])))
 
@@ -113,7 +121,7 @@ def link_similar(docs: DataFrame, words: int, percent: int, id_column: str = "do
             if each.sum():
                 shingle, row = np.concatenate(held), np.repeat(np.arange(len(held)), each)
                 place = np.arange(len(row)) - np.repeat(np.cumsum(each) - each, each)
-                at = np.flatnonzero(repeated.value.may_repeat(shingle))
+                at = np.flatnonzero(repeated.value.passes(shingle))
                 yield record_batch(shingle=pa.array(shingle[at].view(np.int64)), set_key=batch.column(1).take(pa.array(row[at])),
                                    n=batch.column(0).take(pa.array(row[at])), place=pa.array(place[at]))
 
@@ -123,25 +131,43 @@ def link_similar(docs: DataFrame, words: int, percent: int, id_column: str = "do
                                           F.min("set_key").alias("first")).filter("first < last").select("shingle", "y"))
     lists = stored(posted.join(best, "shingle").select("shingle", F.struct("place", "set_key", "n").alias("x"), "y"), "shared-lists")
 
-    # The sets of all documents that share a list, one document for each set.
-    members = lists.select(F.col("x.set_key").alias("set_key")).distinct()
-    shown = (signed.filter("set_key is not null").groupBy("set_key").agg(F.min(F.struct("doc_id", "n")).alias("d"))
-             .join(members, "set_key").select("set_key", F.col("d.doc_id").alias("doc_id")))
+    shown = signed.filter("set_key is not null").groupBy("set_key").agg(F.min("doc").alias("doc"))
+    short_lists = signed.select("doc", "set_key", "n", "lists").dropDuplicates(["set_key", "doc"])
 
-    def show(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Pairs that share as many short lists as the overlap that they need implies."""
         for batch in batches:
-            held = [s.view(np.int64) for _, s in document_sets(batch.column(1), words)]
-            yield record_batch(set_key=batch.column(0), held=pa.array(held, pa.list_(pa.int64())))
-
-    sets = stored(docs.join(shown, docs["doc_id"].eqNullSafe(shown["doc_id"])).select("set_key", "text")
-                  .mapInArrow(show, "set_key long, held array<long>").dropDuplicates(["set_key"]), "shingle-sets")
+            a, b, doc_a, doc_b, n, m, lists_a, lists_b = batch.columns
+            n, m = n.to_numpy(), m.to_numpy()
+            needed = -(-percent * (n + m) // (100 + percent)) + 1 - np.maximum(-(-percent * n // 100), -(-percent * m // 100))
+            common = [len(np.intersect1d(np.frombuffer(x, np.uint64), np.frombuffer(y, np.uint64), assume_unique=True))
+                      for x, y in zip(lists_a.to_pylist(), lists_b.to_pylist())]
+            yield record_batch(a=a, b=b, doc_a=doc_a, doc_b=doc_b).filter(pa.array(np.array(common, np.int64) >= needed))
 
     def similar(pairs: DataFrame) -> DataFrame:
-        """Those of the pairs (a, b) of sets that are similar, each compared whole."""
-        a, b = (sets.select(F.col("set_key").alias(c), F.col("held").alias(f"held_{c}")) for c in "ab")
+        """Those of the pairs (a, b) of sets that are similar: first by their short lists, then whole."""
+        side = lambda df, c: df.select(*[F.col(x).alias(c if x == "set_key" else f"{x}_{c}") for x in df.columns])
+        for c in "ab":
+            pairs = pairs.join(side(shown, c), c)
+        for c in "ab":
+            pairs = pairs.join(side(short_lists, c), [c, f"doc_{c}"])
+        likely = stored(pairs.select("a", "b", "doc_a", "doc_b", "n_a", "n_b", "lists_a", "lists_b")
+                        .mapInArrow(merge, "a long, b long, doc_a long, doc_b long"), "likely-pairs")
+        members = context.broadcast(find_members(likely.select(F.explode(F.array(F.xxhash64("doc_a"), F.xxhash64("doc_b")))).distinct()))
+
+        def show(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                at = pa.array(np.flatnonzero(members.value.passes(batch.column(2).to_numpy().view(np.uint64))))
+                held = [s for _, s in document_sets(batch.column(1).take(at), words)]
+                yield record_batch(doc=batch.column(0).take(at), set_key=pa.array([set_key(s) for s in held], pa.int64()),
+                                   held=pa.array([s.view(np.int64) for s in held], pa.list_(pa.int64())))
+
+        sets = (docs.select("doc", "text", F.xxhash64("doc")).mapInArrow(show, "doc long, set_key long, held array<long>")
+                .dropDuplicates(["set_key", "doc"]))
+        for c in "ab":
+            likely = likely.join(side(sets, c), [c, f"doc_{c}"])
         common = F.size(F.array_intersect("held_a", "held_b"))
-        return (pairs.join(a, "a").join(b, "b")
-                .filter(100 * common >= percent * (F.size("held_a") + F.size("held_b") - common)).select("a", "b"))
+        return likely.filter(100 * common >= percent * (F.size("held_a") + F.size("held_b") - common)).select("a", "b")
 
     pair = lambda x, y: (F.least(f"{x}.set_key", f"{y}.set_key").alias("a"), F.greatest(f"{x}.set_key", f"{y}.set_key").alias("b"))
     tried = stored(lists.filter((F.col("x.set_key") != F.col("y.set_key")) & _possible(percent, "x", "y")).select(*pair("x", "y")).distinct(), "pairs")
@@ -159,7 +185,7 @@ def link_similar(docs: DataFrame, words: int, percent: int, id_column: str = "do
             .select(*pair("x", "y")).distinct().join(tried, ["a", "b"], "left_anti"))
     groups = pair_components(links.unionByName(stored(similar(rest), "links")))
 
-    named = (signed.drop("lists").join(groups.withColumnRenamed("node", "set_key"), "set_key", "left")
+    named = (signed.drop("lists", "doc").join(groups.withColumnRenamed("node", "set_key"), "set_key", "left")
              .select("doc_id", "n", F.coalesce("component", "set_key").alias("root")))
     smallest = named.filter("root is not null").groupBy("root").agg(F.min("doc_id").alias("component_id"))
     return named.join(smallest, "root", "left").select(

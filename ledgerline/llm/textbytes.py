@@ -28,8 +28,8 @@ _POWERS: dict[int, tuple[np.ndarray, np.ndarray]] = {}
 
 
 def text_slices(column: pa.Array) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
-    """First and last row, bytes and boundaries of consecutive parts of a text column; null is empty."""
-    column = pc.fill_null(column, "").cast(pa.large_string())
+    """First and last row, bytes and boundaries of consecutive parts of a text or binary column; null is empty."""
+    column = pc.fill_null(column.cast(pa.large_binary()), b"")
     bounds = np.frombuffer(column.buffers()[1], np.int64)[column.offset:column.offset + len(column) + 1]
     data = np.frombuffer(column.buffers()[2] or b"", np.uint8)
     for a, b in row_slices(np.diff(bounds).tolist(), SLICE_BYTES):
