@@ -6,8 +6,9 @@ compared as one. This keeps the index at one entry for some forty bytes of text:
 
 1. A filter of anchors seen again picks the runs that may be repeated.
 2. Equal runs are resolved at once: all but the first occurrence are repeats as a whole.
-3. Of runs that differ but share an anchor, as at the edges of a repeated passage, the first
-   occurrences are compared string by string.
+3. Runs that differ but share an anchor, as at the edges of a repeated passage, are compared
+   string by string, in document order. Each batch of strings becomes a sorted array, is scanned
+   against the arrays of earlier batches, and arrays of equal size merge, so that few remain.
 """
 
 from __future__ import annotations
@@ -20,11 +21,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerline.llm.frames import record_batch, stored, table
-from ledgerline.llm.repeat_filter import find_repeats
-from ledgerline.llm.textbytes import SpanHasher, mix, text_slices
+from ledgerline.llm.repeat_filter import find_members, find_repeats
+from ledgerline.llm.textbytes import BASES, SpanHasher, mix, text_slices
 
 MATCH_BYTES = 100
 ANCHOR_BYTES = 24
+# Parts into which runs are dealt by their anchors; a task takes some of them, one after another.
+RUN_SHARES = 4096
 # Stands for a missing document id; such rows come before all others.
 NO_ID = -(1 << 63)
 
@@ -61,6 +64,43 @@ def anchored_runs(data: np.ndarray, bounds: np.ndarray, length: int, anchor: int
     return rows, starts - bounds[rows], ends - starts, pieces[place[starts]], hasher(starts, ends + length - 1)
 
 
+class StringLevels:
+    """Strings seen so far, by their hashes, as sorted arrays of geometrically growing sizes."""
+
+    def __init__(self):
+        self.levels: list[np.ndarray] = []
+
+    def add(self, strings: np.ndarray) -> np.ndarray:
+        """Which of the strings, in order, were seen before."""
+        kinds, first, which = np.unique(strings, return_index=True, return_inverse=True)
+        old = np.zeros(len(kinds), bool)
+        for level in self.levels:
+            at = np.searchsorted(level, kinds)
+            old |= level[np.minimum(at, len(level) - 1)] == kinds
+        fresh = kinds[~old]
+        while self.levels and len(self.levels[-1]) <= len(fresh):
+            fresh = np.sort(np.concatenate((fresh, self.levels.pop())), kind="stable")
+        if len(fresh):
+            self.levels.append(fresh)
+        return old[which] | (first[which] != np.arange(len(strings)))
+
+
+def packed_runs(column: pa.Array, docs: pa.Array, chosen, length: int, anchor: int) -> Iterator[tuple[np.ndarray, ...]]:
+    """Row, start, number, anchor and hash of the runs whose anchors pass the filter ``chosen``."""
+    for a, _, data, bounds in text_slices(column):
+        rows, starts, counts, keys, runs = anchored_runs(data, bounds, length, anchor)
+        at = np.flatnonzero(chosen.passes(keys))
+        yield rows[at] + a, starts[at], counts[at], keys[at], runs[at], data, bounds
+
+
+def occurrence_hash(docs: np.ndarray, contents: np.ndarray, starts: np.ndarray) -> np.ndarray:
+    """A hash of one place in one document."""
+    return mix(mix(docs.view(np.uint64) + contents.view(np.uint64) * np.uint64(BASES[1])) + starts.astype(np.uint64))
+
+
+_RUN = np.dtype([("doc", "<i8"), ("content", "<i8"), ("start", "<i4"), ("n", "<i2"), ("anchor", "<u8"), ("run", "<u8")])
+
+
 def remove_repeated_passages(docs: DataFrame, length: int = MATCH_BYTES, anchor: int = ANCHOR_BYTES,
                              id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """``doc_id``, the remaining bytes as ``kept``, ``n_bytes``, ``n_removed`` and ``n_spans``.
@@ -72,68 +112,112 @@ def remove_repeated_passages(docs: DataFrame, length: int = MATCH_BYTES, anchor:
     """
     docs = docs.select(F.col(id_column).cast("long").alias("doc_id"), F.coalesce(text_column, F.lit("")).alias("text"))
     docs = docs.withColumns({"doc": F.coalesce("doc_id", F.lit(NO_ID)), "content": F.xxhash64("text")})
+    context = docs.sparkSession.sparkContext
+    placed = docs.select("doc", "content", "text")
 
     def anchors(column: pa.Array) -> Iterator[np.ndarray]:
         for _, _, data, bounds in text_slices(column):
             yield anchored_runs(data, bounds, length, anchor)[3]
 
-    repeated = docs.sparkSession.sparkContext.broadcast(find_repeats(docs.select("text"), anchors))
+    repeated = context.broadcast(find_repeats(docs.select("text"), anchors))
 
-    def suspects(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Suspected runs as packed records, dealt by their anchors."""
         for batch in batches:
-            for a, _, data, bounds in text_slices(batch.column(2)):
-                rows, starts, counts, keys, runs = anchored_runs(data, bounds, length, anchor)
-                at = np.flatnonzero(repeated.value.may_repeat(keys))
-                row = pa.array(rows[at] + a)
-                yield record_batch(doc=batch.column(0).take(row), content=batch.column(1).take(row), start=pa.array(starts[at].astype(np.int32)),
-                                   n=pa.array(counts[at].astype(np.int32)), anchor=pa.array(keys[at].view(np.int64)),
-                                   run=pa.array(runs[at].view(np.int64)))
-
-    runs = stored(docs.select("doc", "content", "text").mapInArrow(
-        suspects, "doc long, content long, start int, n int, anchor long, run long"), "suspected-runs")
-    kinds = stored(runs.groupBy("run").agg(F.min("anchor").alias("anchor"), F.min(F.struct("doc", "start")).alias("first"),
-                                           F.count(F.lit(1)).alias("times")), "distinct-runs")
-    mixed = kinds.groupBy("anchor").agg(F.count(F.lit(1)).alias("kinds")).filter("kinds > 1")
-    told = kinds.join(mixed, "anchor", "left").filter("times > 1 or kinds > 1").select("run", "first", F.col("kinds").isNotNull().alias("mixed"))
-    is_first = (F.col("first.doc") == F.col("doc")) & (F.col("first.start") == F.col("start"))
-    judged = runs.join(told, "run").select("doc", "content", F.struct("start", "n").alias("span"), is_first.alias("first"), "mixed")
-    spans = stored(judged.filter("not first or mixed").groupBy("doc", "content").agg(
-        F.collect_list(F.when(~F.col("first"), F.col("span"))).alias("repeats"),
-        F.collect_list(F.when(F.col("first"), F.col("span"))).alias("unsure")), "run-spans")
-
-    def strings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            doc, content = batch.column(0).to_numpy(), batch.column(1).to_numpy()
+            for rows, starts, counts, keys, runs, _, _ in packed_runs(batch.column(2), batch.column(0), repeated.value, length, anchor):
+                records = np.empty(len(rows), _RUN)
+                for name, values in zip(_RUN.names, (doc[rows], content[rows], starts, counts, keys, runs)):
+                    records[name] = values
+                share = (keys >> np.uint64(20)).astype(np.int64) % RUN_SHARES
+                order = np.argsort(share, kind="stable")
+                ends = np.searchsorted(share[order], np.arange(RUN_SHARES + 1))
+                held = np.flatnonzero(np.diff(ends))
+                yield record_batch(share=pa.array(held.astype(np.int32)),
+                                   runs=pa.array([records[order[ends[h]:ends[h + 1]]].tobytes() for h in held], pa.binary()))
+
+    def judge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Repeats of equal runs, and first occurrences of those that differ under one anchor."""
+        shares: dict[int, list[bytes]] = {}
         for batch in batches:
-            for row, text in enumerate(batch.column(2)):
-                data = np.frombuffer(text.as_py().encode(), np.uint8)
-                spans = batch.column(3)[row].values
-                first, n = (spans.field(c).to_numpy() for c in ("start", "n"))
-                starts = np.unique(np.repeat(first - np.cumsum(n) + n, n) + np.arange(n.sum()))
-                same = pa.array(np.full(len(starts), row))
-                yield record_batch(doc=batch.column(0).take(same), content=batch.column(1).take(same), start=pa.array(starts.astype(np.int32)),
-                                   string=pa.array(SpanHasher(data.astype(np.uint64))(starts, starts + length).view(np.int64)))
-
-    unsure = spans.filter(F.size("unsure") > 0).select("doc", "content", "unsure")
-    strings_left = stored(docs.select("doc", "content", "text").join(unsure, ["doc", "content"])
-                          .mapInArrow(strings, "doc long, content long, start int, string long"), "edge-strings")
-    earliest = (strings_left.groupBy("string").agg(F.min(F.struct("doc", "start")).alias("first"), F.max(F.struct("doc", "start")).alias("last"))
-                .filter("first < last").select("string", "first"))
-    repeats = (strings_left.join(earliest, "string").filter(~is_first)
-               .groupBy("doc", "content").agg(F.collect_list("start").alias("strings")))
+            for share, runs in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
+                shares.setdefault(share, []).append(runs)
+        while shares:
+            r = np.frombuffer(b"".join(shares.popitem()[1]), _RUN)
+            r = r[np.lexsort((r["start"], r["doc"], r["run"], r["anchor"]))]
+            new_run = np.ones(len(r), bool)
+            new_run[1:] = (r["run"][1:] != r["run"][:-1]) | (r["anchor"][1:] != r["anchor"][:-1])
+            # Equal places, as in repeated rows, are equally early.
+            first = np.maximum.accumulate(np.where(new_run, np.arange(len(r)), 0))
+            is_first = (r["doc"] == r["doc"][first]) & (r["start"] == r["start"][first])
+            _, which = np.unique(r["anchor"], return_inverse=True)
+            mixed = np.bincount(which, new_run)[which] > 1
+            told = r[~is_first | mixed]
+            yield record_batch(**{c: pa.array(told[c].astype(k)) for c, k in (("doc", "i8"), ("content", "i8"), ("start", "i4"), ("n", "i4"))},
+                               unsure=pa.array(is_first[~is_first | mixed]))
+
+    span = "doc long, content long, start int, n int"
+    judged = stored(placed.mapInArrow(send, "share int, runs binary").repartition("share").mapInArrow(judge, f"{span}, unsure boolean"), "judged-runs")
+
+    def places(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield record_batch(place=pa.array(occurrence_hash(*(c.to_numpy() for c in batch.columns)).view(np.int64)))
+
+    edges = context.broadcast(find_members(judged.filter("unsure").select("doc", "content", "start").mapInArrow(places, "place long")))
+
+    def show(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """The bytes of all unsure runs. A run that passes the filter by chance does no harm: it is as true as the others."""
+        for batch in batches:
+            doc, content = batch.column(0).to_numpy(), batch.column(1).to_numpy()
+            first = 0
+            for rows, starts, counts, keys, _, data, bounds in packed_runs(batch.column(2), batch.column(0), repeated.value, length, anchor):
+                at = np.flatnonzero(edges.value.passes(occurrence_hash(doc[rows], content[rows], starts)))
+                raw = data.tobytes()
+                begins = bounds[rows[at] - first] + starts[at]
+                yield record_batch(doc=pa.array(doc[rows[at]]), content=pa.array(content[rows[at]]), start=pa.array(starts[at].astype(np.int32)),
+                                   anchor=pa.array(keys[at].view(np.int64)),
+                                   shown=pa.array([raw[b:b + n + length - 1] for b, n in zip(begins, counts[at])], pa.binary()))
+                first += len(bounds) - 1
+
+    def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Neighbouring strings seen earlier, as spans."""
+        levels, last = StringLevels(), None
+        for batch in batches:
+            # Repeated rows stand next to each other; one of them is enough.
+            place = np.stack([batch.column(c).to_numpy() for c in range(3)], 1)
+            fresh = np.ones(len(place), bool)
+            fresh[1:] = (place[1:] != place[:-1]).any(1)
+            fresh[:1] = last is None or (place[:1] != last).any()
+            last, batch = place[-1:], batch.filter(pa.array(fresh))
+            for a, b, data, bounds in text_slices(batch.column(4)):
+                counts = np.diff(bounds) - length + 1
+                row = np.repeat(np.arange(b - a), counts)
+                offset = np.arange(len(row)) - np.repeat(np.cumsum(counts) - counts, counts)
+                begins = bounds[row] + offset
+                seen = levels.add(SpanHasher(data.astype(np.uint64))(begins, begins + length))
+                starts = seen & ~(np.concatenate(([False], seen[:-1])) & (offset > 0))
+                ends = seen & ~(np.concatenate((seen[1:], [False])) & (offset < counts[row] - 1))
+                at, to = np.flatnonzero(starts), np.flatnonzero(ends)
+                rows = pa.array(row[at] + a)
+                yield record_batch(doc=batch.column(0).take(rows), content=batch.column(1).take(rows),
+                                   start=pa.array((batch.column(2).to_numpy()[row[at] + a] + offset[at]).astype(np.int32)),
+                                   n=pa.array((to - at + 1).astype(np.int32)))
+
+    partial = (placed.mapInArrow(show, "doc long, content long, start int, anchor long, shown binary")
+               .repartition("anchor").sortWithinPartitions("doc", "start", "content").mapInArrow(scan, span))
+    spans = (judged.filter("not unsure").drop("unsure").unionByName(partial)
+             .groupBy("doc", "content").agg(F.collect_set(F.struct("start", "n")).alias("repeats")))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             kept, sizes, removed, parts = [], [], [], []
-            for text, spans, starts in zip(batch.column(1), batch.column(2), batch.column(3)):
+            for text, spans in zip(batch.column(1), batch.column(2)):
                 data = np.frombuffer(text.as_py().encode(), np.uint8)
                 cover = np.zeros(len(data) + 1, np.int64)
                 if spans.is_valid:
                     first, n = (spans.values.field(c).to_numpy() for c in ("start", "n"))
                     np.add.at(cover, first, 1)
                     np.add.at(cover, first + n + length - 1, -1)
-                if starts.is_valid:
-                    first = starts.values.to_numpy()
-                    np.add.at(cover, first, 1)
-                    np.add.at(cover, first + length, -1)
                 gone = np.cumsum(cover)[:-1] > 0
                 kept.append(data[~gone].tobytes())
                 sizes.append(len(data))
@@ -142,8 +226,7 @@ def remove_repeated_passages(docs: DataFrame, length: int = MATCH_BYTES, anchor:
             yield record_batch(doc_id=batch.column(0), kept=pa.array(kept, pa.binary()), n_bytes=pa.array(sizes, pa.int64()),
                                n_removed=pa.array(removed, pa.int64()), n_spans=pa.array(parts, pa.int64()))
 
-    return (docs.join(spans.select("doc", "content", "repeats").join(repeats, ["doc", "content"], "full"), ["doc", "content"], "left")
-            .select("doc_id", "text", "repeats", "strings")
+    return (docs.join(spans, ["doc", "content"], "left").select("doc_id", "text", "repeats")
             .mapInArrow(cut, "doc_id long, kept binary, n_bytes long, n_removed long, n_spans long"))
 
 
