@@ -34,7 +34,7 @@ def pad_code(c: ColumnOrName, width: int = 8, strict: bool = False) -> Column:
     fails the query instead of passing through.
     """
     c = _col(c)
-    padded = F.when(c.rlike(f"^[0-9]{{1,{width - 1}}}$"), F.lpad(c, width, "0"))
+    padded = F.when(c.rlike(f"^[0-9]{{1,{width - 1}}}\\z"), F.lpad(c, width, "0"))
     if strict:
         short = (F.length(c) >= 1) & (F.length(c) < width)
         padded = padded.when(short, F.raise_error(F.concat(F.lit("code is not numeric: "), c)))

@@ -50,7 +50,7 @@ def connected_components(nodes: DataFrame, node: str, edges: DataFrame, value: s
     held = edges.select(F.col(node).alias("a"), F.col(value).alias("value")).dropna().distinct()
     held = held.withColumn("salt", F.pmod(F.xxhash64("a"), F.lit(SALTS)))
     first = (held.groupBy("value").agg(F.min("a").alias("b"), F.max("a").alias("last")).filter("last > b")
-             .select("value", "b", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))).cast("long").alias("salt")))
+             .select("value", "b", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))).alias("salt")))
     found = pair_components(held.join(first, ["value", "salt"]).select("a", "b"))
     return (nodes.select(node).distinct().join(found.withColumnRenamed("node", node), node, "left")
             .select(node, F.coalesce("component", node).alias("component")))

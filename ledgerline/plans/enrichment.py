@@ -1,8 +1,8 @@
 """Lookup-driven enrichments of policies: residency, income, insured parties, code
 descriptions, channel classification and group-scheme routing.
 
-Each job takes optional lookup frames (see ``sources.schemas.LOOKUP_SCHEMAS``); a missing
-lookup is an empty frame of its shape, so the columns it feeds are NULL.
+The records they read come from the source tables (see ``sources.schemas.RECORD_TABLES``)
+unless a job is given other frames for them.
 """
 
 from __future__ import annotations
@@ -98,7 +98,7 @@ def classify_policy_channels(policies: DataFrame, applications: DataFrame, recei
                              hierarchy: DataFrame, policy_channels: DataFrame, application_channels: DataFrame) -> DataFrame:
     links = policy_proposals(policies, applications, receipts)
     amap = application_channels.select(F.col("app_no").alias("_am"), F.col("channel").alias("_am_channel")).distinct()
-    cop = policy_channels.select(F.col("policy_no").alias("_cop"), F.col("channel").alias("_cop_channel"),
+    cop = policy_channels.select(F.col("chdrnum").alias("_cop"), F.col("channel").alias("_cop_channel"),
                                  F.col("sub_channel").alias("_cop_sub")).distinct()
     h = hierarchy.select(F.col("agntnum").alias("_h"), F.col("channel").alias("_h_channel"),
                          F.col("sub_channel").alias("_h_sub")).distinct()

@@ -3,8 +3,8 @@ product, terms, premium, owner details, cleaned contacts, branch status, channel
 residency, filtered to the reportable population.
 
 Individual policies read their own header and covers; group-scheme policies (number
-starting with 9) read the group tables. Lookups a deployment lacks are empty frames of
-their declared shape, so the columns they feed are NULL.
+starting with 9) read the group tables. Tables that a deployment lacks count as empty, so the
+columns they feed are NULL.
 
 Every lookup is reduced to the columns the extract reads and de-duplicated before it is
 joined (the extract is distinct, so only sums must see all rows). Joins are grouped by
@@ -28,6 +28,7 @@ from ledgerline.plans.attribution import build_attribution
 from ledgerline.plans.covers import BASE_RIDER, GROUP_PREFIX, ISSUED, PROPOSED
 from ledgerline.plans.links import latest_applications, latest_receipts
 from ledgerline.sources import SourceTables, TableStore
+from ledgerline.sources.schemas import BRANCH_ATTRIBUTES
 
 # Products whose group sum assured is not reported.
 NO_GROUP_SUM_ASSURED_PRODUCTS = ("HRI", "HRN")
@@ -85,6 +86,7 @@ class ExtractInputs:
     code_items: DataFrame | None = None
     quotes: DataFrame | None = None
     agent_payees: DataFrame | None = None
+    client_addresses: DataFrame | None = None
     branch_status: DataFrame | None = None
 
     @classmethod
@@ -96,7 +98,7 @@ class ExtractInputs:
                    lk("group_plans"), lk("group_transactions"), lk("residency_history"), lk("income_history"),
                    lk("party_roles"), lk("parties"), lk("party_details"), lk("policy_channels"),
                    lk("application_channels"), lk("bank_branches"), lk("code_descriptions"), lk("code_items"),
-                   lk("quotes"), lk("agent_payees"))
+                   lk("quotes"), lk("agent_payees"), lk("client_addresses"))
 
 
 def summarize_covers(covers: DataFrame, with_dates: bool = False) -> DataFrame:
@@ -134,15 +136,20 @@ def _explode_terms(df: DataFrame, tag: str, with_dates: bool) -> DataFrame:
         f"_{tag}", f"_{tag}_set")
 
 
+# The extract's names of a branch's own code and name; its other attributes keep theirs.
+BRANCH_NAMES = {"branch_code": "h_bank_br_cd", "branch_name": "h_bank_br_nm"}
+BRANCH_COLUMNS = [BRANCH_NAMES.get(c, c) for c in BRANCH_ATTRIBUTES]
+
+
 def branch_status_by_policy(attribution: DataFrame, bank_branches: DataFrame, extended: bool = False) -> DataFrame:
     """Per attributed policy row, the status of the bank branch its representative names
     (NULL when none matches); distinct. ``extended`` adds the seller's lead-generator code
     and the branch attributes."""
     extra = ["lg_cd"] if extended else []
-    battrs = [F.col("branch_code").alias("h_bank_br_cd"), F.col("branch_name").alias("h_bank_br_nm")] if extended else []
+    battrs = [F.col(c).alias(BRANCH_NAMES.get(c, c)) for c in BRANCH_ATTRIBUTES] if extended else []
     reps = attribution.select("chdrnum", "repnum", *extra).distinct()
     br = bank_branches.select(F.col("lg_code"), F.col("status"), *battrs).distinct()
-    out = ["status"] + (["lg_cd", "h_bank_br_cd", "h_bank_br_nm"] if extended else [])
+    out = ["status"] + (["lg_cd", *BRANCH_COLUMNS] if extended else [])
     return (reps.join(br, F.col("repnum") == F.col("lg_code"), "left")
             .select(F.col("chdrnum").alias("_lg_chdrnum"), *out).distinct())
 
@@ -226,7 +233,7 @@ def build_extract(x: ExtractInputs, include_filtered: bool = False, extended: bo
                            "tranno", "agntnum")
 
     cover_summary = summarize_covers(x.cover_lines, with_dates=extended)
-    cop = x.policy_channels.select(F.col("policy_no").alias("_cop_no"), F.col("channel").alias("_cop_channel"),
+    cop = x.policy_channels.select(F.col("chdrnum").alias("_cop_no"), F.col("channel").alias("_cop_channel"),
                                    F.col("sub_channel").alias("_cop_sub")).distinct()
     nri = (top_per_key(x.residency_history, ["chdrnum"], [F.col("datime").desc_nulls_first()])
            .select(F.col("chdrnum").alias("_nri_chdrnum"), F.col("nriflag").alias("nri")).distinct())
@@ -248,7 +255,7 @@ def build_extract(x: ExtractInputs, include_filtered: bool = False, extended: bo
     else:
         j = j.withColumn("status", F.lit(None).cast("string"))
         if extended:
-            j = j.select("*", *[F.lit(None).cast("string").alias(c) for c in ("lg_cd", "h_bank_br_cd", "h_bank_br_nm")])
+            j = j.select("*", *[F.lit(None).cast("string").alias(c) for c in ("lg_cd", *BRANCH_COLUMNS)])
 
     hier = x.agent_hierarchy.select(F.col("agntnum").alias("_h_agent"), F.col("channel").alias("_h_channel"),
                                     F.col("sub_channel").alias("_h_sub")).distinct()
@@ -291,11 +298,13 @@ def build_extract(x: ExtractInputs, include_filtered: bool = False, extended: bo
         occ = _valid_descriptions(x.code_descriptions, x.code_items, **OCCUPATION_CODES).select(
             F.col("descitem").alias("_oc_item"), F.col("longdesc").alias("occupation"))
         payees = x.agent_payees.select(F.col("agntnum").alias("_al_agent"), "payclt").distinct()
+        addresses = x.client_addresses.select(F.col("clntnum").alias("_ad_client"), "cltaddr04", "cltaddr05", "cltpcode").distinct()
         quotes = (top_per_key(x.quotes.filter(F.col("status_rk").isin(*REPORTED_QUOTE_STATUSES)), ["pos_application_rk"],
                               [F.col("record_created_dt").desc_nulls_first(), F.col("quote_rk").asc_nulls_last()])
-                  .select(F.col("pos_application_rk").alias("_qt_rk"), F.col("lead_id").alias("tebt_lead_id")).distinct())
+                  .select(F.col("pos_application_rk").alias("_qt_rk"), F.col("lead_id").alias("quote_lead_id")).distinct())
         j = (j.join(occ, F.col("occupation_code") == F.col("_oc_item"), "left")
              .join(payees, F.col("agntnum") == F.col("_al_agent"), "left")
+             .join(addresses, F.col("cownnum") == F.col("_ad_client"), "left")
              .join(quotes, F.col("_pa_rk") == F.col("_qt_rk"), "left"))
 
     # Base-cover tuples are carried as small sets through the joins and paired only here.
@@ -338,8 +347,8 @@ def build_extract(x: ExtractInputs, include_filtered: bool = False, extended: bo
 
 EXTENDED_COLUMNS = [
     "application_no", "login_dt", "proposal_received_dt", "prem_cess_date", "risk_cess_date", "occupation",
-    "client_name", "cltphone01_clean", "cltphone02_clean", "rinternet_clean", "payclt", "h_bank_br_cd",
-    "h_bank_br_nm", "tebt_lead_id", "lg_cd",
+    "client_name", "cltphone01_clean", "cltphone02_clean", "rinternet_clean", "payclt", "cltaddr04",
+    "cltaddr05", "cltpcode", *BRANCH_COLUMNS, "quote_lead_id", "lg_cd",
 ]
 
 
@@ -349,32 +358,34 @@ def _extended_columns() -> list:
     return [F.col("_app_no").alias("application_no"), "login_dt", "proposal_received_dt",
             display_date(cess("pcd")).alias("prem_cess_date"), display_date(cess("rcd")).alias("risk_cess_date"),
             "occupation", "client_name", "cltphone01_clean", "cltphone02_clean", "rinternet_clean", "payclt",
-            "h_bank_br_cd", "h_bank_br_nm", "tebt_lead_id", "lg_cd"]
+            "cltaddr04", "cltaddr05", "cltpcode", *BRANCH_COLUMNS, "quote_lead_id", "lg_cd"]
 
 
 def run_extract(spark: SparkSession, t: SourceTables, store: TableStore, mode: str = "errorifexists",
                 extended: bool = False) -> DataFrame:
-    """Build the attribution (when branch statuses exist to look up, or the extended columns
-    need the seller's lead-generator code), then store the extract."""
+    """Build the attribution, which names each policy's branch, then store the extract."""
     x = ExtractInputs.from_tables(t)
-    if extended or not x.bank_branches.isEmpty():
-        attribution = build_attribution(spark, t, store)
-        x.branch_status = branch_status_by_policy(attribution, x.bank_branches, extended=extended)
+    x.branch_status = branch_status_by_policy(build_attribution(spark, t, store, mode), x.bank_branches, extended=extended)
     name = "policy_extract_extended" if extended else "policy_extract"
     return store.create_table_as(build_extract(x, extended=extended), name, mode=mode)
 
 
 # Jobs ------------------------------------------------------------------------------------
 
-def policy_extract(spark: SparkSession, base_dir: str, lookups: dict[str, DataFrame] | None = None) -> DataFrame:
-    """The stored 30-column policy extract over the tables under ``base_dir`` and any lookups."""
+def policy_extract(spark: SparkSession, base_dir: str, lookups: dict[str, DataFrame] | None = None,
+                   run: str | None = None, mode: str = "errorifexists") -> DataFrame:
+    """The stored 30-column policy extract over the tables under ``base_dir``.
+
+    ``run`` names the stored tables; a second run of that name fails unless ``mode`` is ``overwrite``.
+    """
     t = SourceTables(spark, base_dir, lookups=dict(lookups or {}))
-    return run_extract(spark, t, TableStore(spark))
+    return run_extract(spark, t, TableStore(spark, run=run), mode)
 
 
-def extended_extract_columns(spark: SparkSession, base_dir: str, lookups: dict[str, DataFrame] | None = None) -> DataFrame:
+def extended_extract_columns(spark: SparkSession, base_dir: str, lookups: dict[str, DataFrame] | None = None,
+                             run: str | None = None, mode: str = "errorifexists") -> DataFrame:
     """The stored extract with its switched-off columns added: proposal number and dates,
-    cessation dates, occupation text, client name, landlines, e-mail, payee, branch
+    cessation dates, occupation text, client name, landlines, e-mail, payee, address, branch
     attributes, quote lead id and the seller's lead-generator code."""
     t = SourceTables(spark, base_dir, lookups=dict(lookups or {}))
-    return run_extract(spark, t, TableStore(spark), extended=True)
+    return run_extract(spark, t, TableStore(spark, run=run), mode, extended=True)

@@ -31,14 +31,19 @@ def _in_scope_policies(policies: DataFrame) -> DataFrame:
     return policies.filter(F.col("cnttype").isNotNull() & ~F.col("cnttype").isin(*EXCLUDED_PRODUCTS))
 
 
-def scope_policies(policy_dates: DataFrame, policies: DataFrame) -> DataFrame:
+# The number in policy_dates of a row whose scoped number may be NULL.
+LISTED_NUMBER = "_listed"
+
+
+def scope_policies(policy_dates: DataFrame, policies: DataFrame, listed: bool = False) -> DataFrame:
     """One row per policy-dates row and matching in-scope policy row; an out-of-scope or
-    unmatched row stays as one row with a NULL number (the conditions sit in the join)."""
+    unmatched row stays as one row with a NULL number (the conditions sit in the join).
+    ``listed`` adds the number as listed, by which later joins spread the rows without one."""
     pd = policy_dates.select(F.col("chdrnum").alias("_pd_chdrnum"), F.col("chdrcoy").alias("_pd_chdrcoy"))
     p = _in_scope_policies(policies).select("chdrnum")
     cond = ((F.col("chdrnum") == F.col("_pd_chdrnum")) & _company_is(F.col("_pd_chdrcoy"))
             & ~F.substring("_pd_chdrnum", 1, 1).isin(*EXCLUDED_BOOKS))
-    return pd.join(p, cond, "left").select("chdrnum")
+    return pd.join(p, cond, "left").select("chdrnum", *([F.col("_pd_chdrnum").alias(LISTED_NUMBER)] if listed else []))
 
 
 def scope_policies_by_proposal_window(policy_dates: DataFrame, policies: DataFrame,
@@ -95,10 +100,12 @@ def resolve_proposal_numbers(policy_rows: DataFrame, applications: DataFrame, re
         F.col("policy_no").alias("_a_policy"), F.col("pos_application_no").alias("_a_no"))
     r = latest_receipts(receipts, numbers, numbered_only=numbered_receipts_only).select(
         F.col("chdrnum").alias("_r_policy"), F.col("ttmprcno").alias("_r_no"))
-    joined = (policy_rows.join(a, F.col("chdrnum") == F.col("_a_policy"), "left")
-              .join(r, F.col("chdrnum") == F.col("_r_policy"), "left"))
+    # Rows out of scope have no number; joined by the listed one they don't meet in one task.
+    number = F.col(LISTED_NUMBER if LISTED_NUMBER in policy_rows.columns else "chdrnum")
+    joined = (policy_rows.join(a, (number == F.col("_a_policy")) & F.col("chdrnum").isNotNull(), "left")
+              .join(r, (number == F.col("_r_policy")) & F.col("chdrnum").isNotNull(), "left"))
     return joined.withColumn("pos_application_no", F.coalesce("_a_no", "_r_no")).drop(
-        "_a_policy", "_a_no", "_r_policy", "_r_no")
+        "_a_policy", "_a_no", "_r_policy", "_r_no", LISTED_NUMBER)
 
 
 def link_policies_for_extract(policies: DataFrame, applications: DataFrame, receipts: DataFrame) -> DataFrame:
@@ -128,7 +135,7 @@ def proposal_window_scope(spark: SparkSession, base_dir: str, start: dt.date = d
 def policy_applications(spark: SparkSession, base_dir: str) -> DataFrame:
     """Scoped policies with the proposal number attribution uses."""
     t = SourceTables(spark, base_dir)
-    scope = scope_policies(t.policy_dates, t.policies)
+    scope = scope_policies(t.policy_dates, t.policies, listed=True)
     return resolve_proposal_numbers(scope, t.applications, t.receipts, numbered_receipts_only=True,
                                     restrict=False).select("chdrnum", "pos_application_no")
 

@@ -39,7 +39,7 @@ def lead_units(leads: DataFrame) -> DataFrame:
     label = F.when(F.col("status_cd") == CONVERTED, 1).when(F.col("status_cd").isNotNull(), 0)
     return one.select(
         "row_id", label.alias("label"), "x_channel_partner", "created_by", "x_lg_id",
-        F.substring("x_branch_code", 1, 4).alias("branch_group"),
+        "x_branch_code",
         F.col("offer_num").isNotNull().cast("string").alias("has_offer"),
         F.col("x_proposal_num").isNotNull().cast("string").alias("has_policy"),
         F.col("x_fulfiller_id").isNotNull().cast("string").alias("has_fulfiller"),
@@ -52,7 +52,7 @@ def lead_units(leads: DataFrame) -> DataFrame:
 LAPSE_CATEGORICAL = ["cnttype", "billfreq", "billchnl", "register", "chdrcoy", "channel", "sub_channel",
                      "has_repnum", "book"]
 LAPSE_NUMERIC = ["tranno", "log_sum_assured", "log_premium", "log_single_premium", "no_cover"]
-LEAD_CATEGORICAL = ["x_channel_partner", "created_by", "x_lg_id", "branch_group", "has_offer", "has_policy",
+LEAD_CATEGORICAL = ["x_channel_partner", "created_by", "x_lg_id", "x_branch_code", "has_offer", "has_policy",
                     "has_fulfiller", "has_campaign"]
 LEAD_NUMERIC = ["hour", "weekday", "month", "month_index"]
 

@@ -55,8 +55,11 @@ def classify_packed_values(tables: dict[str, DataFrame]) -> DataFrame:
 
 
 def count_packed_values(classified: DataFrame) -> DataFrame:
-    return classified.groupBy("table_name", "column_name").agg(
-        *[F.count(F.when(F.col("kind") == k, 1)).alias(f"{k}_count") for k in ("null", "sentinel", "valid", "invalid")])
+    """Counts by kind of every packed date column; a column of an empty table has zeros."""
+    kinds = ("null", "sentinel", "valid", "invalid")
+    columns = classified.sparkSession.createDataFrame(PACKED_DATE_COLUMNS, "table_name string, column_name string")
+    return columns.unionByName(classified, allowMissingColumns=True).groupBy("table_name", "column_name").agg(
+        *[F.count(F.when(F.col("kind") == k, 1)).alias(f"{k}_count") for k in kinds])
 
 
 def overdue_policies(policies: DataFrame, as_of: dt.date) -> DataFrame:

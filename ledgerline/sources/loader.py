@@ -4,11 +4,12 @@ from __future__ import annotations
 
 from dataclasses import dataclass, field
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ledgerline.sources.schemas import LOOKUP_SCHEMAS, SCHEMAS
+from ledgerline.sources.schemas import LOOKUP_SCHEMAS, RECORD_TABLES, SCHEMAS
 
 
 class SchemaMismatch(ValueError):
@@ -56,6 +57,20 @@ def empty_table(spark: SparkSession, name: str) -> DataFrame:
     return spark.createDataFrame([], LOOKUP_SCHEMAS[name])
 
 
+def load_records(spark: SparkSession, base_dir: str, kind: str) -> DataFrame:
+    """The records of one kind from the table that holds it; none if there is no such table."""
+    name = next(table for table, kinds in RECORD_TABLES.items() if kind in kinds)
+    try:
+        df = spark.read.parquet(_table_path(base_dir, name))
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return empty_table(spark, kind)
+    declared = LOOKUP_SCHEMAS[kind]
+    check_schema(df.schema, declared, kind)
+    return df.filter(F.col("record") == kind).select(*[F.col(f.name) for f in declared.fields])
+
+
 def load_catalog_table(spark: SparkSession, database: str, name: str) -> DataFrame:
     """Read catalog table ``database.name`` (for example one bucketed by its join key),
     checked against the declared schema."""
@@ -87,9 +102,9 @@ class SourceTables:
         return self._cache[name]
 
     def lookup(self, name: str) -> DataFrame:
-        """An optional lookup table: the one supplied, else an empty frame of its shape."""
+        """The records of one kind: those supplied, else those of the source tables."""
         if name not in self.lookups:
-            self.lookups[name] = empty_table(self.spark, name)
+            self.lookups[name] = load_records(self.spark, self.base_dir, name)
         return self.lookups[name]
 
 

@@ -67,8 +67,22 @@ SCHEMAS: dict[str, T.StructType] = {
         ("cltphone02", S)),
 }
 
-# Optional lookups of the policy extract. When a deployment has no such table the extract
-# left-joins an empty frame of this shape, so the dependent columns are NULL.
+# Attributes of a bank branch and its managers besides its representative code and status.
+BRANCH_ATTRIBUTES = (
+    "branch_code", "branch_name", "bm_name", "rpm", "sr_rpm", "regional_head_tpp", "zone", "zonal_head", "region",
+    "cluster_head", "circle_head", "regional_head", "bbh_head", "segment", "segment1", "lg_type", "rbi_cat",
+    "bm_emp_code", "bm_email_id", "ch_email_id", "cms_code", "cms_name", "tm_code", "tm_name", "rm", "zm")
+
+# Tables that hold several kinds of record; a kind's rows have its name in the column ``record``.
+RECORD_TABLES = {
+    "policy_records": ("residency_history", "policy_channels", "group_billing", "group_terms", "group_members",
+                       "group_plans", "group_transactions"),
+    "client_records": ("income_history", "client_addresses"),
+    "proposal_records": ("party_roles", "parties", "party_details", "party_answers", "quotes", "application_channels"),
+    "reference_records": ("products", "bank_branches", "agent_payees", "code_descriptions", "code_items"),
+}
+
+# The kinds of record and their columns. Where a deployment lacks a table, its kinds are empty.
 LOOKUP_SCHEMAS: dict[str, T.StructType] = {
     "products": _schema(("cnttype", S), ("product_name", S), ("pips_classification", S),
                         ("par_npar_ul", S), ("lob", S)),
@@ -86,9 +100,10 @@ LOOKUP_SCHEMAS: dict[str, T.StructType] = {
     "parties": _schema(("party_rk", L), ("yearly_income", MONEY), ("education_qualification_rk", L)),
     "party_details": _schema(("party_rk", L), ("annual_income", MONEY), ("occupation_type_rk", L)),
     "party_answers": _schema(("party_rk", L), ("question_rk", L), ("answer", S)),
-    "policy_channels": _schema(("policy_no", S), ("channel", S), ("sub_channel", S)),
+    "policy_channels": _schema(("chdrnum", S), ("channel", S), ("sub_channel", S)),
     "application_channels": _schema(("app_no", S), ("channel", S)),
-    "bank_branches": _schema(("lg_code", S), ("status", S), ("branch_code", S), ("branch_name", S)),
+    "bank_branches": _schema(("lg_code", S), ("status", S), *[(c, S) for c in BRANCH_ATTRIBUTES]),
+    "client_addresses": _schema(("clntnum", S), ("cltaddr04", S), ("cltaddr05", S), ("cltpcode", S)),
     "code_descriptions": _schema(("descpfx", S), ("desccoy", S), ("desctabl", S), ("descitem", S),
                                  ("language", S), ("longdesc", S)),
     "code_items": _schema(("itempfx", S), ("itemtabl", S), ("itemitem", S), ("validflag", S)),

@@ -46,9 +46,9 @@ def merge_latest_receipts(previous: DataFrame, batch: DataFrame) -> DataFrame:
 
 
 def start_receipt_latest(spark: SparkSession, feed: str, folder: str, available_now: bool = True,
-                         interval: str = "1 minute") -> tuple[StreamingQuery, VersionedTable]:
+                         interval: str = "1 minute", max_files: int | None = None) -> tuple[StreamingQuery, VersionedTable]:
     table = VersionedTable(spark, f"{folder}/table", _subschema("receipts", LATEST_RECEIPT_COLUMNS))
-    stream = read_feed_stream(spark, feed, "receipts").select(*LATEST_RECEIPT_COLUMNS)
+    stream = read_feed_stream(spark, feed, "receipts", max_files).select(*LATEST_RECEIPT_COLUMNS)
     writer = (stream.writeStream.foreachBatch(table.merger(merge_latest_receipts))
               .option("checkpointLocation", f"{folder}/checkpoint"))
     return _trigger(writer, available_now, interval).start(), table
@@ -57,11 +57,11 @@ def start_receipt_latest(spark: SparkSession, feed: str, folder: str, available_
 # Distinct receipt documents --------------------------------------------------------------
 
 def start_receipt_dedup(spark: SparkSession, feed: str, folder: str, available_now: bool = True,
-                        interval: str = "1 minute") -> StreamingQuery:
+                        interval: str = "1 minute", max_files: int | None = None) -> StreamingQuery:
     """Append each receipt document once. The state holds every document number seen
     (RocksDB-backed on large feeds), so copies are removed at any delay; the file sink's
     log makes the appends exactly-once across restarts."""
-    stream = read_feed_stream(spark, feed, "receipts").dropDuplicates(["rdocnum"])
+    stream = read_feed_stream(spark, feed, "receipts", max_files).dropDuplicates(["rdocnum"])
     writer = (stream.writeStream.format("parquet").outputMode("append")
               .option("path", f"{folder}/table").option("checkpointLocation", f"{folder}/checkpoint"))
     return _trigger(writer, available_now, interval).start()
@@ -69,16 +69,20 @@ def start_receipt_dedup(spark: SparkSession, feed: str, folder: str, available_n
 
 # Hourly lead counts ----------------------------------------------------------------------
 
+def _wall_time(column: str) -> F.Column:
+    """An instant as its time in UTC, whatever the session's time zone is."""
+    return F.expr(f"TIMESTAMP_NTZ'1970-01-01 00:00:00' + make_dt_interval(0, 0, 0, unix_seconds({column}))")
+
+
 def hourly_lead_counts(leads: DataFrame, lateness: str = LEAD_LATENESS) -> DataFrame:
-    """Distinct leads per creation hour. Copies share row id and creation time, so the
+    """Distinct leads per creation hour; creation times have no zone and are taken as UTC. Copies share row id and creation time, so the
     de-duplication on both is bounded by the watermark and its state is evicted with it."""
     timed = (leads.filter(F.col("created").isNotNull())
-             .withColumn("_event", F.col("created").cast("timestamp"))
+             .withColumn("_event", F.concat(F.col("created").cast("string"), F.lit("Z")).cast("timestamp"))
              .withWatermark("_event", lateness)
              .dropDuplicates(["row_id", "_event"]))
     counts = timed.groupBy(F.window("_event", "1 hour").alias("w")).agg(F.count(F.lit(1)).alias("lead_count"))
-    return counts.select(F.col("w.start").cast("timestamp_ntz").alias("window_start"),
-                         F.col("w.end").cast("timestamp_ntz").alias("window_end"), "lead_count")
+    return counts.select(_wall_time("w.start").alias("window_start"), _wall_time("w.end").alias("window_end"), "lead_count")
 
 
 def merge_window_counts(previous: DataFrame, batch: DataFrame) -> DataFrame:
@@ -87,9 +91,9 @@ def merge_window_counts(previous: DataFrame, batch: DataFrame) -> DataFrame:
 
 
 def start_lead_hourly_counts(spark: SparkSession, feed: str, folder: str, available_now: bool = True,
-                             interval: str = "1 minute") -> tuple[StreamingQuery, VersionedTable]:
+                             interval: str = "1 minute", max_files: int | None = None) -> tuple[StreamingQuery, VersionedTable]:
     table = VersionedTable(spark, f"{folder}/table", HOURLY_SCHEMA)
-    stream = hourly_lead_counts(read_feed_stream(spark, feed, "leads"))
+    stream = hourly_lead_counts(read_feed_stream(spark, feed, "leads", max_files))
     writer = (stream.writeStream.outputMode("update").foreachBatch(table.merger(merge_window_counts))
               .option("checkpointLocation", f"{folder}/checkpoint"))
     return _trigger(writer, available_now, interval).start(), table
@@ -106,9 +110,9 @@ def merge_policy_links(previous: DataFrame, batch: DataFrame) -> DataFrame:
 
 
 def start_policy_link_upsert(spark: SparkSession, feed: str, folder: str, available_now: bool = True,
-                             interval: str = "1 minute") -> tuple[StreamingQuery, VersionedTable]:
+                             interval: str = "1 minute", max_files: int | None = None) -> tuple[StreamingQuery, VersionedTable]:
     table = VersionedTable(spark, f"{folder}/table", _subschema("applications", POLICY_LINK_COLUMNS))
-    stream = read_feed_stream(spark, feed, "applications").select(*POLICY_LINK_COLUMNS)
+    stream = read_feed_stream(spark, feed, "applications", max_files).select(*POLICY_LINK_COLUMNS)
     writer = (stream.writeStream.foreachBatch(table.merger(merge_policy_links))
               .option("checkpointLocation", f"{folder}/checkpoint"))
     return _trigger(writer, available_now, interval).start(), table

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -33,7 +34,9 @@ class VersionedTable:
         """The newest committed version, or None before the first batch."""
         try:
             log = self.spark.read.schema("version long").parquet(f"{self.root}/_commits")
-        except Exception:
+        except AnalysisException as error:
+            if error.getCondition() != "PATH_NOT_FOUND":
+                raise
             return None
         row = log.agg(F.max("version")).first()
         return None if row is None or row[0] is None else int(row[0])
@@ -46,9 +49,11 @@ class VersionedTable:
         """A ``foreachBatch`` function: ``merge(previous_version, batch)`` becomes the new version."""
 
         def write_batch(batch: DataFrame, batch_id: int) -> None:
-            previous = self.read_version(batch_id - 1)
-            merged = merge(previous, batch.select(*[f.name for f in self.schema.fields]))
+            # A merge may read the batch twice; kept, its stateful steps run once.
+            batch = batch.select(*[f.name for f in self.schema.fields]).persist()
+            merged = merge(self.read_version(batch_id - 1), batch)
             merged.select(*[f.name for f in self.schema.fields]).write.mode("overwrite").parquet(self._path(batch_id))
+            batch.unpersist()
             self.spark.createDataFrame([(batch_id,)], "version long").write.mode("append").parquet(
                 f"{self.root}/_commits")
 

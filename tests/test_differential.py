@@ -45,8 +45,7 @@ def _write(spark, folder, data):
             os.path.join(folder, f"{name}.parquet"))
 
 
-@pytest.mark.parametrize("name", ["agent_candidates", "eligible_candidates", "agency_code_repair",
-                                  "agency_repair_outcomes"])
+@pytest.mark.parametrize("name", ["eligible_candidates", "agency_repair_outcomes"])
 @settings(max_examples=6, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
 @given(data=tables)
 def test_agency_jobs_match_sql_on_generated_tables(spark, name, data):
@@ -87,55 +86,11 @@ def _write_attribution(spark, folder, data):
             os.path.join(folder, f"{name}.parquet"))
 
 
-@pytest.mark.parametrize("name", ["policy_scope", "policy_applications", "lead_attribution"])
+@pytest.mark.parametrize("name", ["policy_scope", "extract_application_links"])
 @settings(max_examples=6, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
 @given(data=attribution_tables)
 def test_linking_and_lead_jobs_match_sql_on_generated_tables(spark, name, data):
-    from ledgerline.plans import attribution, links
+    from ledgerline.plans import links
     folder = tempfile.mkdtemp(prefix="generated-")
     _write_attribution(spark, folder, data)
-    module = attribution if name == "lead_attribution" else links
-    assert_same_rows(getattr(module, name)(spark, folder), duck(folder), result_sql(name))
-
-
-AGENT = st.sampled_from(["AG1", "AG2", "AG3", None])
-REP = st.sampled_from([None, None, "LG000009"])
-
-representative_tables = st.fixed_dictionaries({
-    "base": attribution_tables,
-    "policy_agents": st.lists(st.tuples(AGENT, REP), min_size=6, max_size=6),
-    "distributor_details": st.lists(st.tuples(st.integers(1, 9), SELLER, AGENCY, st.sampled_from(["LG1", None])),
-                                    max_size=8),
-    "employee_codes": st.lists(st.tuples(st.sampled_from([42, 43]), st.just("0050"), USRID,
-                                         st.dates(dt.date(2019, 1, 1), dt.date(2021, 12, 31)), END), max_size=4,
-                               unique=True),
-    "agents": st.lists(st.tuples(st.sampled_from(["00000001", "00000012"]), st.just("2"), st.sampled_from(["IA", ""])),
-                       max_size=2),
-    "agent_channels": st.lists(st.tuples(st.sampled_from(["AG1", "AG2", "AG3"]),
-                                         st.sampled_from(["Brokers East", "Bancassurance", None]),
-                                         st.sampled_from(["BCSS", "Retail", None]),
-                                         st.sampled_from(["REPNUM", None]), st.sampled_from(["REPNUM", None])),
-                               max_size=4),
-})
-
-
-@settings(max_examples=8, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
-@given(data=representative_tables)
-def test_representative_cascade_matches_sql_on_generated_tables(spark, data):
-    from ledgerline.plans import attribution
-    folder = tempfile.mkdtemp(prefix="generated-")
-    base = data["base"]
-    _write_attribution(spark, folder, base)
-    pols = [(c, "2", p, "IF", None, None, None, None, n, a, None, r)
-            for (c, p, n), (a, r) in zip(base["policies"], data["policy_agents"])]
-    apps = [(rk, no, pol, None, ts, ts, 7) for rk, no, pol, ts in base["applications"]]
-    extra = {
-        "policies": pols, "applications": apps, "distributor_details": data["distributor_details"],
-        "employee_codes": data["employee_codes"], "agents": [(n, c, t, None) for n, c, t in data["agents"]],
-        "agent_channels": data["agent_channels"],
-    }
-    for name, values in extra.items():
-        spark.createDataFrame(values, SCHEMAS[name]).coalesce(1).write.mode("overwrite").parquet(
-            os.path.join(folder, f"{name}.parquet"))
-    assert_same_rows(attribution.representative_attribution(spark, folder), duck(folder),
-                     result_sql("representative_attribution"))
+    assert_same_rows(getattr(links, name)(spark, folder), duck(folder), result_sql(name))

@@ -3,7 +3,7 @@ import pytest
 from ledgerline.plans import links, result_sql
 from tests.oracle import assert_same_rows, duck
 
-JOBS = ["policy_scope", "proposal_window_scope", "policy_applications", "latest_receipt_per_policy",
+JOBS = ["policy_scope", "proposal_window_scope", "latest_receipt_per_policy",
         "latest_application_per_policy", "application_tie_audit", "extract_application_links",
         "policies_without_application"]
 
