@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from ledgerline.sources.sinks import TableStore
 
 
-def _pipeline(categorical: Sequence[str], numeric: Sequence[str]) -> Pipeline:
+def _pipeline(categorical: Sequence[str], numeric: Sequence[str], penalty: float = 0.01, sparse: float = 0.0) -> Pipeline:
     """Index and one-hot categoricals (sparse, so cardinality may grow with the data),
     impute numerics by median, then fit a regularised logistic regression."""
     idx = [f"{c}__idx" for c in categorical]
@@ -34,14 +34,16 @@ def _pipeline(categorical: Sequence[str], numeric: Sequence[str]) -> Pipeline:
     if numeric:
         stages.append(Imputer(inputCols=list(numeric), outputCols=num, strategy="median"))
     stages.append(VectorAssembler(inputCols=vec + num, outputCol="features", handleInvalid="keep"))
-    stages.append(LogisticRegression(featuresCol="features", labelCol="label", regParam=0.01, maxIter=50))
+    stages.append(LogisticRegression(featuresCol="features", labelCol="label", regParam=penalty, elasticNetParam=sparse, maxIter=50))
     return Pipeline(stages=stages)
 
 
 def train_and_score(units: DataFrame, key: str, label: str, train_mask: Column, categorical: Sequence[str],
-                    numeric: Sequence[str], score_col: str, store: TableStore, table: str) -> DataFrame:
+                    numeric: Sequence[str], score_col: str, store: TableStore, table: str,
+                    penalty: float = 0.01, sparse: float = 0.0) -> DataFrame:
     """Fit on labelled units selected by ``train_mask``, score every unit and store the
-    scores (with ``label`` and the ``_train`` flag) as ``table``.
+    scores (with ``label`` and the ``_train`` flag) as ``table``. ``sparse`` is the share of the
+    penalty on absolute weights, which drops rare categories that tell little.
 
     The feature rows are persisted (memory, spilling to disk) while the pipeline stages and
     the optimiser passes read them, and released once the scores are stored.
@@ -50,7 +52,7 @@ def train_and_score(units: DataFrame, key: str, label: str, train_mask: Column,
                         *[F.coalesce(F.col(c).cast("string"), F.lit("<missing>")).alias(c) for c in categorical],
                         *[F.col(c).cast("double").alias(c) for c in numeric]).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        fitted = _pipeline(categorical, numeric).fit(data.filter(F.col("_train") & F.col("label").isNotNull()))
+        fitted = _pipeline(categorical, numeric, penalty, sparse).fit(data.filter(F.col("_train") & F.col("label").isNotNull()))
         scored = fitted.transform(data).select(
             key, vector_to_array("probability")[1].alias(score_col), "label", "_train")
         return store.create_table_as(scored, table)

@@ -77,7 +77,7 @@ def score_lapse(policies: DataFrame, cover_lines: DataFrame, agent_channels: Dat
 def score_leads(leads: DataFrame, store: TableStore) -> DataFrame:
     """Stored conversion scores of every lead, with label and training flag."""
     return train_and_score(lead_units(leads), "row_id", "label", lead_train_mask(), LEAD_CATEGORICAL,
-                           LEAD_NUMERIC, "conversion_score", store, "conversion_scores")
+                           LEAD_NUMERIC, "conversion_score", store, "conversion_scores", sparse=1.0)
 
 
 # Jobs ------------------------------------------------------------------------------------
