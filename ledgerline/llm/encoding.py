@@ -60,12 +60,12 @@ class TextEncoder(dict):
 
     def _word(self, word: str, blank: str) -> bytes:
         """Ids of a word with ``blank`` before it; a final mark is a word of its own."""
-        mark = b""
+        given, mark = blank + word, b""
         if word[-1:] in self.marks and word[:-1].isalpha():
             word, mark = word[:-1], self.marks[word[-1]]
         plain = word if not self.drops_space or word.isascii() else self.library.normalizer.normalize_str(word)
         if not plain.isalpha():
-            return self._whole(blank + word) + mark
+            return self._whole(given)
         written = (blank + (plain.lower() if self.drops_space and plain.isascii() else plain)).encode()
         return array("I", [t.id for t in self.model.tokenize(written.decode("latin-1").translate(self.letters))]).tobytes() + mark
 

@@ -1,8 +1,9 @@
 """The main text of web pages: the best-scoring contiguous region of each page.
 
 A page is cut into blocks of text. Every word of a block scores positive and every tag negative,
-and what surrounds the block (its elements, their class, id and role names) adds a weight for
-each word. One linear scan finds the run of blocks with the largest total.
+links most, and the class, id and role names around the block add a weight for each word. One
+linear scan finds the run of blocks with the largest total. Blocks in well-known surroundings,
+such as menus, neither help nor break a run and are left out of its text.
 
 The weights come from pages that label themselves: the text inside an ``article`` or ``main``
 element is content, the rest is not. A bounded sample of such pages adjusts starting weights of
@@ -25,7 +26,8 @@ from ledgerline.llm.frames import record_batch, table
 
 # Pages that adjust the weights at most, chosen by a hash of their ids.
 TRAINING_PAGES = 2_000
-TAG_COST = 0.5
+TAG_COST = 0.25
+LINK_COST = 1.5
 WORD_GAIN = 1.0
 # Largest weight of a name, for each word under it.
 NAME_LIMIT = 4.0
@@ -58,20 +60,20 @@ def element_names(tag: str, attributes: str) -> frozenset[str]:
     return frozenset((tag, *_NAME_PARTS.findall(named)))
 
 
-def page_blocks(source: str) -> list[tuple[str, int, frozenset[str]]]:
-    """Text, number of tags and surrounding names of each block with text, in page order."""
-    blocks: list[tuple[str, int, frozenset[str]]] = []
+def page_blocks(source: str) -> list[tuple[str, float, frozenset[str]]]:
+    """Text, cost of its tags and surrounding names of each block with text, in page order."""
+    blocks: list[tuple[str, float, frozenset[str]]] = []
     open_elements: list[tuple[str, frozenset[str]]] = []
     around: frozenset[str] = frozenset()
     text: list[str] = []
-    tags = at = 0
+    cost, at = 0.0, 0
 
     def close() -> None:
-        nonlocal tags
+        nonlocal cost
         words = " ".join(html.unescape("".join(text)).split())
         if words:
-            blocks.append((words, tags, around))
-            tags = 0
+            blocks.append((words, cost, around))
+            cost = 0.0
         text.clear()
 
     while token := _TOKEN.match(source, at):
@@ -82,7 +84,8 @@ def page_blocks(source: str) -> list[tuple[str, int, frozenset[str]]]:
                 text.append(token[0])
             continue
         tag = tag.lower()
-        tags += 1
+        if tag not in HIDDEN:
+            cost += LINK_COST if tag == "a" and not token[1] else TAG_COST
         if tag in HIDDEN and not token[1]:
             end = re.compile(rf"</{re.escape(tag)}\s*>", re.I).search(source, at)
             # An unclosed head ends where the body begins; other unclosed ones take the rest.
@@ -122,7 +125,7 @@ def name_weights(pages: Iterator[str]) -> dict[str, float]:
         if any(names & CONTENT for _, _, names in blocks):
             for words, _, names in blocks:
                 held = inside if names & CONTENT and not is_surrounding(names) else outside
-                for name in names:
+                for name in names - BLOCKS:
                     held[name] += words.count(" ") + 1
     return {n: max(-NAME_LIMIT, min(NAME_LIMIT, math.log((inside[n] + 20) / (outside[n] + 20)))) for n in {*inside, *outside}}
 
@@ -130,20 +133,22 @@ def name_weights(pages: Iterator[str]) -> dict[str, float]:
 def main_text(source: str, weights: dict[str, float]) -> str:
     """The blocks of the best region, two line feeds between them.
 
-    Blocks inside the region that belong to its surroundings, like an advert within an article,
-    are left out. A page without a region that scores above zero has no text.
+    If the page has a content element, text outside it costs, and text inside it always gains.
+    A page without a region that scores above zero has no text.
     """
     blocks = page_blocks(source)
+    marked = any(names & CONTENT and not is_surrounding(names) for _, _, names in blocks)
     best = total = 0.0
     first = last = start = 0
-    for n, (words, tags, names) in enumerate(blocks):
-        score = sum(weights.get(name, 0.0) for name in names)
+    for n, (words, cost, names) in enumerate(blocks):
         if is_surrounding(names):
-            score = min(score, 0.0) - NAME_LIMIT
-        # A tag costs no more than the words of its block gain, so short paragraphs stay in.
+            continue
         count = words.count(" ") + 1
-        total += count * (WORD_GAIN + score) - min(TAG_COST * tags, count * WORD_GAIN / 2)
-        if total > best:
+        score = count * (WORD_GAIN + sum(weights.get(name, 0.0) for name in names - BLOCKS)) - cost
+        if marked:
+            score = max(score, WORD_GAIN) if names & CONTENT else -NAME_LIMIT * count
+        total += score
+        if total >= best and total > 0:
             best, first, last = total, start, n + 1
         if total <= 0:
             total, start = 0.0, n + 1

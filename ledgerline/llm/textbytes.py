@@ -94,7 +94,7 @@ def shingles(data: np.ndarray, bounds: np.ndarray, size: int) -> tuple[np.ndarra
         return np.zeros(0, np.uint64), rows
     words = SpanHasher(LOWER[data])(starts, ends)
     hashes, held = np.zeros(len(words), np.uint64), np.zeros(len(words), np.int64)
-    for n in range(size):
+    for n in range(min(size, len(words))):
         same = rows[n:] == rows[:len(rows) - n]
         factor = np.uint64(pow(BASES[1], n + 1, 1 << 64))
         hashes[:len(words) - n] += np.where(same, words[n:] * factor, np.uint64(0))
