@@ -17,10 +17,10 @@ import numpy as np
 from tokenizers import Tokenizer
 
 # Words kept per Python worker before the store is emptied and filled again.
-KEPT_WORDS = 600_000
+KEPT_WORDS = 1_500_000
 # White space other than blanks and line feeds. The first four controls count as white space
 # for Python but not for the tokenizers' patterns.
-_SEPARATOR_CONTROLS = re.compile("[\x1c-\x1f]")
+_SEPARATOR_CONTROLS = "\x1c\x1d\x1e\x1f"
 _OTHER_SPACE = re.compile("[\t\x0b\x0c\r\x1c-\x1f\x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]")
 _WORDS = re.compile(r"\s*\S+|\s+")
 _FINAL_MARKS = ".,!?;:"
@@ -77,7 +77,7 @@ class TextEncoder(dict):
 
     def encode(self, text: str) -> bytes:
         """Ids of the whole text as little-endian unsigned 32-bit integers."""
-        if not text or _SEPARATOR_CONTROLS.search(text):
+        if not text or any(c in text for c in _SEPARATOR_CONTROLS):
             return self._whole(text)
         if self.drops_space:
             return b"".join(map(self.__getitem__, text.split()))

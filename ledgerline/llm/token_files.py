@@ -32,7 +32,7 @@ DOCUMENT_END = 1
 SHARD_TOKENS = 500_000
 # A pair must repeat this often in a shard to pay for its rule.
 LEAST_REPEATS = 8
-GRAMMAR_ROUNDS = 8
+GRAMMAR_ROUNDS = 4
 # New symbols start here, above the ids of any vocabulary.
 FIRST_RULE = 1 << 24
 
