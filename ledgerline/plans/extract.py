@@ -15,6 +15,7 @@ once and the growing row set is re-shuffled only when the key changes.
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -187,6 +188,32 @@ OCCUPATION_CODES = {"table": "T3644", "company": "9"}
 REPORTED_QUOTE_STATUSES = (28286, 29231)
 
 
+def conversion_transactions(group_transactions: DataFrame) -> DataFrame:
+    code, number = CONVERSION_TRANSACTION
+    return group_transactions.filter((F.col("tranno") == number) & (F.col("batctrcde") == code))
+
+
+def newest_proposal_numbers(applications: DataFrame, receipts: DataFrame) -> DataFrame:
+    """Distinct (chdrnum, _app_no): the number of a policy's newest proposal, else of its newest
+    receipt (a full join of the two per-policy sets, both already partitioned by policy number)."""
+    apl = latest_applications(applications).select(F.col("policy_no").alias("_a_policy"), F.col("pos_application_no").alias("_a_no"))
+    rct = latest_receipts(receipts).select(F.col("chdrnum").alias("_r_policy"), F.col("ttmprcno").alias("_r_no"))
+    return (apl.join(rct, F.col("_a_policy") == F.col("_r_policy"), "full")
+            .select(F.coalesce("_a_policy", "_r_policy").alias("chdrnum"), F.coalesce("_a_no", "_r_no").alias("_app_no")).distinct())
+
+
+def exclusion_tests() -> dict[str, F.Column]:
+    """The conditions over extract columns of which any keeps a row out of the extract."""
+    sub_channel, status = F.col("sub_channel"), F.col("policy_status")
+    return {
+        "excluded_book": F.col("policy_no").startswith(EXCLUDED_BOOK),
+        "no_sub_channel": sub_channel.isNull(),
+        "excluded_sub_channel": F.coalesce(sub_channel.isin(*EXCLUDED_SUB_CHANNELS), F.lit(False)),
+        "excluded_status": status.isNull() | (status == EXCLUDED_STATUS),
+        "not_converted": F.col("conversion_dt").isNull() & F.col("application_status_rk").isNotNull(),
+    }
+
+
 def join_policy_dates_and_group_sources(cd: DataFrame, x: "ExtractInputs") -> DataFrame:
     """Policy rows joined to their decoded issue dates and the group-scheme sources: billing
     for the same transaction, terms, main-member paid-to date, the highest plan's sum
@@ -202,8 +229,7 @@ def join_policy_dates_and_group_sources(cd: DataFrame, x: "ExtractInputs") -> Da
     hp = x.policy_dates.select(F.col("chdrnum").alias("_hp_chdrnum"),
                                decode_packed_date("hoissdte").alias("_hp_conv"),
                                decode_packed_date("hissdte").alias("_hp_issue")).distinct()
-    gd = (x.group_transactions.filter((F.col("tranno") == CONVERSION_TRANSACTION[1])
-                                      & (F.col("batctrcde") == CONVERSION_TRANSACTION[0]))
+    gd = (conversion_transactions(x.group_transactions)
           .select(F.col("chdrnum").alias("_gd_chdrnum"), decode_short_date("transaction_date").alias("_gd_date")).distinct())
     return (cd.join(gc, (F.col("chdrnum") == F.col("_gc_chdrnum")) & (F.col("tranno") == F.col("_gc_tranno")), "left")
             .join(zp, F.col("chdrnum") == F.col("_zp_chdrnum"), "left")
@@ -237,13 +263,7 @@ def build_extract(x: ExtractInputs, include_filtered: bool = False, extended: bo
                                    F.col("sub_channel").alias("_cop_sub")).distinct()
     nri = (top_per_key(x.residency_history, ["chdrnum"], [F.col("datime").desc_nulls_first()])
            .select(F.col("chdrnum").alias("_nri_chdrnum"), F.col("nriflag").alias("nri")).distinct())
-    apl = latest_applications(x.applications).select(F.col("policy_no").alias("_a_policy"), F.col("pos_application_no").alias("_a_no"))
-    rct = latest_receipts(x.receipts).select(F.col("chdrnum").alias("_r_policy"), F.col("ttmprcno").alias("_r_no"))
-    # Proposal number per policy: newest proposal's, else newest receipt's (full join of the
-    # two per-policy sets, both already partitioned by policy number).
-    pa1 = (apl.join(rct, F.col("_a_policy") == F.col("_r_policy"), "full")
-           .select(F.coalesce("_a_policy", "_r_policy").alias("_pa1_chdrnum"),
-                   F.coalesce("_a_no", "_r_no").alias("_app_no")).distinct())
+    pa1 = newest_proposal_numbers(x.applications, x.receipts).withColumnRenamed("chdrnum", "_pa1_chdrnum")
 
     j = (join_policy_dates_and_group_sources(cd, x)
          .join(cover_summary, F.col("chdrnum") == F.col("_cv_chdrnum"), "left")
@@ -338,11 +358,7 @@ def build_extract(x: ExtractInputs, include_filtered: bool = False, extended: bo
     ).distinct()
     if include_filtered:
         return out
-    return out.filter(
-        (F.substring("policy_no", 1, 1) != EXCLUDED_BOOK)
-        & ~F.col("sub_channel").isin(*EXCLUDED_SUB_CHANNELS)
-        & (F.col("conversion_dt").isNotNull() | F.col("application_status_rk").isNull())
-        & (F.col("policy_status") != EXCLUDED_STATUS))
+    return out.filter(reduce(lambda kept, failed: kept & ~failed, exclusion_tests().values(), F.lit(True)))
 
 
 EXTENDED_COLUMNS = [
