@@ -19,6 +19,9 @@ from ledgerline.llm.textbytes import BASES, LOWER, SpanHasher, code_points, line
 
 LEAST_CHARACTERS = 20
 LEAST_DOCUMENTS = 3
+# A line with more than this share of all suspected lines is joined by broadcast. There are fewer
+# such lines than one over the share, however large the corpus is.
+FREQUENT_SHARE = 0.001
 
 
 def line_keys(data: np.ndarray, bounds: np.ndarray, least: int) -> tuple[np.ndarray, ...]:
@@ -59,13 +62,21 @@ def drop_shared_lines(docs: DataFrame, least_characters: int = LEAST_CHARACTERS,
                 _, _, rows, key, check, counts = line_keys(data, bounds, least_characters)
                 at = np.flatnonzero(counts)
                 at = at[repeated.value.passes(key[at])]
+                at = at[np.lexsort((check[at], key[at], rows[at]))]
+                same = (rows[at][1:] == rows[at][:-1]) & (key[at][1:] == key[at][:-1]) & (check[at][1:] == check[at][:-1])
+                at = at[np.concatenate((np.ones(1, bool), ~same))[:len(at)]]  # a line counts once in a document
                 yield record_batch(key=pa.array(key[at].view(np.int64)), check=pa.array(check[at].view(np.int64)),
                                    doc=batch.column(0).take(pa.array(rows[at] + a)))
 
     found = stored(known.select("doc", "text").mapInArrow(suspects, "key long, `check` long, doc long"), "suspected-lines")
-    shared = (found.groupBy("key", "check").agg(F.count_distinct("doc").alias("n"), F.max("doc").alias("keeper"))
-              .filter(F.col("n") >= least_documents).drop("n"))
-    dropped = (found.join(shared, ["key", "check"]).filter(F.col("doc") < F.col("keeper"))
+    line = ["key", "check"]
+    shared = stored(found.distinct().groupBy(*line).agg(F.count("doc").alias("n"), F.max("doc").alias("keeper"))
+                    .filter(F.col("n") >= least_documents), "shared-lines")
+    is_frequent = F.col("n") > found.count() * FREQUENT_SHARE
+    frequent = F.broadcast(shared.filter(is_frequent).drop("n"))
+    placed = found.join(frequent, line).unionByName(
+        found.join(frequent, line, "left_anti").join(shared.filter(~is_frequent).drop("n"), line))
+    dropped = (placed.filter(F.col("doc") < F.col("keeper"))
                .groupBy("doc").agg(F.collect_set("key").alias("_dropped")).withColumnRenamed("doc", "_doc"))
     joined = docs.join(dropped, F.col(id_column) == F.col("_doc"), "left").drop("_doc")
     place = docs.columns.index(text_column)
