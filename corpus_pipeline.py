@@ -18,28 +18,42 @@ from ledgerline.llm.similar_documents import link_similar
 from ledgerline.llm.token_packing import pack_documents
 
 
+# A key of each row's own. Ids may be missing or shared by different texts.
+ROW = "_row"
+
+
+def with_rows(docs: DataFrame) -> DataFrame:
+    """``docs``, stored with ``ROW``, so that every later read sees the same keys."""
+    return stored(docs.withColumn(ROW, F.monotonically_increasing_id()), "document-rows")
+
+
 def good_quality(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
     """Without the documents that the quality score rejects."""
-    scores = score_quality(docs, table(spark, base_dir, "labels"))
-    rejected = scores.filter("predicted = 0").select("doc_id").distinct()
-    return docs.join(rejected, "doc_id", "left_anti").select(*docs.columns)
+    rows = with_rows(docs)
+    rejected = score_quality(rows, table(spark, base_dir, "labels"), row_column=ROW).filter("predicted = 0").select(ROW)
+    return rows.join(rejected, ROW, "left_anti").select(*docs.columns)
 
 
 def unshared_lines(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
     """Without lines that three or more documents share, except in the last of them."""
-    return (drop_shared_lines(docs).withColumn("n_chars", F.length("text").cast("long")).select(*docs.columns))
+    return (drop_shared_lines(with_rows(docs), row_column=ROW)
+            .withColumn("n_chars", F.length("text").cast("long")).select(*docs.columns))
 
 
 def distinct_documents(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
-    """One document of each group of near copies: five-word shingles, similarity 0.8 or more."""
-    copies = link_similar(docs, words=5, percent=80).filter("component_id < doc_id").select("doc_id").distinct()
-    return docs.join(copies, "doc_id", "left_anti").dropDuplicates(["doc_id"]).select(*docs.columns)
+    """The document with the smallest id of each group of near copies: five-word shingles, similarity 0.8 or more."""
+    rows = with_rows(docs)
+    groups = link_similar(rows, words=5, percent=80, id_column=ROW).select(F.col("doc_id").alias(ROW), "component_id")
+    first = F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", ROW)).alias("first")
+    kept = groups.join(rows.select(ROW, "doc_id"), ROW).groupBy("component_id").agg(first).select(f"first.{ROW}")
+    return rows.join(stored(kept, "distinct-rows"), ROW, "left_semi").select(*docs.columns)
 
 
 def without_benchmark(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
     """Without documents that hold an item of the benchmark."""
-    found = find_contaminated(docs, table(spark, base_dir, "benchmark")).select("doc_id").distinct()
-    return docs.join(found, "doc_id", "left_anti").select(*docs.columns)
+    rows = with_rows(docs)
+    found = find_contaminated(rows, table(spark, base_dir, "benchmark"), id_column=ROW).select(F.col("doc_id").alias(ROW)).distinct()
+    return rows.join(found, ROW, "left_anti").select(*docs.columns)
 
 
 def packed(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:

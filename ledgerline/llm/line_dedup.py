@@ -34,17 +34,21 @@ def line_keys(data: np.ndarray, bounds: np.ndarray, least: int) -> tuple[np.ndar
 
 
 def drop_shared_lines(docs: DataFrame, least_characters: int = LEAST_CHARACTERS, least_documents: int = LEAST_DOCUMENTS,
-                      id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
+                      id_column: str = "doc_id", text_column: str = "text", row_column: str | None = None) -> DataFrame:
     """``docs`` with shared lines taken out of the text, and ``n_lines`` and ``n_dropped`` added.
 
     A line's key is the line without outer white space and with A-Z in lower case. Keys of at
     least ``least_characters`` characters in at least ``least_documents`` documents stay only in
     the document with the largest id. Rows that share an id are one document. Rows without an id
-    neither count nor lose lines. A null text becomes empty. Columns named ``n_lines`` or
+    neither count nor lose lines. If ``row_column`` names a key of the rows, every row is a document
+    of its own instead, with or without an id, and the key decides between equal ids. A null text becomes empty. Columns named ``n_lines`` or
     ``n_dropped`` are replaced; all others stay as they are.
     """
     docs = docs.drop("n_lines", "n_dropped")
-    known = docs.filter(F.col(id_column).isNotNull()).select(F.col(id_column).cast("long").alias("doc"), F.col(text_column).alias("text"))
+    document = F.col(id_column).cast("long")
+    if row_column:
+        document = F.struct(document.alias("id"), F.col(row_column).cast("long").alias("row"))
+    known = docs.select(document.alias("doc"), F.col(text_column).alias("text")).filter("doc is not null")
 
     def document_keys(column: pa.Array) -> Iterator[np.ndarray]:
         """The distinct keys of each document; a hash stands for its key here."""
@@ -68,7 +72,7 @@ def drop_shared_lines(docs: DataFrame, least_characters: int = LEAST_CHARACTERS,
                 yield record_batch(key=pa.array(key[at].view(np.int64)), check=pa.array(check[at].view(np.int64)),
                                    doc=batch.column(0).take(pa.array(rows[at] + a)))
 
-    found = stored(known.select("doc", "text").mapInArrow(suspects, "key long, `check` long, doc long"), "suspected-lines")
+    found = stored(known.select("doc", "text").mapInArrow(suspects, f"key long, `check` long, doc {known.schema['doc'].dataType.simpleString()}"), "suspected-lines")
     line = ["key", "check"]
     shared = stored(found.distinct().groupBy(*line).agg(F.count("doc").alias("n"), F.max("doc").alias("keeper"))
                     .filter(F.col("n") >= least_documents), "shared-lines")
@@ -78,7 +82,7 @@ def drop_shared_lines(docs: DataFrame, least_characters: int = LEAST_CHARACTERS,
         found.join(frequent, line, "left_anti").join(shared.filter(~is_frequent).drop("n"), line))
     dropped = (placed.filter(F.col("doc") < F.col("keeper"))
                .groupBy("doc").agg(F.collect_set("key").alias("_dropped")).withColumnRenamed("doc", "_doc"))
-    joined = docs.join(dropped, F.col(id_column) == F.col("_doc"), "left").drop("_doc")
+    joined = docs.join(dropped, document == F.col("_doc"), "left").drop("_doc")
     place = docs.columns.index(text_column)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -74,17 +74,18 @@ def text_statistics(data: np.ndarray, bounds: np.ndarray) -> np.ndarray:
     return np.stack([np.asarray(out[name], float) for name in STATISTICS], 1)
 
 
-def with_statistics(docs: DataFrame, text_column: str = "text", id_column: str = "doc_id") -> DataFrame:
-    """``doc_id`` and the statistics of every whole text; a null text is empty."""
+def with_statistics(docs: DataFrame, text_column: str = "text", id_column: str = "doc_id", row_column: str | None = None) -> DataFrame:
+    """``doc_id``, the row column if one is named, and the statistics of every whole text; a null text is empty."""
+    keys = {"doc_id": id_column} | ({row_column: row_column} if row_column else {})
 
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for a, b, data, bounds in text_slices(batch.column(1)):
-                yield record_batch(doc_id=batch.column(0).slice(a, b - a), **{
+            for a, b, data, bounds in text_slices(batch.column(len(keys))):
+                yield record_batch(**{n: c.slice(a, b - a) for n, c in zip(keys, batch.columns)}, **{
                     n: pa.array(c) for n, c in zip(STATISTICS, text_statistics(data, bounds).T)})
 
-    return docs.select(F.col(id_column).cast("long"), F.col(text_column)).mapInArrow(
-        measure, ", ".join(["doc_id long", *(f"{n} double" for n in STATISTICS)]))
+    return docs.select(*[F.col(c).cast("long") for c in keys.values()], F.col(text_column)).mapInArrow(
+        measure, ", ".join([*(f"{n} long" for n in keys), *(f"{n} double" for n in STATISTICS)]))
 
 
 def tree_rules(node, conditions: tuple = ()) -> set[tuple]:
@@ -134,18 +135,20 @@ def is_held_out(id_column: str = "doc_id") -> Column:
     return F.coalesce(F.crc32(F.col(id_column).cast("string").cast("binary")) % HELD_OUT_SHARE == 0, F.lit(False))
 
 
-def score_quality(docs: DataFrame, labels: DataFrame, label: str = "quality", id_column: str = "doc_id") -> DataFrame:
+def score_quality(docs: DataFrame, labels: DataFrame, label: str = "quality", id_column: str = "doc_id",
+                  row_column: str | None = None) -> DataFrame:
     """``doc_id``, ``held_out``, ``score`` and ``predicted`` of every document, empty ones too.
 
     Labels other than 0 and 1 and labels of unknown or held-out documents are not used. A document
-    labelled repeatedly trains with each of its labels.
+    labelled repeatedly trains with each of its labels. ``row_column`` may name a numeric key of the
+    rows, which is then returned too and tells documents apart that share an id or have none.
     """
-    measured = stored(with_statistics(docs, id_column=id_column), "text-statistics")
+    measured = stored(with_statistics(docs, id_column=id_column, row_column=row_column), "text-statistics")
     known = labels.select(F.col(id_column).cast("long").alias("doc_id"), F.col(label).cast("int").alias("label")).filter(F.col("label").isin(0, 1))
     training = stored(measured.join(known, "doc_id").filter(~is_held_out()).orderBy(F.xxhash64("doc_id"), "doc_id").limit(TRAINING_ROWS), "labelled").cache()
     score = fit_rules(training, "label")
     training.unpersist()
-    return (measured.select("doc_id", is_held_out().alias("held_out"), score.alias("score"))
+    return (measured.select("doc_id", *([row_column] if row_column else []), is_held_out().alias("held_out"), score.alias("score"))
             .withColumn("predicted", (F.col("score") >= ACCEPTED).cast("int")))
 
 
