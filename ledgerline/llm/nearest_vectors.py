@@ -1,8 +1,10 @@
 """Approximate nearest neighbours by several shifted Hilbert curves.
 
 Each curve orders all vectors by a Hilbert key of a rotated, shifted projection, and cuts the
-order into blocks of equal shares. A query is compared with its own and the two neighbouring
-blocks of every curve; the best of all curves are ranked by their exact inner products.
+order into blocks of equally many vectors. A query is compared with its own and the two
+neighbouring blocks of every curve; the best of all curves are ranked by their exact inner
+products. Every block holds more vectors than a query has neighbours, so small tables have fewer
+blocks and the smallest are compared whole.
 
 Vectors that are equal are indexed once, with their smallest ids. The share of a block is fixed,
 so recall stays as the table grows. Data without close neighbours, like random directions, need
@@ -11,6 +13,7 @@ wide blocks; for clustered data more ``blocks`` and fewer ``curves`` do.
 
 from __future__ import annotations
 
+from bisect import bisect_left
 from collections.abc import Iterator
 
 import numpy as np
@@ -86,6 +89,27 @@ def usable_vectors(vectors: DataFrame, id_column: str, vector_column: str) -> Da
     return whole.filter(F.size("vector") == (usual.n if usual else 0))
 
 
+def block_ends(ordered: DataFrame, curves: int, total: int, blocks: int) -> list[list[tuple[int, int]]]:
+    """Key and id of the last vector of every block but the last, for each curve.
+
+    ``ordered`` has ``curve``, ``key`` and ``rep`` of all ``total`` vectors on every curve. The
+    places come from one distributed sort, so equal keys are divided too.
+    """
+    order = ["curve", "key", "rep"]
+    ranked = stored(ordered.select(*order).repartitionByRange(*order).sortWithinPartitions(*order)
+                    .withColumn("at", F.monotonically_increasing_id()), "curve-order")
+    # The upper bits of ``at`` number the partition, the lower ones the row in it.
+    sizes = sorted(tuple(r) for r in ranked.groupBy(F.shiftright("at", 33)).count().collect())
+    starts = np.cumsum([0, *(n for _, n in sizes)])
+    wanted = [curve * total + total * n // blocks - 1 for curve in range(curves) for n in range(1, blocks)]
+    held = np.searchsorted(starts, wanted, "right") - 1
+    places = [(sizes[part][0] << 33) + int(place - starts[part]) for part, place in zip(held, wanted)]
+    ends: list[list[tuple[int, int]]] = [[] for _ in range(curves)]
+    for row in sorted(ranked.filter(F.col("at").isin(places)).collect()) if places else ():
+        ends[row.curve].append((row.key, row.rep))
+    return ends
+
+
 def nearest(vectors: DataFrame, query_every: int, k: int = NEIGHBOURS, curves: int = CURVES, blocks: int = BLOCKS,
             id_column: str = "vec_id", vector_column: str = "embedding") -> DataFrame:
     """The ``k`` nearest found for every row whose id is divisible by ``query_every``.
@@ -113,12 +137,19 @@ def nearest(vectors: DataFrame, query_every: int, k: int = NEIGHBOURS, curves: i
 
     keyed = lambda df: df.mapInArrow(place, "rep long, vector array<double>, keys array<long>")
     placed = stored(keyed(known.select("rep", "vector")), "hilbert-keys")
-    shares = [n / blocks for n in range(1, blocks)]
-    edges = placed.agg(*[F.percentile_approx(F.col("keys")[c], shares, 10_000).alias(str(c)) for c in range(curves)]).first()
-    fences = F.array(*[F.array(*[F.lit(e) for e in edges[c]]) for c in range(curves)])
-    each = lambda df: df.select("rep", "vector", F.posexplode("keys").alias("curve", "key")).withColumn(
-        "block", F.size(F.filter(fences[F.col("curve")], lambda e: e < F.col("key")))).drop("key")
     total = placed.count()
+    blocks = max(1, min(blocks, total // (k + 1)))
+    on_curves = lambda df: df.select("rep", "vector", F.posexplode("keys").alias("curve", "key"))
+    ends = spark.sparkContext.broadcast(block_ends(on_curves(placed), curves, total, blocks))
+
+    def number(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            reps, keys = batch.column(0).to_pylist(), batch.column(2).to_pylist()
+            held = [[bisect_left(e, (key, rep)) for e, key in zip(ends.value, row)] for rep, row in zip(reps, keys)]
+            yield record_batch(rep=batch.column(0), vector=batch.column(1), blocks=pa.array(held, pa.list_(pa.int32())))
+
+    each = lambda df: (df.mapInArrow(number, "rep long, vector array<double>, blocks array<int>")
+                       .select("rep", "vector", F.posexplode("blocks").alias("curve", "block")))
     parts = max(1, round(total / blocks / GROUP_VECTORS))
     query_parts = max(1, round(total / query_every / blocks * 3 / GROUP_QUERIES))
     spread = lambda n: F.explode(F.sequence(F.lit(0), F.lit(n - 1)))

@@ -1,6 +1,7 @@
 """Quality rules, nearest vectors and page texts."""
 
 import numpy as np
+import pytest
 
 from ledgerline.llm.nearest_vectors import hilbert_keys, nearest
 from ledgerline.llm.page_text import extract_pages
@@ -43,6 +44,14 @@ def test_nearest_vectors_against_all(spark):
     assert nearest(table.limit(0), query_every=20).count() == 0
 
 
+@pytest.mark.parametrize("distinct", [2, 15, 21, 90])
+def test_few_distinct_vectors_still_have_all_their_neighbours(spark, distinct):
+    vectors = np.random.default_rng(3).normal(size=(distinct, 8)).tolist()
+    table = spark.createDataFrame(list(enumerate(vectors)), "vec_id long, embedding array<double>")
+    found = nearest(table, query_every=1).groupBy("query_id").count().collect()
+    assert {r.query_id: r["count"] for r in found} == dict.fromkeys(range(distinct), min(20, distinct - 1))
+
+
 PAGE = """<!doctype html><html><head><title>T</title><style>p{}</style></head><body><nav><a href=/>Home</a> <a href=/b>More pages</a></nav>
 <div class="cookie-notice">We use cookies on this site, accept them all.</div>%s<aside><p>Other stories that you may like to read now</p></aside>
 <form><label>Your address</label><input name=q></form><div id="comments"><p>I liked this very much, thank you for writing it.</p></div>
