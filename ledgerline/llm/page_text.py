@@ -34,6 +34,8 @@ NAME_LIMIT = 4.0
 
 # Elements whose text is never shown as reading matter.
 HIDDEN = frozenset("script style template noscript svg math iframe object canvas head select button textarea option datalist".split())
+# Hidden elements that may close themselves, as in <svg/>.
+CLOSABLE = frozenset(("svg", "math"))
 # Elements that end the running block of text.
 BLOCKS = frozenset("""address article aside blockquote body caption center dd details dialog div dl dt fieldset figcaption figure footer
 form h1 h2 h3 h4 h5 h6 header hgroup hr html li main menu nav ol p pre section summary table tbody tfoot thead tr ul""".split())
@@ -86,6 +88,8 @@ def page_blocks(source: str) -> list[tuple[str, float, frozenset[str]]]:
         tag = tag.lower()
         if tag not in HIDDEN:
             cost += LINK_COST if tag == "a" and not token[1] else TAG_COST
+        if tag in CLOSABLE and token[3].endswith("/"):
+            continue
         if tag in HIDDEN and not token[1]:
             end = re.compile(rf"</{re.escape(tag)}\s*>", re.I).search(source, at)
             # An unclosed head ends where the body begins; other unclosed ones take the rest.

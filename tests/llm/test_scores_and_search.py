@@ -4,7 +4,7 @@ import numpy as np
 import pytest
 
 from ledgerline.llm.nearest_vectors import hilbert_keys, nearest
-from ledgerline.llm.page_text import extract_pages
+from ledgerline.llm.page_text import extract_pages, main_text, name_weights
 from ledgerline.llm.quality_rules import score_quality
 from tests.llm.conftest import PROSE
 
@@ -67,3 +67,8 @@ def test_main_text_without_its_surroundings(spark):
     text = "Café news\n\nFirst bold words & more.\n\nSecond part of it.\n\none\n\ntwo"
     assert got == {1: text, 2: text, 3: "", 4: "", 5: "plain words only", 6: "unclosed tags"}
     assert extract_pages(pages.limit(0)).count() == 0
+
+
+def test_text_goes_on_after_a_self_closed_drawing():
+    source = '<article><p>Words before the icon.</p><svg class="icon"/><p>Words between both.</p><math /><p>Words after the formula.</p></article>'
+    assert main_text(source, name_weights(iter(()))) == "Words before the icon.\n\nWords between both.\n\nWords after the formula."
