@@ -1,9 +1,10 @@
 """The main text of web pages: the best-scoring contiguous region of each page.
 
 A page is cut into blocks of text. Every word of a block scores positive and every tag negative,
-links most, and the class, id and role names around the block add a weight for each word. One
-linear scan finds the run of blocks with the largest total. Blocks in well-known surroundings,
-such as menus, neither help nor break a run and are left out of its text.
+links most, and the class, id and role names around the block change what each word scores. One
+linear scan finds the run of blocks with the largest total. Blocks whose names outweigh their
+words, such as menus, neither help nor break a run and are left out of its text. Names of
+elements around the whole article say nothing about it and are ignored.
 
 The weights come from pages that label themselves: the text inside an ``article`` or ``main``
 element is content, the rest is not. A bounded sample of such pages adjusts starting weights of
@@ -45,7 +46,11 @@ VOID = frozenset("area base br col embed hr img input link meta param source tra
 SURROUNDINGS = frozenset("""ad ads advert adverts advertisement aside banner breadcrumb breadcrumbs comment comments complementary consent
 contentinfo cookie cookies dialog discussion disqus footer form login menu menubar nav navbar navigation newsletter notice pagination
 popup promo promoted related replies respond search share sharing sidebar signup social sponsor sponsored subscribe toolbar widget""".split())
+# Those that also name parts of articles. Until pages teach otherwise, they only lower a score.
+AMBIGUOUS = frozenset(("discussion", "notice", "related"))
 CONTENT = frozenset(("article", "main"))
+# Elements that stand beside an article, whatever they hold.
+BESIDE = frozenset(("aside", "footer", "menu", "nav"))
 # A header holds a page's banner, but inside an article its heading.
 BANNER = "header"
 
@@ -55,18 +60,51 @@ _NAME_PARTS = re.compile(r"[a-z]+")
 
 
 def element_names(tag: str, attributes: str) -> frozenset[str]:
-    """The element's own name and the words of its class, id and role."""
+    """The words of the element's class, id and role, and its own name if that tells surroundings."""
+    own = (tag,) if tag in SURROUNDINGS or tag == BANNER else ()
     if "=" not in attributes:
-        return frozenset((tag,))
+        return frozenset(own)
     named = " ".join("".join(m) for m in _NAMES.findall(attributes)).lower()
-    return frozenset((tag, *_NAME_PARTS.findall(named)))
+    return frozenset((*own, *_NAME_PARTS.findall(named)))
 
 
-def page_blocks(source: str) -> list[tuple[str, float, frozenset[str]]]:
-    """Text, cost of its tags and surrounding names of each block with text, in page order."""
-    blocks: list[tuple[str, float, frozenset[str]]] = []
-    open_elements: list[tuple[str, frozenset[str]]] = []
-    around: frozenset[str] = frozenset()
+def telling_names(elements: list[tuple[int, str, frozenset[str]]], words: list[int]) -> list[tuple[frozenset[str], bool]]:
+    """For each element the names around its text, and whether a content element holds it.
+
+    ``elements`` has the parent, tag and names of each, ``words`` the words directly in it. Names
+    are ignored on the largest article and all around it; without an article, on elements that
+    hold most of the page's words.
+    """
+    words, beside, story = list(words), [False] * len(elements), None
+    for n in range(len(elements) - 1, 0, -1):
+        words[elements[n][0]] += words[n]
+    for n, (parent, tag, _) in enumerate(elements[1:], 1):
+        beside[n] = beside[parent] or tag in BESIDE
+        if tag in CONTENT and words[n] and not beside[n] and (
+                story is None or (tag == "article", words[n]) > (elements[story][1] == "article", words[story])):
+            story = n
+    ignored = {n for n, held in enumerate(words) if 2 * held > words[0]} if story is None else set()
+    while story:
+        ignored.add(story)
+        story = elements[story][0]
+    told = [(frozenset(), False)]
+    for n, (parent, tag, names) in enumerate(elements[1:], 1):
+        around, inside = told[parent]
+        inside = inside or tag in CONTENT
+        if n in ignored:
+            names = BESIDE & {tag}
+        told.append((around | (names - {BANNER} if inside else names), inside))
+    return told
+
+
+def page_blocks(source: str) -> list[tuple[str, float, frozenset[str], bool]]:
+    """Text, cost of its tags, telling names around it and whether a content element holds it, of
+    each block with text, in page order."""
+    blocks: list[tuple[str, float, int]] = []
+    open_elements: list[tuple[str, int]] = []
+    elements: list[tuple[int, str, frozenset[str]]] = [(0, "", frozenset())]
+    held = [0]
+    around = 0
     text: list[str] = []
     cost, at = 0.0, 0
 
@@ -75,6 +113,7 @@ def page_blocks(source: str) -> list[tuple[str, float, frozenset[str]]]:
         words = " ".join(html.unescape("".join(text)).split())
         if words:
             blocks.append((words, cost, around))
+            held[around] += words.count(" ") + 1
             cost = 0.0
         text.clear()
 
@@ -107,56 +146,64 @@ def page_blocks(source: str) -> list[tuple[str, float, frozenset[str]]]:
                         break
             elif tag not in VOID and tag != "p":
                 open_elements.append((tag, around))
-                around = around | element_names(tag, token[3])
+                elements.append((around, tag, element_names(tag, token[3])))
+                held.append(0)
+                around = len(elements) - 1
         elif tag in ("br", "td", "th"):
             text.append(" ")
     close()
-    return blocks
-
-
-def is_surrounding(names: frozenset[str]) -> bool:
-    return bool(names & SURROUNDINGS) or BANNER in names and not names & CONTENT
+    told = telling_names(elements, held)
+    return [(words, cost, *told[at]) for words, cost, at in blocks]
 
 
 def name_weights(pages: Iterator[str]) -> dict[str, float]:
     """Log-odds that a word under a name is content, from pages with a content element.
 
-    Well-known names start as if they had been seen, so few pages move them little.
+    Well-known names start as if they had been seen, so few pages move them little. Text under
+    one of them is no content even inside the element, unless the name is ambiguous.
     """
-    inside, outside = Counter(dict.fromkeys(CONTENT, 500)), Counter(dict.fromkeys((*SURROUNDINGS, BANNER), 500))
+    known = {*SURROUNDINGS, BANNER} - AMBIGUOUS
+    inside, outside = Counter(), Counter(dict.fromkeys(known, 500) | dict.fromkeys(AMBIGUOUS, 30))
     for source in pages:
         blocks = page_blocks(source)
-        if any(names & CONTENT for _, _, names in blocks):
-            for words, _, names in blocks:
-                held = inside if names & CONTENT and not is_surrounding(names) else outside
-                for name in names - BLOCKS:
+        if any(marked for *_, marked in blocks):
+            for words, _, names, marked in blocks:
+                held = inside if marked and not names & known else outside
+                for name in names:
                     held[name] += words.count(" ") + 1
     return {n: max(-NAME_LIMIT, min(NAME_LIMIT, math.log((inside[n] + 20) / (outside[n] + 20)))) for n in {*inside, *outside}}
 
 
+def word_score(names: frozenset[str], weights: dict[str, float]) -> float:
+    """What each word under these names scores: the worst name counts, or the best if none is bad."""
+    found = [weights.get(name, 0.0) for name in names]
+    worst = min(found, default=0.0)
+    return WORD_GAIN + (worst if worst < 0 else max(found, default=0.0))
+
+
 def main_text(source: str, weights: dict[str, float]) -> str:
     """The blocks of the best region, two line feeds between them.
 
     If the page has a content element, text outside it costs, and text inside it always gains.
     A page without a region that scores above zero has no text.
     """
-    blocks = page_blocks(source)
-    marked = any(names & CONTENT and not is_surrounding(names) for _, _, names in blocks)
+    blocks = [(words, cost, word_score(names, weights), inside) for words, cost, names, inside in page_blocks(source)]
+    marked = any(inside and gain > 0 for _, _, gain, inside in blocks)
     best = total = 0.0
     first = last = start = 0
-    for n, (words, cost, names) in enumerate(blocks):
-        if is_surrounding(names):
+    for n, (words, cost, gain, inside) in enumerate(blocks):
+        if gain <= 0:
             continue
         count = words.count(" ") + 1
-        score = count * (WORD_GAIN + sum(weights.get(name, 0.0) for name in names - BLOCKS)) - cost
+        score = count * gain - cost
         if marked:
-            score = max(score, WORD_GAIN) if names & CONTENT else -NAME_LIMIT * count
+            score = max(score, WORD_GAIN) if inside else -NAME_LIMIT * count
         total += score
         if total >= best and total > 0:
             best, first, last = total, start, n + 1
         if total <= 0:
             total, start = 0.0, n + 1
-    return "\n\n".join(words for words, _, names in blocks[first:last] if not is_surrounding(names))
+    return "\n\n".join(words for words, _, gain, _ in blocks[first:last] if gain > 0)
 
 
 def extract_pages(pages: DataFrame, id_column: str = "page_id", html_column: str = "html") -> DataFrame:

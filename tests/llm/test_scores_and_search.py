@@ -72,3 +72,13 @@ def test_main_text_without_its_surroundings(spark):
 def test_text_goes_on_after_a_self_closed_drawing():
     source = '<article><p>Words before the icon.</p><svg class="icon"/><p>Words between both.</p><math /><p>Words after the formula.</p></article>'
     assert main_text(source, name_weights(iter(()))) == "Words before the icon.\n\nWords between both.\n\nWords after the formula."
+
+
+@pytest.mark.parametrize("page", [
+    '<body class="has-sidebar"><article>%s</article></body>', '<div class="post comments-open"><article>%s</article></div>',
+    '<article class="post comments-open">%s</article>', '<body class="has-sidebar"><div class="no-comments">%s</div></body>'])
+def test_names_around_the_whole_story_do_not_drop_it(page):
+    story = "<p>The first part of the story has some words.</p><section id=discussion><p>Its discussion has a few more words than that.</p></section>"
+    source = page % story + '<div class="comments"><p>Nice to read, thank you.</p></div>'
+    want = "The first part of the story has some words.\n\nIts discussion has a few more words than that."
+    assert main_text(source, name_weights(iter(()))) == want
