@@ -184,26 +184,21 @@ def word_score(names: frozenset[str], weights: dict[str, float]) -> float:
 def main_text(source: str, weights: dict[str, float]) -> str:
     """The blocks of the best region, two line feeds between them.
 
-    If the page has a content element, text outside it costs, and text inside it always gains.
     A page without a region that scores above zero has no text.
     """
-    blocks = [(words, cost, word_score(names, weights), inside) for words, cost, names, inside in page_blocks(source)]
-    marked = any(inside and gain > 0 for _, _, gain, inside in blocks)
+    blocks = [(words, cost, word_score(names, weights)) for words, cost, names, _ in page_blocks(source)]
     best = total = 0.0
     first = last = start = 0
-    for n, (words, cost, gain, inside) in enumerate(blocks):
+    for n, (words, cost, gain) in enumerate(blocks):
         if gain <= 0:
             continue
         count = words.count(" ") + 1
-        score = count * gain - cost
-        if marked:
-            score = max(score, WORD_GAIN) if inside else -NAME_LIMIT * count
-        total += score
+        total += count * gain - cost
         if total >= best and total > 0:
             best, first, last = total, start, n + 1
         if total <= 0:
             total, start = 0.0, n + 1
-    return "\n\n".join(words for words, _, gain, _ in blocks[first:last] if gain > 0)
+    return "\n\n".join(words for words, _, gain in blocks[first:last] if gain > 0)
 
 
 def extract_pages(pages: DataFrame, id_column: str = "page_id", html_column: str = "html") -> DataFrame:

@@ -82,3 +82,9 @@ def test_names_around_the_whole_story_do_not_drop_it(page):
     source = page % story + '<div class="comments"><p>Nice to read, thank you.</p></div>'
     want = "The first part of the story has some words.\n\nIts discussion has a few more words than that."
     assert main_text(source, name_weights(iter(()))) == want
+
+
+def test_a_story_in_two_articles_keeps_the_text_between_them():
+    parts = ["The story begins here with a few words.", "Between its parts stands some text that no element marks.", "The story ends here with a few words."]
+    source = "<article><p>%s</p></article><p>%s</p><article><p>%s</p></article>" % tuple(parts)
+    assert main_text(source, name_weights(iter(()))) == "\n\n".join(parts)
