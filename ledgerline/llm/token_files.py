@@ -32,7 +32,6 @@ DOCUMENT_END = 1
 SHARD_TOKENS = 500_000
 # A pair must repeat this often in a shard to pay for its rule.
 LEAST_REPEATS = 8
-GRAMMAR_ROUNDS = 4
 # New symbols start here, above the ids of any vocabulary.
 FIRST_RULE = 1 << 24
 
@@ -48,7 +47,7 @@ def _symbol_lengths(symbols: np.ndarray, rule_lengths: np.ndarray) -> np.ndarray
 
 
 def compress(ids: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray, list[int], np.ndarray, np.ndarray]:
-    """Re-Pair over ``ids``, with all frequent pairs of a round replaced together.
+    """Re-Pair over ``ids``, with all frequent pairs of a round replaced together, until none is left.
 
     ``ends`` has the positions after each document. Returns symbols, rules, rules per round,
     tokens per rule, and each document's number of symbols.
@@ -56,16 +55,14 @@ def compress(ids: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray,
     symbols, last = ids.astype(np.int64), np.zeros(len(ids), bool)
     last[ends - 1] = True
     rules, rounds, lengths = [], [], np.zeros(0, np.int64)
-    for _ in range(GRAMMAR_ROUNDS):
-        if len(symbols) < 2:
-            break
+    while len(symbols) > 1:
         pair = (symbols[:-1] << 32) | symbols[1:]
         # Counts by hash first: only pairs that may be frequent are sorted.
         slot = ((pair * -7046029254386353131) >> 44) & 0xFFFFF
         slot[last[:-1]] = 0
         maybe = np.flatnonzero((np.bincount(slot, minlength=1 << 20)[slot] >= LEAST_REPEATS) & ~last[:-1])
         kinds, which, counts = np.unique(pair[maybe], return_inverse=True, return_counts=True)
-        frequent = counts >= max(LEAST_REPEATS, counts.max(initial=0) // 64)
+        frequent = counts >= LEAST_REPEATS
         if not frequent.any():
             break
         at, which = maybe[frequent[which]], which[frequent[which]]

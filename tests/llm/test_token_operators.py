@@ -73,3 +73,12 @@ def test_any_run_of_tokens_can_be_read():
     shard = {"symbols": symbols.tobytes(), "rules": rules.tobytes(), "rule_rounds": rounds, "rule_lengths": lengths.tobytes()}
     for start, count in ((0, len(ids)), (699, 3), (1234, 567), (len(ids) - 1, 1)):
         assert token_files.read_tokens(shard, start, count).tolist() == ids[start:start + count].tolist()
+
+
+def test_no_frequent_pair_is_left_without_a_rule():
+    passage, hot = np.random.default_rng(2).permutation(np.arange(100, 356)), np.full(20_000, 7)
+    ids = np.concatenate([np.tile(passage, 20), hot])
+    symbols, rules, rounds, lengths, _ = token_files.compress(ids, np.array([len(ids)]))
+    pairs = np.unique(np.stack((symbols[:-1], symbols[1:])), axis=1, return_counts=True)[1]
+    assert pairs.max() < token_files.LEAST_REPEATS and lengths.max() > 16
+    assert token_files.expand(symbols, rules, rounds).tolist() == ids.tolist()
