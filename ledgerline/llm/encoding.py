@@ -47,7 +47,8 @@ class TextEncoder(dict):
     def __init__(self, path: str):
         super().__init__()
         self.library = Tokenizer.from_file(path)
-        self.library.encode_special_tokens = True
+        # Texts that hold one of these go to the library whole, which gives it its own id.
+        self.added = [token.content for token in self.library.get_added_tokens_decoder().values()]
         self.model = self.library.model
         self.letters = _byte_letters()
         self.drops_space = self.library.normalizer is not None
@@ -77,7 +78,7 @@ class TextEncoder(dict):
 
     def encode(self, text: str) -> bytes:
         """Ids of the whole text as little-endian unsigned 32-bit integers."""
-        if not text or any(c in text for c in _SEPARATOR_CONTROLS):
+        if not text or any(c in text for c in _SEPARATOR_CONTROLS) or any(token in text for token in self.added):
             return self._whole(text)
         if self.drops_space:
             return b"".join(map(self.__getitem__, text.split()))
@@ -101,8 +102,9 @@ def encoder(path: str) -> TextEncoder:
 def token_byte_lengths(path: str) -> np.ndarray:
     """Bytes of text that each id of a byte-level vocabulary stands for."""
     with open(path, encoding="utf-8") as f:
-        vocab = json.load(f)["model"]["vocab"]
-    lengths = np.zeros(max(vocab.values()) + 2, np.int64)
-    for written, i in vocab.items():
-        lengths[i] = len(written)
+        stored = json.load(f)
+    sizes = {i: len(written) for written, i in stored["model"]["vocab"].items()}
+    sizes |= {token["id"]: len(token["content"].encode()) for token in stored["added_tokens"]}
+    lengths = np.zeros(max(sizes) + 1, np.int64)
+    lengths[list(sizes)] = list(sizes.values())
     return lengths

@@ -144,8 +144,9 @@ def compare_sources(docs: DataFrame, least_documents: int = LEAST_DOCUMENTS, rep
                                item=pa.array(names[j], pa.string()), value=pa.array(total[i, j]))
 
     # Terms with equal counts everywhere are one row with their number; sorted, equal counts lie together.
-    ordered = (vectors.groupBy("lang", "held").agg(F.count("*").alias("length"))
-               .repartitionByRange("lang", "held").sortWithinPartitions("lang", "held"))
+    # The ranges go by short keys, because Spark sends a sample of them to the driver.
+    ordered = (vectors.groupBy("lang", "held").agg(F.count("*").alias("length"), F.first("n").alias("n"))
+               .repartitionByRange("lang", "n", F.xxhash64("held")).sortWithinPartitions("lang", "held").drop("n"))
     pairs = ordered.mapInArrow(cross, "lang string, source string, item string, value long")
     # Languages without any such term still list their pairs, at no distance.
     bare = groups.filter("terms = 0").select("lang", "source")

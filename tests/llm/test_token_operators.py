@@ -15,7 +15,6 @@ from ledgerline.llm.token_packing import pack_documents
 
 def library(name):
     found = Tokenizer.from_file(tokenizer_path(name))
-    found.encode_special_tokens = True
     return lambda text: found.encode(text or "", add_special_tokens=False).ids
 
 
@@ -23,6 +22,7 @@ def library(name):
 def test_words_encoded_apart_give_the_ids_of_the_whole_text(name, rows):
     chosen, whole = random.Random(3), library(name)
     made = ["".join(chosen.choices("ab ,.'s\n\t é1Σİ\x1c 　", k=chosen.randint(0, 14))) for _ in range(3000)]
+    made += [f"{a}{token}{b}" for token in ("<|endoftext|>", "<|startoftext|>") for a in ("", "one ", "x\n") for b in ("", " two", "É y")]
     for text in [*made, *(text or "" for _, text in rows)]:
         assert np.frombuffer(encoder(tokenizer_path(name)).encode(text), "<u4").tolist() == whole(text), text
 
@@ -48,6 +48,12 @@ def test_section_counts_add_up(documents, no_documents, rows):
     assert count_section_tokens(no_documents, path).count() == 0
 
 
+def test_added_tokens_count_where_they_stand(spark):
+    docs = spark.createDataFrame([(1, "one\ntwo <|endoftext|>\nthree")], "doc_id long, text string")
+    counts = count_section_tokens(docs, tokenizer_path("byte_bpe_50k.json")).orderBy("section").collect()
+    assert [r.n_tokens for r in counts] == [2, 4, 1]  # "two", " ", the added token and the line feed
+
+
 def test_a_crossing_token_belongs_to_the_larger_share():
     tokens, crossing = allocate_tokens(np.array([3, 7, 9, 12]), np.array([4, 8, 12]))
     assert tokens.tolist() == [1, 2, 1] and crossing.tolist() == [0, 2, 0]
