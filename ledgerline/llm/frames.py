@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import gc
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -14,13 +15,24 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     """Write ``df`` to a fresh folder of the shared work folder and read it back.
 
     Cuts the lineage, so that later steps neither repeat the work nor depend on the disks of
-    the executors that did it.
+    the executors that did it. What only that work needed is then released.
     """
     path = run_folder(df.sparkSession, name)
     df.write.option("compression", "zstd").parquet(path)
+    release_unused(df.sparkSession)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def release_unused(spark: SparkSession) -> None:
+    """Let Spark drop shuffle files and broadcasts that no frame refers to any more.
+
+    It does so only after the driver has collected garbage, which on a driver with little to do may
+    take half an hour; until then they fill disks, and the driver's memory grows.
+    """
+    gc.collect()
+    spark.sparkContext._jvm.System.gc()
+
+
 def table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{base_dir}/{name}.parquet")
 

@@ -13,6 +13,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.ml.classification import LogisticRegression, RandomForestClassifier
 from pyspark.ml.feature import VectorAssembler
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -119,10 +120,19 @@ def fit_rules(labelled: DataFrame, label: str) -> Column:
     rules = sorted(set().union(*(tree_rules(t._java_obj.rootNode()) for t in forest.trees)))
     if not rules:
         return F.lit(counts.get(1, 0) / sum(counts.values()))
-    names = [f"_rule{n}" for n in range(len(rules))]
-    held = labelled.select(label, *[rule_column(r).alias(n) for n, r in zip(names, rules)])
-    model = LogisticRegression(featuresCol="_held", labelCol=label, elasticNetParam=1.0, regParam=PENALTY, standardization=False,
-                               maxIter=60).fit(VectorAssembler(inputCols=names, outputCol="_held").transform(held).select(label, "_held"))
+
+    def hold(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Which rules each row meets, as one array and not as hundreds of columns."""
+        for batch in batches:
+            values = {name: batch.column(name).to_numpy() for name in STATISTICS}
+            met = [np.logical_and.reduce([(values[s] > t) == above for s, above, t in rule]) for rule in rules]
+            yield record_batch(label=batch.column(0), held=pa.array(list(np.stack(met, 1).astype(float)), pa.list_(pa.float64())))
+
+    held = labelled.select(F.col(label).cast("double"), *STATISTICS).mapInArrow(hold, "label double, held array<double>")
+    held = held.select("label", array_to_vector("held").alias("held")).cache()
+    model = LogisticRegression(featuresCol="held", labelCol="label", elasticNetParam=1.0, regParam=PENALTY, standardization=False,
+                               maxIter=60).fit(held)
+    held.unpersist()
     total = F.lit(float(model.intercept))
     for rule, weight in zip(rules, model.coefficients.toArray().tolist()):
         if weight:
@@ -145,7 +155,12 @@ def score_quality(docs: DataFrame, labels: DataFrame, label: str = "quality", id
     """
     measured = stored(with_statistics(docs, id_column=id_column, row_column=row_column), "text-statistics")
     known = labels.select(F.col(id_column).cast("long").alias("doc_id"), F.col(label).cast("int").alias("label")).filter(F.col("label").isin(0, 1))
-    training = stored(measured.join(known, "doc_id").filter(~is_held_out()).orderBy(F.xxhash64("doc_id"), "doc_id").limit(TRAINING_ROWS), "labelled").cache()
+    labelled = measured.join(known.filter(~is_held_out()), "doc_id")
+    # Hashes are spread evenly, so a bound on them leaves few rows to sort, however many are labelled.
+    share = 1.5 * TRAINING_ROWS / max(1, known.count())
+    if share < 1:
+        labelled = labelled.filter(F.xxhash64("doc_id") < int(2 ** 64 * share) - 2 ** 63)
+    training = stored(labelled.orderBy(F.xxhash64("doc_id"), "doc_id").limit(TRAINING_ROWS), "labelled").cache()
     score = fit_rules(training, "label")
     training.unpersist()
     return (measured.select("doc_id", *([row_column] if row_column else []), is_held_out().alias("held_out"), score.alias("score"))
