@@ -28,6 +28,19 @@ def decode_packed_date(c: ColumnOrName, sentinels: tuple[str, ...] = PACKED_SENT
     return F.when(c.rlike("^[0-9]{8}$") & ~c.isin(*sentinels), F.try_to_date(c, "yyyyMMdd"))
 
 
+def packed_date_within(c: ColumnOrName, start: dt.date | None = None, end: dt.date | None = None) -> Column:
+    """Whether packed text is a real date from ``start`` to ``end``, both included.
+
+    Packed dates sort like dates, so the bounds are compared as text, which Spark hands to the
+    file scan; it then skips row groups outside them.
+    """
+    c = _col(c)
+    held = decode_packed_date(c).isNotNull()
+    if start is not None:
+        held = (c >= start.isoformat().replace("-", "")) & held
+    return held if end is None else (c <= end.isoformat().replace("-", "")) & held
+
+
 def decode_short_date(c: ColumnOrName, sentinels: tuple[str, ...] = ("0",)) -> Column:
     """Read packed ``YYMMDD`` text (leading zeros possibly lost) as a 20yy date."""
     c = _col(c)

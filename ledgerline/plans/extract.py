@@ -24,7 +24,7 @@ from ledgerline.functions import (
     clean_email, clean_identifier, clean_phone, decode_packed_date, decode_short_date, display_date, full_name,
     positive_or_fallback,
 )
-from ledgerline.operators import top_per_key
+from ledgerline.operators import left_join_spread, top_per_key
 from ledgerline.plans.attribution import build_attribution
 from ledgerline.plans.covers import BASE_RIDER, GROUP_PREFIX, ISSUED, PROPOSED
 from ledgerline.plans.links import latest_applications, latest_receipts
@@ -231,11 +231,14 @@ def join_policy_dates_and_group_sources(cd: DataFrame, x: "ExtractInputs") -> Da
                                decode_packed_date("hissdte").alias("_hp_issue")).distinct()
     gd = (conversion_transactions(x.group_transactions)
           .select(F.col("chdrnum").alias("_gd_chdrnum"), decode_short_date("transaction_date").alias("_gd_date")).distinct())
-    return (cd.join(gc, (F.col("chdrnum") == F.col("_gc_chdrnum")) & (F.col("tranno") == F.col("_gc_tranno")), "left")
+    # Transactions are compared as a range, so that the join's only key is the policy number, by which
+    # both sides may be bucketed.
+    same_transaction = F.col("tranno").between(F.col("_gc_tranno"), F.col("_gc_tranno"))
+    return (cd.join(hp, F.col("chdrnum") == F.col("_hp_chdrnum"), "left")
+            .join(gc, (F.col("chdrnum") == F.col("_gc_chdrnum")) & same_transaction, "left")
             .join(zp, F.col("chdrnum") == F.col("_zp_chdrnum"), "left")
             .join(gm, F.col("chdrnum") == F.col("_gm_chdrnum"), "left")
             .join(gl, (F.col("chdrnum") == F.col("_gl_chdrnum")) & ~F.col("cnttype").isin(*NO_GROUP_SUM_ASSURED_PRODUCTS), "left")
-            .join(hp, F.col("chdrnum") == F.col("_hp_chdrnum"), "left")
             .join(gd, F.col("chdrnum") == F.col("_gd_chdrnum"), "left"))
 
 
@@ -303,16 +306,17 @@ def build_extract(x: ExtractInputs, include_filtered: bool = False, extended: bo
     pa = x.applications.select(F.col("pos_application_no").alias("_pa_no"), F.col("pos_application_rk").alias("_pa_rk"),
                                "application_status_rk", *app_dates).distinct()
     amap = x.application_channels.select(F.col("app_no").alias("_am_no"), F.col("channel").alias("_am_channel")).distinct()
-    j = (j.join(pa, F.col("_app_no") == F.col("_pa_no"), "left")
-         .join(amap, F.col("_app_no") == F.col("_am_no"), "left"))
+    # A policy without a proposal has none of the following keys.
+    j = left_join_spread(j, pa, "_app_no", "_pa_no", by="chdrnum")
+    j = left_join_spread(j, amap, "_app_no", "_am_no", by="chdrnum")
 
     cpx = (x.party_roles.filter(F.col("party_role_rk") == INSURED_ROLE)
            .select(F.col("pos_application_rk").alias("_cpx_rk"), F.col("party_rk").alias("_cpx_party")).distinct())
     cp = x.parties.select(F.col("party_rk").alias("_cp_party"), F.col("yearly_income").alias("_cp_yearly")).distinct()
     cpd = x.party_details.select(F.col("party_rk").alias("_cpd_party"), F.col("annual_income").alias("_cpd_annual")).distinct()
-    j = (j.join(cpx, F.col("_pa_rk") == F.col("_cpx_rk"), "left")
-         .join(cp, F.col("_cpx_party") == F.col("_cp_party"), "left")
-         .join(cpd, F.col("_cpx_party") == F.col("_cpd_party"), "left"))
+    j = left_join_spread(j, cpx, "_pa_rk", "_cpx_rk", by="chdrnum")
+    j = left_join_spread(j, cp, "_cpx_party", "_cp_party", by="chdrnum")
+    j = left_join_spread(j, cpd, "_cpx_party", "_cpd_party", by="chdrnum")
 
     if extended:
         occ = _valid_descriptions(x.code_descriptions, x.code_items, **OCCUPATION_CODES).select(
@@ -324,8 +328,8 @@ def build_extract(x: ExtractInputs, include_filtered: bool = False, extended: bo
                   .select(F.col("pos_application_rk").alias("_qt_rk"), F.col("lead_id").alias("quote_lead_id")).distinct())
         j = (j.join(occ, F.col("occupation_code") == F.col("_oc_item"), "left")
              .join(payees, F.col("agntnum") == F.col("_al_agent"), "left")
-             .join(addresses, F.col("cownnum") == F.col("_ad_client"), "left")
-             .join(quotes, F.col("_pa_rk") == F.col("_qt_rk"), "left"))
+             .join(addresses, F.col("cownnum") == F.col("_ad_client"), "left"))
+        j = left_join_spread(j, quotes, "_pa_rk", "_qt_rk", by="chdrnum")
 
     # Base-cover tuples are carried as small sets through the joins and paired only here.
     j = _explode_terms(_explode_terms(j, "co", extended), "ct", extended)
@@ -389,19 +393,22 @@ def run_extract(spark: SparkSession, t: SourceTables, store: TableStore, mode: s
 # Jobs ------------------------------------------------------------------------------------
 
 def policy_extract(spark: SparkSession, base_dir: str, lookups: dict[str, DataFrame] | None = None,
-                   run: str | None = None, mode: str = "errorifexists") -> DataFrame:
+                   run: str | None = None, mode: str = "errorifexists", catalog: str | None = None) -> DataFrame:
     """The stored 30-column policy extract over the tables under ``base_dir``.
 
+    ``catalog`` names a database from which tables are read first, such as bucketed ones, whose
+    joins by policy number need no shuffle.
+
     ``run`` names the stored tables; a second run of that name fails unless ``mode`` is ``overwrite``.
     """
-    t = SourceTables(spark, base_dir, lookups=dict(lookups or {}))
+    t = SourceTables(spark, base_dir, lookups=dict(lookups or {}), catalog=catalog)
     return run_extract(spark, t, TableStore(spark, run=run), mode)
 
 
 def extended_extract_columns(spark: SparkSession, base_dir: str, lookups: dict[str, DataFrame] | None = None,
-                             run: str | None = None, mode: str = "errorifexists") -> DataFrame:
+                             run: str | None = None, mode: str = "errorifexists", catalog: str | None = None) -> DataFrame:
     """The stored extract with its switched-off columns added: proposal number and dates,
     cessation dates, occupation text, client name, landlines, e-mail, payee, address, branch
     attributes, quote lead id and the seller's lead-generator code."""
-    t = SourceTables(spark, base_dir, lookups=dict(lookups or {}))
+    t = SourceTables(spark, base_dir, lookups=dict(lookups or {}), catalog=catalog)
     return run_extract(spark, t, TableStore(spark, run=run), mode, extended=True)

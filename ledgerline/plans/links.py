@@ -13,7 +13,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerline.functions import decode_packed_date
+from ledgerline.functions import packed_date_within
 from ledgerline.operators import top_per_key
 from ledgerline.sources import SourceTables
 
@@ -50,10 +50,9 @@ def scope_policies_by_proposal_window(policy_dates: DataFrame, policies: DataFra
                                       start: dt.date = dt.date(2019, 12, 1),
                                       end: dt.date = dt.date(2019, 12, 31)) -> DataFrame:
     """The switched-off variant of scoping: policy-dates rows proposed within [start, end]
-    that have an in-scope policy row; the date filter reaches the scan as a column filter."""
-    proposed = decode_packed_date("hpropdte")
+    that have an in-scope policy row; the scan skips what lies outside the window."""
     pd = (policy_dates
-          .filter(proposed.between(F.lit(start), F.lit(end))
+          .filter(packed_date_within("hpropdte", start, end)
                   & ~F.substring("chdrnum", 1, 1).isin(*EXCLUDED_BOOKS)
                   & _company_is(F.col("chdrcoy")))
           .select(F.col("chdrnum").alias("_pd_chdrnum")))

@@ -5,10 +5,10 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerline.functions import age_in_years, decode_packed_date, display_date
+from ledgerline.functions import age_in_years, decode_packed_date, display_date, packed_date_within
 from ledgerline.functions.dates import PACKED_SENTINELS
 from ledgerline.operators.intervals import overlapping_pairs
 from ledgerline.plans.covers import individual_policies
@@ -54,17 +54,26 @@ def classify_packed_values(tables: dict[str, DataFrame]) -> DataFrame:
     return values.select("table_name", "column_name", "value", kind.alias("kind"))
 
 
-def count_packed_values(classified: DataFrame) -> DataFrame:
-    """Counts by kind of every packed date column; a column of an empty table has zeros."""
+def quarantine_and_count(classified: DataFrame, store: TableStore) -> DataFrame:
+    """Store the invalid values and return the counts by kind of every packed date column.
+
+    The counts are observed while the values are written, so each table is read once. A column of
+    an empty table has zeros.
+    """
     kinds = ("null", "sentinel", "valid", "invalid")
-    columns = classified.sparkSession.createDataFrame(PACKED_DATE_COLUMNS, "table_name string, column_name string")
-    return columns.unionByName(classified, allowMissingColumns=True).groupBy("table_name", "column_name").agg(
-        *[F.count(F.when(F.col("kind") == k, 1)).alias(f"{k}_count") for k in kinds])
+    counts = Observation("packed dates")
+    cells = [(table, column, kind) for table, column in PACKED_DATE_COLUMNS for kind in kinds]
+    is_cell = lambda cell: F.struct("table_name", "column_name", "kind") == F.struct(*map(F.lit, cell))
+    seen = classified.observe(counts, *[F.count(F.when(is_cell(cell), 1)).alias(".".join(cell)) for cell in cells])
+    store.create_table_as(seen.filter(F.col("kind") == "invalid").select("table_name", "column_name", "value"), "packed_date_quarantine")
+    rows = [(*column, *(counts.get[".".join((*column, kind))] for kind in kinds)) for column in PACKED_DATE_COLUMNS]
+    return classified.sparkSession.createDataFrame(
+        rows, "table_name string, column_name string, " + ", ".join(f"{kind}_count long" for kind in kinds))
 
 
 def overdue_policies(policies: DataFrame, as_of: dt.date) -> DataFrame:
     paid = decode_packed_date("ptdate")
-    return (policies.filter((F.col("statcode") == "IF") & (paid < F.lit(as_of)))
+    return (policies.filter((F.col("statcode") == "IF") & packed_date_within("ptdate", end=as_of - dt.timedelta(days=1)))
             .select("chdrnum", paid.alias("paid_to_date")).distinct()
             .withColumn("days_overdue", F.datediff(F.lit(as_of), F.col("paid_to_date"))))
 
@@ -118,13 +127,10 @@ def individual_paid_to_dates(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def packed_date_audit(spark: SparkSession, base_dir: str) -> DataFrame:
     """Null, sentinel, valid and invalid counts of every packed date column; invalid values
-    are written to a quarantine table first."""
+    are written to a quarantine table in the same pass."""
     t = SourceTables(spark, base_dir)
     classified = classify_packed_values({name: getattr(t, name) for name, _ in PACKED_DATE_COLUMNS})
-    store = TableStore(spark)
-    store.create_table_as(classified.filter(F.col("kind") == "invalid").select("table_name", "column_name", "value"),
-                          "packed_date_quarantine")
-    return count_packed_values(classified)
+    return quarantine_and_count(classified, TableStore(spark))
 
 
 def premium_overdue_policies(spark: SparkSession, base_dir: str, as_of: dt.date = dt.date(2026, 6, 30)) -> DataFrame:

@@ -6,6 +6,7 @@ from decimal import Decimal
 from ledgerline.functions import pad_code
 from ledgerline.operators.graph import connected_components
 from ledgerline.plans import covers, enrichment, quality
+from ledgerline.sources import TableStore
 from ledgerline.sources.schemas import LOOKUP_SCHEMAS, SCHEMAS
 from ledgerline.streaming import feeds
 
@@ -43,7 +44,7 @@ def test_a_code_with_a_line_feed_is_not_padded(spark):
 
 def test_date_audit_lists_columns_of_empty_tables(spark):
     tables = {name: frame(spark, name, []) for name, _ in quality.PACKED_DATE_COLUMNS}
-    counts = quality.count_packed_values(quality.classify_packed_values(tables)).collect()
+    counts = quality.quarantine_and_count(quality.classify_packed_values(tables), TableStore(spark)).collect()
     assert len(counts) == len(quality.PACKED_DATE_COLUMNS)
     assert all(r.null_count == r.sentinel_count == r.valid_count == r.invalid_count == 0 for r in counts)
 

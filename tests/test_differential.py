@@ -1,4 +1,4 @@
-"""Randomised source tables: the agency-repair jobs against their SQL statements."""
+"""Randomised source tables: the agency-repair and linking jobs against plain Python."""
 
 import datetime as dt
 import os
@@ -8,9 +8,9 @@ import pytest
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 
-from ledgerline.plans import agency, result_sql
+from ledgerline.plans import agency, links
 from ledgerline.sources.schemas import SCHEMAS
-from tests.oracle import assert_same_rows, duck
+from tests import expected
 
 RK = st.integers(1, 6)
 SELLER = st.sampled_from(["42", "43", "00000042", "4A", "", " ", None])
@@ -48,10 +48,10 @@ def _write(spark, folder, data):
 @pytest.mark.parametrize("name", ["eligible_candidates", "agency_repair_outcomes"])
 @settings(max_examples=6, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
 @given(data=tables)
-def test_agency_jobs_match_sql_on_generated_tables(spark, name, data):
+def test_agency_jobs_match_python_on_generated_tables(spark, name, data):
     folder = tempfile.mkdtemp(prefix="generated-")
     _write(spark, folder, data)
-    assert_same_rows(getattr(agency, name)(spark, folder), duck(folder), result_sql(name))
+    expected.assert_rows(getattr(agency, name)(spark, folder), getattr(expected, name)(expected.Tables(folder)))
 
 
 POLICY = st.sampled_from(["1000000001", "1000000002", "7000000003", "9000000004", "2000000005"])
@@ -89,8 +89,7 @@ def _write_attribution(spark, folder, data):
 @pytest.mark.parametrize("name", ["policy_scope", "extract_application_links"])
 @settings(max_examples=6, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
 @given(data=attribution_tables)
-def test_linking_and_lead_jobs_match_sql_on_generated_tables(spark, name, data):
-    from ledgerline.plans import links
+def test_linking_and_lead_jobs_match_python_on_generated_tables(spark, name, data):
     folder = tempfile.mkdtemp(prefix="generated-")
     _write_attribution(spark, folder, data)
-    assert_same_rows(getattr(links, name)(spark, folder), duck(folder), result_sql(name))
+    expected.assert_rows(getattr(links, name)(spark, folder), getattr(expected, name)(expected.Tables(folder)))

@@ -19,8 +19,7 @@ def _repair(spark, sellers, apps, codes, agents):
     dd, ap = _df(spark, "distributor_details", sellers), _df(spark, "applications", apps)
     keys = agency.collect_application_keys(ap, dd)
     rows = agency.attach_sellers(keys, dd, ap)
-    best = agency.keep_eligible_candidates(agency.list_agent_candidates(rows, ap, _df(spark, "employee_codes", codes),
-                                                                        _df(spark, "agents", agents)))
+    best = agency.find_eligible_candidates(rows, _df(spark, "employee_codes", codes), _df(spark, "agents", agents))
     return {r[0]: r[1] for r in agency.repair_agency_codes(rows, best).collect()}
 
 

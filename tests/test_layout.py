@@ -3,7 +3,9 @@ import re
 import tempfile
 from contextlib import redirect_stdout
 
-from ledgerline.plans import covers
+from pyspark.sql import functions as F
+
+from ledgerline.plans import covers, extract
 from ledgerline.session import run_suffix
 from ledgerline.sources import SourceTables
 from ledgerline.sources.layout import bucket_sources
@@ -26,3 +28,29 @@ def test_bucketed_sources_join_without_shuffle(spark, odd):
         assert rows_of_spark(df) == rows_of_spark(covers.find_orphan_covers(plain.cover_lines, plain.policies))
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+
+
+def test_extract_joins_bucketed_tables_without_shuffle(spark, odd):
+    db = f"bucketed_{run_suffix()}"
+    bucket_sources(spark, odd, db, tempfile.mkdtemp(prefix="bucketed-"), buckets=8)
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        x = extract.ExtractInputs.from_tables(SourceTables(spark, odd, catalog=db))
+        joined = extract.join_policy_dates_and_group_sources(x.policies, x).join(
+            extract.summarize_covers(x.cover_lines), F.col("chdrnum") == F.col("_cv_chdrnum"), "left")
+        buf = io.StringIO()
+        with redirect_stdout(buf):
+            joined.explain()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    lines = buf.getvalue().splitlines()
+    depth = lambda line: len(re.match(r"[ :|+-]*", line).group())
+    scans = [n for n, line in enumerate(lines) if f"{db}." in line]
+    assert len(scans) == 3
+    for n in scans:
+        inner = depth(lines[n])
+        for line in reversed(lines[:n]):
+            if depth(line) < inner:
+                inner = depth(line)
+                assert "Exchange" not in line

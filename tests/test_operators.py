@@ -1,15 +1,18 @@
 """Operators against brute-force Python on small generated rows (with NULLs, ties, repeats)."""
 
 import datetime as dt
+import io
 from collections import Counter
+from contextlib import redirect_stdout
 from itertools import product
 
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from ledgerline.operators import coalesce_pairs, top_per_key
+from ledgerline.operators import coalesce_pairs, left_join_spread, top_per_key
 from ledgerline.operators.intervals import overlapping_pairs
+from ledgerline.plans import links, quality
 
 KEYS = st.sampled_from(["a", "b", "c", None])
 SMALL = st.one_of(st.none(), st.integers(0, 3))
@@ -66,3 +69,29 @@ def test_overlapping_pairs_equal_brute_force(spark, spans):
         if a[0] == b[0] and order(a) < order(b) and max(a[1], b[1]) <= min(a[2], b[2]):
             want[(a[0], a[1], a[2], a[3], b[1], b[2], b[3])] += 1
     assert got == want
+
+
+def test_rows_without_a_key_are_spread_over_all_tasks(spark):
+    df = spark.range(20_000).select(F.col("id").cast("string").alias("row"), F.when(F.col("id") % 10 == 0, F.col("id")).alias("key"))
+    other = spark.range(0, 20_000, 20).select(F.col("id").alias("other"), F.lit("x").alias("found"))
+    settings = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"}
+    before = {name: spark.conf.get(name) for name in settings}
+    for name, value in settings.items():
+        spark.conf.set(name, value)
+    try:
+        joined = left_join_spread(df, other, "key", "other", by="row")
+        tasks = [r["count"] for r in joined.groupBy(F.spark_partition_id()).count().collect()]
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
+    assert len(tasks) == 8 and max(tasks) < 1.5 * min(tasks)
+    assert joined.count() == 20_000 and joined.filter("found = 'x'").count() == 1000
+
+
+def test_date_bounds_reach_the_scan(spark, sf001):
+    out = io.StringIO()
+    with redirect_stdout(out):
+        links.proposal_window_scope(spark, sf001).explain("formatted")
+        quality.premium_overdue_policies(spark, sf001).explain("formatted")
+    pushed = " ".join(line for line in out.getvalue().splitlines() if "PushedFilters" in line)
+    assert "GreaterThanOrEqual(hpropdte,20191201)" in pushed and "LessThanOrEqual(ptdate,20260629)" in pushed
