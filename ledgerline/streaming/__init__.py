@@ -10,10 +10,9 @@ from ledgerline.streaming.feeds import (
     lead_stream_hourly_counts, policy_link_upsert, receipt_stream_dedup, receipt_stream_latest,
     start_lead_hourly_counts, start_policy_link_upsert, start_receipt_dedup, start_receipt_latest,
 )
-from ledgerline.streaming.versioned import VersionedTable
 
 __all__ = [
-    "VersionedTable", "lead_stream_hourly_counts", "policy_link_upsert", "receipt_stream_dedup",
+    "lead_stream_hourly_counts", "policy_link_upsert", "receipt_stream_dedup",
     "receipt_stream_latest", "start_lead_hourly_counts", "start_policy_link_upsert", "start_receipt_dedup",
     "start_receipt_latest",
 ]

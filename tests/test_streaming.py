@@ -3,9 +3,11 @@ import tempfile
 
 import pytest
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from ledgerline import streaming
 from ledgerline.sources import SourceTables
+from ledgerline.sources.keyed import KeyedTable
 from ledgerline.statements import result_sql
 from tests.oracle import assert_same_rows, duck, rows_of_spark
 
@@ -93,3 +95,24 @@ def test_hourly_counts_include_late_leads_and_count_repeats_once(spark, odd):
             .agg(F.countDistinct("row_id").alias("lead_count")))
     got = table.latest().select("window_start", "lead_count")
     assert rows_of_spark(got) == rows_of_spark(want)
+
+
+def test_an_update_rewrites_only_the_buckets_of_its_keys(spark):
+    schema = T.StructType([T.StructField("policy", T.StringType()), T.StructField("n", T.IntegerType())])
+    root = tempfile.mkdtemp(prefix="keyed-")
+    table = KeyedTable(spark, root, schema, "policy", buckets=8)
+    frame = lambda rows: spark.createDataFrame(rows, schema)
+    replace = lambda previous, batch: previous.join(batch.select("policy"), "policy", "left_anti").unionByName(batch.filter("n IS NOT NULL"))
+    rows = {f"P{n}": n for n in range(100)}
+    table.create(frame([*rows.items()]))
+    first = table.placement(0)
+    for version in range(1, 7):
+        rows["P7"] = version
+        table.update(frame([("P7", version)]), version, replace)
+    assert sum(first[bucket] != at for bucket, at in table.placement(6).items()) == 1
+    assert {r.policy: r.n for r in table.latest().collect()} == rows
+    table.update(frame([("P7", 6)]), 6, replace)  # a repeated update
+    assert {r.policy: r.n for r in table.latest().collect()} == rows and table.latest().count() == 100
+    assert not os.path.exists(f"{root}/version=1/_bucket={next(b for b, at in table.placement(6).items() if at)}")
+    table.update(frame([(policy, None) for policy in rows]), 7, replace)
+    assert table.latest().count() == 0 and table.latest_version() == 7
