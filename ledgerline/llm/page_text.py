@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 
 from ledgerline.llm.frames import record_batch, table
 
-# Pages that adjust the weights at most, chosen by a hash of their ids.
+# Pages that adjust the weights, about and at most, chosen by a hash.
 TRAINING_PAGES = 2_000
 TAG_COST = 0.25
 LINK_COST = 1.5
@@ -54,9 +54,16 @@ BESIDE = frozenset(("aside", "footer", "menu", "nav"))
 # A header holds a page's banner, but inside an article its heading.
 BANNER = "header"
 
-_TOKEN = re.compile(r"<!--.*?(?:-->|\Z)|<[!?][^>]*>?|<(/?)([a-zA-Z][\w:-]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>|[^<]+|<", re.S)
+# Headings belong to what follows them, whatever stands between.
+HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
+# Inline elements that hold text of their own, such as adverts between sentences.
+INLINE = frozenset(("ins", "span"))
+
+# A tag's name and attributes; quotes may hold a closing bracket, unless one is never closed.
+_TOKEN, _PLAIN_TOKEN = (re.compile(r"<!--.*?(?:-->|\Z)|<[!?][^>]*>?|<(/?)([a-zA-Z][\w:-]*+)(" + attributes + r")>|[^<]+|<", re.S)
+                        for attributes in (r"""(?:[^>"']++|"[^"]*+"|'[^']*+')*+""", "[^>]*+"))
 _NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
-_NAME_PARTS = re.compile(r"[a-z]+")
+_NAME_PARTS = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 
 
 def element_names(tag: str, attributes: str) -> frozenset[str]:
@@ -64,8 +71,8 @@ def element_names(tag: str, attributes: str) -> frozenset[str]:
     own = (tag,) if tag in SURROUNDINGS or tag == BANNER else ()
     if "=" not in attributes:
         return frozenset(own)
-    named = " ".join("".join(m) for m in _NAMES.findall(attributes)).lower()
-    return frozenset((*own, *_NAME_PARTS.findall(named)))
+    named = " ".join("".join(m) for m in _NAMES.findall(attributes))
+    return frozenset((*own, *(part.lower() for part in _NAME_PARTS.findall(named))))
 
 
 def telling_names(elements: list[tuple[int, str, frozenset[str]]], words: list[int]) -> list[tuple[frozenset[str], bool]]:
@@ -98,30 +105,39 @@ def telling_names(elements: list[tuple[int, str, frozenset[str]]], words: list[i
 
 
 def page_blocks(source: str) -> list[tuple[str, float, frozenset[str], bool]]:
-    """Text, cost of its tags, telling names around it and whether a content element holds it, of
-    each block with text, in page order."""
+    """Text, cost of the tags since the block before, telling names around it and whether a content
+    element holds it, of each block with text, in page order."""
     blocks: list[tuple[str, float, int]] = []
     open_elements: list[tuple[str, int]] = []
     elements: list[tuple[int, str, frozenset[str]]] = [(0, "", frozenset())]
     held = [0]
     around = 0
     text: list[str] = []
-    cost, at = 0.0, 0
+    cost, at, heading, skipped = 0.0, 0, False, 0
+    tokens, last_end = _TOKEN, source.rfind(">")
 
     def close() -> None:
-        nonlocal cost
+        nonlocal cost, heading, skipped
+        skipped = 0
         words = " ".join(html.unescape("".join(text)).split())
         if words:
-            blocks.append((words, cost, around))
+            blocks.append((words, 0.0 if heading else cost, around))
             held[around] += words.count(" ") + 1
-            cost = 0.0
+            cost, heading = 0.0, elements[around][1] in HEADINGS
         text.clear()
 
-    while token := _TOKEN.match(source, at):
+    while at < len(source):
+        if at > last_end:  # no tag ends any more
+            text.append(source[at:] if not skipped and not source.startswith(("<!", "<?"), at) else "")
+            break
+        token = tokens.match(source, at)
+        if token[0] == "<" and tokens is _TOKEN and _PLAIN_TOKEN.match(source, at)[2]:
+            tokens = _PLAIN_TOKEN  # a quote is never closed
+            continue
         at = token.end()
         tag = token[2]
         if tag is None:
-            if not token[0].startswith(("<!", "<?")):
+            if not skipped and not token[0].startswith(("<!", "<?")):
                 text.append(token[0])
             continue
         tag = tag.lower()
@@ -136,15 +152,22 @@ def page_blocks(source: str) -> list[tuple[str, float, frozenset[str], bool]]:
                 end = re.compile(r"(?=<body)", re.I).search(source, at)
             at = end.end() if end else len(source)
             continue
+        if tag in INLINE:
+            if skipped:
+                skipped += -1 if token[1] else 1
+            elif not token[1] and element_names(tag, token[3]) & (SURROUNDINGS - AMBIGUOUS):
+                skipped = 1
         if tag in BLOCKS:
             close()
+            if open_elements and open_elements[-1][0] == "p":  # any block ends a paragraph
+                around = open_elements.pop()[1]
             if token[1]:
                 for depth in range(len(open_elements) - 1, -1, -1):
                     if open_elements[depth][0] == tag:
                         around = open_elements[depth][1]
                         del open_elements[depth:]
                         break
-            elif tag not in VOID and tag != "p":
+            elif tag not in VOID and (tag != "p" or "=" in token[3]):
                 open_elements.append((tag, around))
                 elements.append((around, tag, element_names(tag, token[3])))
                 held.append(0)
@@ -156,14 +179,14 @@ def page_blocks(source: str) -> list[tuple[str, float, frozenset[str], bool]]:
     return [(words, cost, *told[at]) for words, cost, at in blocks]
 
 
-def name_weights(pages: Iterator[str]) -> dict[str, float]:
-    """Log-odds that a word under a name is content, from pages with a content element.
+def count_names(pages: Iterator[str]) -> tuple[Counter, Counter]:
+    """Words under each name that are content and that aren't, on pages with a content element.
 
-    Well-known names start as if they had been seen, so few pages move them little. Text under
-    one of them is no content even inside the element, unless the name is ambiguous.
+    Text under a well-known name of surroundings is no content even inside the element, unless the
+    name is ambiguous.
     """
     known = {*SURROUNDINGS, BANNER} - AMBIGUOUS
-    inside, outside = Counter(), Counter(dict.fromkeys(known, 500) | dict.fromkeys(AMBIGUOUS, 30))
+    inside, outside = Counter(), Counter()
     for source in pages:
         blocks = page_blocks(source)
         if any(marked for *_, marked in blocks):
@@ -171,6 +194,15 @@ def name_weights(pages: Iterator[str]) -> dict[str, float]:
                 held = inside if marked and not names & known else outside
                 for name in names:
                     held[name] += words.count(" ") + 1
+    return inside, outside
+
+
+def name_weights(inside: Counter, outside: Counter) -> dict[str, float]:
+    """Log-odds that a word under a name is content.
+
+    Well-known names start as if they had been seen, so few pages move them little.
+    """
+    outside = outside + Counter(dict.fromkeys({*SURROUNDINGS, BANNER} - AMBIGUOUS, 500) | dict.fromkeys(AMBIGUOUS, 30))
     return {n: max(-NAME_LIMIT, min(NAME_LIMIT, math.log((inside[n] + 20) / (outside[n] + 20)))) for n in {*inside, *outside}}
 
 
@@ -192,12 +224,14 @@ def main_text(source: str, weights: dict[str, float]) -> str:
     for n, (words, cost, gain) in enumerate(blocks):
         if gain <= 0:
             continue
-        count = words.count(" ") + 1
-        total += count * gain - cost
-        if total >= best and total > 0:
+        # A region pays for the tags between its blocks, not for those before it.
+        if total <= cost:
+            total, start = 0.0, n
+        else:
+            total -= cost
+        total += (words.count(" ") + 1) * gain
+        if total >= best:
             best, first, last = total, start, n + 1
-        if total <= 0:
-            total, start = 0.0, n + 1
     return "\n\n".join(words for words, _, gain in blocks[first:last] if gain > 0)
 
 
@@ -207,15 +241,19 @@ def extract_pages(pages: DataFrame, id_column: str = "page_id", html_column: str
     A null source is empty and gives an empty text. Columns named ``text`` or ``n_chars`` are
     replaced; all others stay.
     """
-    sample = (pages.filter(F.col(html_column).isNotNull()).select(html_column, F.xxhash64(id_column).alias("_order"))
-              .filter(F.lower(html_column).rlike("<(article|main)")).orderBy("_order", F.xxhash64(html_column)).limit(TRAINING_PAGES))
-
-    def learn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        weights = name_weights(source for batch in batches for source in batch.column(0).to_pylist())
-        yield record_batch(name=pa.array(list(weights)), weight=pa.array(list(weights.values())))
-
-    learned = sample.select(html_column).coalesce(1).mapInArrow(learn, "name string, weight double").collect()
-    weights = {r.name: r.weight for r in learned} or name_weights(iter(()))
+    # Hashes spread evenly, so a bound on them leaves about as many pages as wanted.
+    place = F.pmod(F.xxhash64(id_column, F.xxhash64(html_column)), F.lit(max(1, pages.count())))
+    sample = pages.filter(F.col(html_column).isNotNull() & (place < TRAINING_PAGES)).select(html_column)
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        inside, outside = count_names(source for batch in batches for source in batch.column(0).to_pylist())
+        names = list({*inside, *outside})
+        yield record_batch(name=pa.array(names, pa.string()), inside=pa.array([inside[n] for n in names], pa.int64()),
+                           outside=pa.array([outside[n] for n in names], pa.int64()))
+
+    seen = (sample.mapInArrow(count, "name string, inside long, outside long").groupBy("name")
+            .agg(F.sum("inside").alias("inside"), F.sum("outside").alias("outside")).collect())
+    weights = name_weights(Counter({r.name: r.inside for r in seen}), Counter({r.name: r.outside for r in seen}))
     kept = [c for c in pages.columns if c not in (html_column, "text", "n_chars")]
 
     def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

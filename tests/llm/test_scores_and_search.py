@@ -1,5 +1,8 @@
 """Quality rules, nearest vectors and page texts."""
 
+import time
+from collections import Counter
+
 import numpy as np
 import pytest
 
@@ -8,6 +11,9 @@ from ledgerline.llm.page_text import extract_pages, main_text, name_weights
 from ledgerline.llm.quality_rules import score_quality
 from tests.llm.conftest import PROSE
 
+# Weights before any page was seen.
+NO_PAGES = name_weights(Counter(), Counter())
+
 
 def test_rules_tell_held_out_noise_from_prose(spark):
     # Made-up documents: prose is labelled good, the same word over and over is labelled bad.
@@ -71,7 +77,7 @@ def test_main_text_without_its_surroundings(spark):
 
 def test_text_goes_on_after_a_self_closed_drawing():
     source = '<article><p>Words before the icon.</p><svg class="icon"/><p>Words between both.</p><math /><p>Words after the formula.</p></article>'
-    assert main_text(source, name_weights(iter(()))) == "Words before the icon.\n\nWords between both.\n\nWords after the formula."
+    assert main_text(source, NO_PAGES) == "Words before the icon.\n\nWords between both.\n\nWords after the formula."
 
 
 @pytest.mark.parametrize("page", [
@@ -81,10 +87,36 @@ def test_names_around_the_whole_story_do_not_drop_it(page):
     story = "<p>The first part of the story has some words.</p><section id=discussion><p>Its discussion has a few more words than that.</p></section>"
     source = page % story + '<div class="comments"><p>Nice to read, thank you.</p></div>'
     want = "The first part of the story has some words.\n\nIts discussion has a few more words than that."
-    assert main_text(source, name_weights(iter(()))) == want
+    assert main_text(source, NO_PAGES) == want
 
 
 def test_a_story_in_two_articles_keeps_the_text_between_them():
     parts = ["The story begins here with a few words.", "Between its parts stands some text that no element marks.", "The story ends here with a few words."]
     source = "<article><p>%s</p></article><p>%s</p><article><p>%s</p></article>" % tuple(parts)
-    assert main_text(source, name_weights(iter(()))) == "\n\n".join(parts)
+    assert main_text(source, NO_PAGES) == "\n\n".join(parts)
+
+
+def laid_out(heading, *paragraphs):
+    """A page whose heading and story stand deep inside other elements."""
+    menu = "<nav><ul>" + "<li><a href='/x'>menu</a></li>" * 5 + "</ul></nav>"
+    return f"<html><body>{menu}{'<div>' * 8}<h1>{heading}</h1>{'<div>' * 4}{''.join(paragraphs)}{'</div>' * 12}<footer>legal text</footer></body></html>"
+
+
+def test_short_headings_stay():
+    story = "word " * 40
+    for heading in ("Floods", "River floods", "Big river floods"):
+        assert main_text(laid_out(heading, f"<p>{story}</p>"), NO_PAGES) == f"{heading}\n\n{story.strip()}"
+
+
+def test_adverts_named_on_any_element_go():
+    story = "<p>" + "word " * 40 + "</p>"
+    adverts = '<p class="advert">Buy this.</p>', '<p>One <span class="ad">buy <span>this</span> now</span> two.</p>', '<div class="adSlot">Buy that.</div>'
+    want = ["Floods", "word " * 39 + "word", "One two.", "word " * 39 + "word"]
+    assert main_text(laid_out("Floods", story, *adverts, story), NO_PAGES).split("\n\n") == want
+
+
+def test_broken_tags_take_linear_time():
+    for source in ("<a " * 350_000, '<a "' * 300_000, "<a '>\" " * 150_000, "<p class='x'" * 90_000 + ">", "<" * 1_000_000):
+        start = time.perf_counter()
+        main_text(source, NO_PAGES)
+        assert time.perf_counter() - start < 3
