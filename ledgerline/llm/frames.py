@@ -7,6 +7,7 @@ from collections.abc import Iterator
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ledgerline.session import run_folder
 
@@ -33,6 +34,24 @@ def release_unused(spark: SparkSession) -> None:
     spark.sparkContext._jvm.System.gc()
 
 
+# A key with more than this share of all rows is joined by broadcast. There are fewer such keys than
+# one over the share, however many rows there are.
+FREQUENT_SHARE = 0.001
+
+
+def join_frequent_apart(rows: DataFrame, lookup: DataFrame, key: str) -> DataFrame:
+    """``rows`` left-joined to ``lookup``, which has one row for each key, without a task for all rows of one key.
+
+    ``rows`` should be stored, because it is read several times.
+    """
+    named = rows.filter(F.col(key).isNotNull())
+    frequent = named.groupBy(key).count().filter(F.col("count") > FREQUENT_SHARE * rows.count()).select(key)
+    found = stored(frequent.join(lookup, key, "left"), "frequent-keys")
+    return (named.join(F.broadcast(found), key)
+            .unionByName(named.join(F.broadcast(found.select(key)), key, "left_anti").join(lookup, key, "left"))
+            .unionByName(rows.filter(F.col(key).isNull()), allowMissingColumns=True))
+
+
 def table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{base_dir}/{name}.parquet")
 

@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerline.llm.frames import record_batch, stored, table
+from ledgerline.llm.frames import join_frequent_apart, record_batch, stored, table
 from ledgerline.llm.repeat_filter import find_members, find_repeats
 from ledgerline.llm.textbytes import mix, shingles, text_slices
 from ledgerline.operators.graph import pair_components
@@ -185,10 +185,10 @@ def link_similar(docs: DataFrame, words: int, percent: int, id_column: str = "do
             .select(*pair("x", "y")).distinct().join(tried, ["a", "b"], "left_anti"))
     groups = pair_components(links.unionByName(stored(similar(rest), "links")))
 
-    named = (signed.drop("lists", "doc").join(groups.withColumnRenamed("node", "set_key"), "set_key", "left")
-             .select("doc_id", "n", F.coalesce("component", "set_key").alias("root")))
-    smallest = named.filter("root is not null").groupBy("root").agg(F.min("doc_id").alias("component_id"))
-    return named.join(smallest, "root", "left").select(
+    named = stored(join_frequent_apart(signed.drop("lists", "doc"), groups.withColumnRenamed("node", "set_key"), "set_key")
+                   .select("doc_id", "n", F.coalesce("component", "set_key").alias("root")), "rooted-documents")
+    smallest = stored(named.filter("root is not null").groupBy("root").agg(F.min("doc_id").alias("component_id")), "group-names")
+    return join_frequent_apart(named, smallest, "root").select(
         "doc_id", F.col("n").alias("n_shingles"), F.coalesce("component_id", "doc_id").alias("component_id"))
 
 
