@@ -10,9 +10,9 @@ from pyspark.sql import functions as F
 
 from ledgerline.functions import decode_packed_date, decode_short_date
 from ledgerline.plans.extract import (
-    ExtractInputs, classify_channel, conversion_transactions, exclusion_tests, newest_proposal_numbers,
+    ExtractInputs, classify_channel, conversion_transactions, exclusion_tests, newest_proposal_numbers, run_extract,
 )
-from ledgerline.sources import SourceTables
+from ledgerline.sources import SourceTables, TableStore
 from ledgerline.sources.schemas import SCHEMAS
 
 # Columns that refer to another table's column, as (source, target).
@@ -102,6 +102,15 @@ def explain_exclusions(x: ExtractInputs) -> DataFrame:
             .filter(~F.col("_kept")).drop("_kept"))
 
 
+def find_ambiguous_policies(extract_rows: DataFrame, key: str = "policy_no") -> DataFrame:
+    """Keys with several rows, how many, and the columns in which these rows differ."""
+    columns = [c for c in extract_rows.columns if c != key]
+    grouped = extract_rows.groupBy(key).agg(F.count("*").alias("row_count"), *[
+        ((F.min(c) != F.max(c)) | ((F.count(c) > 0) & (F.count(c) < F.count("*")))).alias(c) for c in columns])
+    differing = F.array_compact(F.array(*[F.when(F.col(c), F.lit(c)) for c in columns]))
+    return grouped.filter("row_count > 1").select(key, "row_count", differing.alias("differing_columns"))
+
+
 # Jobs ------------------------------------------------------------------------------------
 
 def source_link_audit(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -114,3 +123,8 @@ def source_link_audit(spark: SparkSession, base_dir: str) -> DataFrame:
 def extract_exclusion_audit(spark: SparkSession, base_dir: str) -> DataFrame:
     """Policies missing from the policy extract, with the tests that keep them out."""
     return explain_exclusions(ExtractInputs.from_tables(SourceTables(spark, base_dir)))
+
+
+def extract_ambiguity_audit(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Policies with several rows in the extract, and the columns that cause it."""
+    return find_ambiguous_policies(run_extract(spark, SourceTables(spark, base_dir), TableStore(spark)))

@@ -1,11 +1,11 @@
-"""Business credited to bank branches by sales attribution, with totals per region and zone."""
+"""Business that sales attribution credits: to bank branches, regions and zones, and to marketing campaigns."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ledgerline.plans.attribution import build_attribution
+from ledgerline.plans.attribution import _policy_links, attribute_leads, build_attribution
 from ledgerline.plans.covers import roll_up_covers
 from ledgerline.plans.reports import IN_FORCE
 from ledgerline.sources import SourceTables, TableStore
@@ -45,6 +45,22 @@ def score_branches(credits: DataFrame, policies: DataFrame, cover_lines: DataFra
         F.sum("premium").cast("decimal(38,2)").alias("total_premium"))
 
 
+def score_campaigns(credits: DataFrame, leads: DataFrame, policies: DataFrame, cover_lines: DataFrame) -> DataFrame:
+    """Leads, credited policies, policies in force and premium of every campaign (``src_id``).
+
+    ``credits`` has the policies credited to each campaign. Leads without a campaign are one group.
+    """
+    in_force = policies.filter(F.col("statcode") == IN_FORCE).select("chdrnum", F.lit(1).alias("_in_force")).distinct()
+    credited = (credits.distinct().join(in_force, "chdrnum", "left")
+                .join(roll_up_covers(cover_lines).select("chdrnum", "premium"), "chdrnum", "left")
+                .groupBy("src_id").agg(F.count("chdrnum").alias("policy_count"), F.count("_in_force").alias("in_force_count"),
+                                       F.sum("premium").cast("decimal(38,2)").alias("total_premium")))
+    # Distinct pairs first, which spreads a large campaign.
+    counted = leads.select("src_id", "row_id").distinct().groupBy(F.col("src_id").alias("_campaign")).agg(F.count("*").alias("lead_count"))
+    return counted.join(credited, F.col("_campaign").eqNullSafe(F.col("src_id")), "left").select(
+        F.col("_campaign").alias("src_id"), "lead_count", *[F.coalesce(c, F.lit(0)).alias(c) for c in ("policy_count", "in_force_count")], "total_premium")
+
+
 # Jobs ------------------------------------------------------------------------------------
 
 def credited_branch_scorecard(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -52,3 +68,13 @@ def credited_branch_scorecard(spark: SparkSession, base_dir: str) -> DataFrame:
     t = SourceTables(spark, base_dir)
     attribution = build_attribution(spark, t, TableStore(spark))
     return score_branches(credited_branches(attribution, t.lookup("bank_branches")), t.policies, t.cover_lines)
+
+
+def campaign_scorecard(spark: SparkSession, base_dir: str) -> DataFrame:
+    """What each marketing campaign brought in: leads, credited policies and their premium."""
+    t = SourceTables(spark, base_dir)
+    links, scope = _policy_links(t)
+    credited = attribute_leads(links, t.leads, t.lead_users, scope, attributes=("lg_code", "src_id"))
+    # An eligible lead always has a code, so a row without one was credited to no lead.
+    credits = credited.filter(F.col("lg_code").isNotNull() & F.col("chdrnum").isNotNull()).select("chdrnum", "src_id")
+    return score_campaigns(credits, t.leads, t.policies, t.cover_lines)
