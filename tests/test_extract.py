@@ -97,3 +97,33 @@ def test_filters(built):
     assert "1000000002" not in by_no          # no channel mapping: NULL sub-channel fails the filter
     assert "1000000003" not in by_no          # no conversion date and a proposal status
     assert "1000000004" in by_no              # no conversion date and no proposal status
+
+
+def test_optional_columns_and_group_sources(spark):
+    """Made-up rows: a tie between quotes, a conversion known only from the group's transaction, and one value for every optional column."""
+    day = dt.datetime(2020, 1, 1)
+    t = SourceTables(spark, "unused")
+    t._cache.update({name: _frame(spark, name, rows) for name, rows in {
+        "policies": [_policy("1000000001"), _policy("9000000001", cnttype="GHS", billfreq=None, tranno=3)],
+        "policy_dates": [("1000000001", "2", "20200101", "20200105", "20200110"), ("9000000001", "2", "0", "0", "20200301")],
+        "cover_lines": [("1000000001", "issued", "01", "00", "TL", Decimal("10"), Decimal("10"), Decimal("0"), 10, 5, "20300101", "20250101")],
+        "receipts": [], "applications": [(1, "APP1", "1000000001", dt.datetime(2019, 12, 30), dt.datetime(2019, 12, 31), day, 7)],
+        "client_profiles": [("C1", "Ana", "Bo", "F", "M", "19800229", "O1", None, " a@x.example ", None, "0 22-1234 567890", "n/a")],
+        "agent_channels": [("A1", "Bancassurance", "Retail", None, None)]}.items()})
+    t.lookups.update({name: _frame(spark, name, rows) for name, rows in {
+        "quotes": [(1, 12, 28286, "LATER", day), (1, 11, 29231, "FIRST", day), (1, 10, 5, "OTHER STATUS", day), (1, 9, 28286, "OLDER", dt.datetime(2019, 1, 1))],
+        "group_transactions": [("9000000001", 1, "T903", "50101"), ("9000000001", 2, "T903", "60101")],
+        "group_terms": [("9000000001", 7, 20)], "group_members": [("9000000001", "00", "20240630"), ("9000000001", "01", "20250101")],
+        "agent_payees": [("A1", "C9")], "client_addresses": [("C1", "Town", "State", "12345")]}.items()})
+    x = extract.ExtractInputs.from_tables(t)
+    rows = {r.policy_no: r for r in extract.build_extract(x, extended=True).collect()}
+    one, group = rows["1000000001"], rows["9000000001"]
+    assert one.quote_lead_id == "FIRST" and one.application_no == "APP1"
+    assert (one.login_dt, one.proposal_received_dt) == ("30/12/2019", "31/12/2019")
+    assert (one.risk_cess_date, one.prem_cess_date) == ("01/01/2030", "01/01/2025")
+    assert (one.rinternet_clean, one.cltphone01_clean, one.payclt) == ("A@X.EXAMPLE", "1234567890", "C9")
+    assert (one.cltaddr04, one.cltaddr05, one.cltpcode) == ("Town", "State", "12345")
+    assert group.conversion_dt == "01/01/2005" and group.quote_lead_id is None
+    routed = extract.route_group_policies(x).collect()
+    assert [(r.policy_no, r.paid_to_dt, r.premium_paying_term, r.policy_term, r.conversion_dt) for r in routed] == [
+        ("9000000001", "30/06/2024", 7, 20, "01/01/2005")]
