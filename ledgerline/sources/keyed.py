@@ -16,7 +16,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 BUCKET = "_bucket"
-BUCKETS = 64
+# Enough for some gigabytes; a larger table needs a bucket for about each gigabyte.
+BUCKETS = 16
 # Updates whose state stays readable, at least: a repeated update needs the one before it.
 READABLE_UPDATES = 3
 

@@ -16,7 +16,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from ledgerline.operators import top_per_key
 from ledgerline.session import run_folder
-from ledgerline.sources.keyed import KeyedTable
+from ledgerline.sources.keyed import BUCKETS, KeyedTable
 from ledgerline.sources.loader import feed_glob, read_feed_stream
 from ledgerline.sources.schemas import SCHEMAS
 
@@ -46,8 +46,9 @@ def merge_latest_receipts(previous: DataFrame, batch: DataFrame) -> DataFrame:
 
 
 def start_receipt_latest(spark: SparkSession, feed: str, folder: str, available_now: bool = True,
-                         interval: str = "1 minute", max_files: int | None = None) -> tuple[StreamingQuery, KeyedTable]:
-    table = KeyedTable(spark, f"{folder}/table", _subschema("receipts", LATEST_RECEIPT_COLUMNS), "chdrnum")
+                         interval: str = "1 minute", max_files: int | None = None,
+                             buckets: int = BUCKETS) -> tuple[StreamingQuery, KeyedTable]:
+    table = KeyedTable(spark, f"{folder}/table", _subschema("receipts", LATEST_RECEIPT_COLUMNS), "chdrnum", buckets)
     stream = read_feed_stream(spark, feed, "receipts", max_files).select(*LATEST_RECEIPT_COLUMNS)
     writer = (stream.writeStream.foreachBatch(table.merger(merge_latest_receipts))
               .option("checkpointLocation", f"{folder}/checkpoint"))
@@ -91,8 +92,9 @@ def merge_window_counts(previous: DataFrame, batch: DataFrame) -> DataFrame:
 
 
 def start_lead_hourly_counts(spark: SparkSession, feed: str, folder: str, available_now: bool = True,
-                             interval: str = "1 minute", max_files: int | None = None) -> tuple[StreamingQuery, KeyedTable]:
-    table = KeyedTable(spark, f"{folder}/table", HOURLY_SCHEMA, "window_start")
+                             interval: str = "1 minute", max_files: int | None = None,
+                             buckets: int = BUCKETS) -> tuple[StreamingQuery, KeyedTable]:
+    table = KeyedTable(spark, f"{folder}/table", HOURLY_SCHEMA, "window_start", buckets)
     stream = hourly_lead_counts(read_feed_stream(spark, feed, "leads", max_files))
     writer = (stream.writeStream.outputMode("update").foreachBatch(table.merger(merge_window_counts))
               .option("checkpointLocation", f"{folder}/checkpoint"))
@@ -110,8 +112,9 @@ def merge_policy_links(previous: DataFrame, batch: DataFrame) -> DataFrame:
 
 
 def start_policy_link_upsert(spark: SparkSession, feed: str, folder: str, available_now: bool = True,
-                             interval: str = "1 minute", max_files: int | None = None) -> tuple[StreamingQuery, KeyedTable]:
-    table = KeyedTable(spark, f"{folder}/table", _subschema("applications", POLICY_LINK_COLUMNS), "policy_no")
+                             interval: str = "1 minute", max_files: int | None = None,
+                             buckets: int = BUCKETS) -> tuple[StreamingQuery, KeyedTable]:
+    table = KeyedTable(spark, f"{folder}/table", _subschema("applications", POLICY_LINK_COLUMNS), "policy_no", buckets)
     stream = read_feed_stream(spark, feed, "applications", max_files).select(*POLICY_LINK_COLUMNS)
     writer = (stream.writeStream.foreachBatch(table.merger(merge_policy_links))
               .option("checkpointLocation", f"{folder}/checkpoint"))
