@@ -5,7 +5,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerline.functions import age_in_years, decode_packed_date, display_date, packed_date_within
@@ -57,16 +57,17 @@ def classify_packed_values(tables: dict[str, DataFrame]) -> DataFrame:
 def quarantine_and_count(classified: DataFrame, store: TableStore) -> DataFrame:
     """Store the invalid values and return the counts by kind of every packed date column.
 
-    The counts are observed while the values are written, so each table is read once. A column of
-    an empty table has zeros.
+    One pass over each table groups its values, all valid ones together; both results come from
+    these few groups. A column of an empty table has zeros.
     """
     kinds = ("null", "sentinel", "valid", "invalid")
-    counts = Observation("packed dates")
-    cells = [(table, column, kind) for table, column in PACKED_DATE_COLUMNS for kind in kinds]
-    is_cell = lambda cell: F.struct("table_name", "column_name", "kind") == F.struct(*map(F.lit, cell))
-    seen = classified.observe(counts, *[F.count(F.when(is_cell(cell), 1)).alias(".".join(cell)) for cell in cells])
-    store.create_table_as(seen.filter(F.col("kind") == "invalid").select("table_name", "column_name", "value"), "packed_date_quarantine")
-    rows = [(*column, *(counts.get[".".join((*column, kind))] for kind in kinds)) for column in PACKED_DATE_COLUMNS]
+    with store.staging():
+        seen = store.stage(classified.groupBy("table_name", "column_name", "kind", F.when(F.col("kind") == "invalid", F.col("value")).alias("value"))
+                           .agg(F.count("*").alias("copies")), "packed_dates")
+        store.create_table_as(seen.filter(F.col("kind") == "invalid").drop("kind"), "packed_date_quarantine")
+        counts = {(r.table_name, r.column_name, r.kind): r.n for r in
+                  seen.groupBy("table_name", "column_name", "kind").agg(F.sum("copies").alias("n")).collect()}
+    rows = [(*column, *(counts.get((*column, kind), 0) for kind in kinds)) for column in PACKED_DATE_COLUMNS]
     return classified.sparkSession.createDataFrame(
         rows, "table_name string, column_name string, " + ", ".join(f"{kind}_count long" for kind in kinds))
 
