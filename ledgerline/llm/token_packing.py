@@ -25,8 +25,8 @@ SEQUENCE_TOKENS = 1024
 DOCUMENT_END = 2
 # Pieces packed together on average. One sequence in some thousand stays partly empty.
 GROUP_PIECES = 6000
-# Columns of a sequence's pieces, longest first, whose pairs the two-for-one exchange tries.
-PAIRED_PIECES = 5
+# Columns of a sequence's pieces, longest first, which exchanges try before they try all pieces.
+FIRST_TRIED = 5
 
 PIECES = "doc_id long, piece int, start long, length long, ids_crc32 long"
 
@@ -79,6 +79,24 @@ def best_fit(lengths: list[int], capacity: int) -> list[list[int]]:
     return bins
 
 
+def least_return(bins: list[list[int]], lengths: list[int], rooms: list[int], size: int) -> tuple[int, list[int]] | None:
+    """The sequence that takes a piece of ``size`` for the least in return, and the columns of the
+    one or two pieces that it returns, which are shorter together. Pieces stand longest first."""
+    found, least = None, size
+    for n, (pieces, room) in enumerate(zip(bins, rooms)):
+        held, needed = [lengths[i] for i in pieces], size - room
+        for column, length in enumerate(held):
+            if needed <= length < least:
+                found, least = (n, [column]), length
+        a, b = 0, len(held) - 1
+        while a < b:
+            both = held[a] + held[b]
+            if needed <= both < least:
+                found, least = (n, [a, b]), both
+            a, b = (a + 1, b) if both >= needed else (a, b - 1)
+    return found
+
+
 def empty_by_exchange(bins: list[list[int]], lengths: list[int], capacity: int) -> list[list[int]]:
     """Local search over the underfull sequences.
 
@@ -91,7 +109,7 @@ def empty_by_exchange(bins: list[list[int]], lengths: list[int], capacity: int)
     open_bins = sorted((b for b, f in zip(bins, fills) if f < capacity), key=lambda b: -sum(lengths[i] for i in b))
     if not open_bins:
         return done
-    width = PAIRED_PIECES
+    width = FIRST_TRIED
     room = np.array([capacity - sum(lengths[i] for i in b) for b in open_bins])
     held = np.zeros((len(open_bins), width), np.int64)  # lengths of the longest pieces; 0: none
     pairs = list(combinations(range(width), 2))
@@ -124,7 +142,11 @@ def empty_by_exchange(bins: list[list[int]], lengths: list[int], capacity: int)
                         target, column = divmod(best, len(pairs))
                         back, least = list(pairs[column]), double.flat[best]
                         if least >= size:
-                            continue
+                            more = np.flatnonzero(kept[:, -1])  # sequences with pieces not tried yet
+                            found = least_return([open_bins[n] for n in more], lengths, free[more].tolist(), size)
+                            if not found:
+                                continue
+                            target, back = int(more[found[0]]), found[1]
                 returned = [open_bins[target][c] for c in back]
                 open_bins[target] = [i for i in open_bins[target] if i not in returned] + [item]
                 open_bins[source] = [i for i in open_bins[source] if i != item] + returned

@@ -2,6 +2,7 @@
 
 import random
 import zlib
+from itertools import combinations
 
 import numpy as np
 import pytest
@@ -10,7 +11,7 @@ from tokenizers import Tokenizer
 from ledgerline.llm import token_files
 from ledgerline.llm.encoding import encoder, tokenizer_path
 from ledgerline.llm.token_counts import allocate_tokens, count_section_tokens
-from ledgerline.llm.token_packing import pack_documents
+from ledgerline.llm.token_packing import best_fit, empty_by_exchange, least_return, pack_documents
 
 
 def library(name):
@@ -39,6 +40,26 @@ def test_packing_keeps_every_token_once(documents, no_documents, rows):
     assert pack_documents(no_documents, path).count() == 0
 
 
+def test_exchanges_are_found_among_all_pieces():
+    chosen = random.Random(5)
+    for _ in range(300):
+        bins = [sorted((chosen.randint(1, 30) for _ in range(chosen.randint(0, 9))), reverse=True) for _ in range(4)]
+        rooms, size = [chosen.randint(0, 6) for _ in bins], chosen.randint(1, 40)
+        lengths = [n for b in bins for n in b]
+        numbers = iter(range(len(lengths)))
+        found = least_return([[next(numbers) for _ in b] for b in bins], lengths, rooms, size)
+        sums = [sum(some) for b, room in zip(bins, rooms) for k in (1, 2) for some in combinations(b, k) if size - room <= sum(some) < size]
+        assert (sum(bins[found[0]][c] for c in found[1]) if found else None) == min(sums, default=None)
+
+
+def test_the_search_keeps_all_pieces_and_needs_few_sequences():
+    chosen = random.Random(6)
+    lengths = [chosen.choice((7, 90, 333, 400, 512, 1000)) + chosen.randint(0, 9) for _ in range(2000)]
+    bins = empty_by_exchange(best_fit(lengths, 1024), lengths, 1024)
+    assert sorted(i for b in bins for i in b) == list(range(2000)) and all(sum(lengths[i] for i in b) <= 1024 for b in bins)
+    assert len(bins) <= len(best_fit(lengths, 1024))
+
+
 def test_section_counts_add_up(documents, no_documents, rows):
     path, whole = tokenizer_path("byte_bpe_50k.json"), library("byte_bpe_50k.json")
     counts = count_section_tokens(documents, path).toPandas()
