@@ -16,13 +16,14 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerline.llm.frames import record_batch, table
+from ledgerline.llm.frames import record_batch, stored, table
 from ledgerline.llm.textbytes import shingles, text_slices, word_spans
 
 SHINGLE_WORDS = 5
 LEAST_CONTAINED = 0.8
-# Items searched for in one pass over the documents. More items take more passes.
+# Items, and bytes of their texts, searched for in one pass over the documents. More take more passes.
 ITEMS_PER_PASS = 100_000
+BYTES_PER_PASS = 1 << 25
 
 MATCHES = "doc_id long, item_id long, item_shingles long, containment double"
 
@@ -32,7 +33,7 @@ class ItemIndex:
 
     def __init__(self, items: list[tuple[int, str]], words: int, least: float):
         self.words = words
-        self.items, sketch = [], []
+        self.items, sketches = [], []
         self.sizes = {words}
         for item_id, text in items:
             for _, _, data, bounds in text_slices(pa.array([text or ""])):
@@ -43,11 +44,12 @@ class ItemIndex:
             self.sizes.add(min(words, length))  # documents are also cut into the short items' lengths
             size_class = 1 << int(len(held) - 1).bit_length()
             kept = held[:size_class - int(np.ceil(least * size_class)) + 1]
-            sketch += [(value, len(self.items)) for value in kept.tolist()]
+            sketches.append(kept)
             self.items.append((item_id, held, int(np.ceil(round(least * len(held), 6)))))
-        sketch.sort()
-        self.values = np.array([v for v, _ in sketch], np.uint64)
-        self.owners = np.array([n for _, n in sketch], np.int64)
+        values = np.concatenate([np.zeros(0, np.uint64), *sketches])
+        order = np.argsort(values, kind="stable")
+        self.values = values[order]
+        self.owners = np.repeat(np.arange(len(sketches)), [len(s) for s in sketches])[order]
         self.marks = np.zeros(1 << 22, bool)
         self.marks[self.values >> np.uint64(42)] = True
 
@@ -57,7 +59,8 @@ class ItemIndex:
         hashes, rows = (np.concatenate(x) for x in zip(*found))
         likely = np.flatnonzero(self.marks[hashes >> np.uint64(42)])
         a, b = (np.searchsorted(self.values, hashes[likely], side) for side in ("left", "right"))
-        hits = {(int(rows[n]), int(self.owners[k])) for n, i, j in zip(likely, a, b) for k in range(i, j)}
+        met = np.flatnonzero(a < b)
+        hits = {(int(rows[n]), int(self.owners[k])) for n, i, j in zip(likely[met], a[met], b[met]) for k in range(i, j)}
         texts: dict[int, np.ndarray] = {}
         for row, item in sorted(hits):
             if row not in texts:
@@ -69,7 +72,7 @@ class ItemIndex:
 
 
 def find_contaminated(docs: DataFrame, items: DataFrame, words: int = SHINGLE_WORDS, least: float = LEAST_CONTAINED,
-                      items_per_pass: int = ITEMS_PER_PASS, id_column: str = "doc_id", text_column: str = "text",
+                      items_per_pass: int = ITEMS_PER_PASS, bytes_per_pass: int = BYTES_PER_PASS, id_column: str = "doc_id", text_column: str = "text",
                       item_column: str = "item_id") -> DataFrame:
     """Pairs of a document and an item of which it holds at least ``least`` of the shingles.
 
@@ -80,7 +83,8 @@ def find_contaminated(docs: DataFrame, items: DataFrame, words: int = SHINGLE_WO
     spark = docs.sparkSession
     texts = docs.select(F.col(id_column).cast("long"), F.col(text_column))
     items = items.select(F.col(item_column).cast("long").alias("item_id"), F.col("text"))
-    passes = max(1, -(-items.count() // items_per_pass))
+    count, size = items.agg(F.count(F.lit(1)), F.coalesce(F.sum(F.octet_length("text")), F.lit(0))).first()
+    passes = max(1, -(-count // items_per_pass), -(-size // bytes_per_pass))
     found = None
     for n in range(passes):
         part = items.filter(F.pmod(F.xxhash64("item_id", "text"), F.lit(passes)) == n).collect()
@@ -96,6 +100,9 @@ def find_contaminated(docs: DataFrame, items: DataFrame, words: int = SHINGLE_WO
                                            item_shingles=pa.array(sizes, pa.int64()), containment=pa.array(shares, pa.float64()))
 
         matched = texts.mapInArrow(search, MATCHES)
+        if passes > 1:  # each index goes before the next one comes
+            matched = stored(matched, "benchmark-matches")
+            index.destroy()
         found = matched if found is None else found.unionByName(matched)
     return found
 

@@ -52,6 +52,11 @@ def join_frequent_apart(rows: DataFrame, lookup: DataFrame, key: str) -> DataFra
             .unionByName(rows.filter(F.col(key).isNull()), allowMissingColumns=True))
 
 
+def column_bytes(df: DataFrame, column: str) -> int:
+    """Bytes in all values of a text or binary column."""
+    return df.agg(F.sum(F.octet_length(column))).first()[0] or 0
+
+
 def table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{base_dir}/{name}.parquet")
 

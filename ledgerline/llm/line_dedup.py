@@ -13,7 +13,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerline.llm.frames import record_batch, stored, table
+from ledgerline.llm.frames import column_bytes, record_batch, stored, table
 from ledgerline.llm.repeat_filter import find_repeats
 from ledgerline.llm.textbytes import BASES, LOWER, SpanHasher, code_points, line_spans, text_slices, trimmed
 
@@ -22,6 +22,8 @@ LEAST_DOCUMENTS = 3
 # A line with more than this share of all suspected lines is joined by broadcast. There are fewer
 # such lines than one over the share, however large the corpus is.
 FREQUENT_SHARE = 0.001
+# Bytes of text for each line that counts, about; the size of the filter follows from it.
+LINE_BYTES = 50
 
 
 def line_keys(data: np.ndarray, bounds: np.ndarray, least: int) -> tuple[np.ndarray, ...]:
@@ -58,7 +60,8 @@ def drop_shared_lines(docs: DataFrame, least_characters: int = LEAST_CHARACTERS,
             key, rows = key[counts][order], rows[counts][order]
             yield key[np.concatenate((np.ones(1, bool), (key[1:] != key[:-1]) | (rows[1:] != rows[:-1])))[:len(key)]]
 
-    repeated = docs.sparkSession.sparkContext.broadcast(find_repeats(known.select("text"), document_keys))
+    repeated = docs.sparkSession.sparkContext.broadcast(find_repeats(
+        known.select("text"), document_keys, column_bytes(known, "text") // LINE_BYTES))
 
     def suspects(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -81,7 +84,7 @@ def drop_shared_lines(docs: DataFrame, least_characters: int = LEAST_CHARACTERS,
     placed = found.join(frequent, line).unionByName(
         found.join(frequent, line, "left_anti").join(shared.filter(~is_frequent).drop("n"), line))
     dropped = (placed.filter(F.col("doc") < F.col("keeper"))
-               .groupBy("doc").agg(F.collect_set("key").alias("_dropped")).withColumnRenamed("doc", "_doc"))
+               .groupBy("doc").agg(F.collect_set(F.struct("key", "check")).alias("_dropped")).withColumnRenamed("doc", "_doc"))
     joined = docs.join(dropped, document == F.col("_doc"), "left").drop("_doc")
     place = docs.columns.index(text_column)
 
@@ -89,14 +92,16 @@ def drop_shared_lines(docs: DataFrame, least_characters: int = LEAST_CHARACTERS,
         for batch in batches:
             texts, lines, gone = [], [], []
             for a, b, data, bounds in text_slices(batch.column(place)):
-                starts, ends, rows, key, _, counts = line_keys(data, bounds, least_characters)
+                starts, ends, rows, key, check, counts = line_keys(data, bounds, least_characters)
                 drop = np.zeros(len(starts), bool)
                 edge = np.searchsorted(rows, np.arange(b - a + 1))
                 raw = data.tobytes()
-                for row, keys in enumerate(batch.column(len(batch.columns) - 1).slice(a, b - a)):
+                for row, lines_gone in enumerate(batch.column(len(batch.columns) - 1).slice(a, b - a)):
                     i, j = edge[row], edge[row + 1]
-                    if keys.is_valid:
-                        drop[i:j] = counts[i:j] & np.isin(key[i:j], np.array(keys.as_py(), np.int64).view(np.uint64))
+                    if lines_gone.is_valid:
+                        drop[i:j] = counts[i:j]
+                        for name, hashes in (("key", key), ("check", check)):
+                            drop[i:j] &= np.isin(hashes[i:j], lines_gone.values.field(name).to_numpy().view(np.uint64))
                         texts.append(b"\n".join([raw[starts[n]:ends[n]] for n in range(i, j) if not drop[n]]))
                     else:
                         texts.append(raw[bounds[row]:bounds[row + 1]])

@@ -14,20 +14,25 @@ compared as one. This keeps the index at one entry for some forty bytes of text:
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerline.llm.frames import record_batch, stored, table
+from ledgerline.llm.frames import column_bytes, record_batch, stored, table
 from ledgerline.llm.repeat_filter import find_members, find_repeats
 from ledgerline.llm.textbytes import BASES, SpanHasher, mix, text_slices
 
 MATCH_BYTES = 100
 ANCHOR_BYTES = 24
-# Parts into which runs are dealt by their anchors; a task takes some of them, one after another.
-RUN_SHARES = 4096
+# Bytes of text for each anchor, about.
+ANCHOR_SPACING = 40
+# Runs are dealt into shares by their anchors, and a task holds one share at a time. There are at
+# least so many shares, and more if one would get more than so many anchors on average.
+LEAST_SHARES = 4096
+SHARE_ANCHORS = 1 << 14
 # Stands for a missing document id; such rows come before all others.
 NO_ID = -(1 << 63)
 
@@ -119,7 +124,9 @@ def remove_repeated_passages(docs: DataFrame, length: int = MATCH_BYTES, anchor:
         for _, _, data, bounds in text_slices(column):
             yield anchored_runs(data, bounds, length, anchor)[3]
 
-    repeated = context.broadcast(find_repeats(docs.select("text"), anchors))
+    expected = column_bytes(docs, "text") // ANCHOR_SPACING
+    shares = max(LEAST_SHARES, expected // SHARE_ANCHORS)
+    repeated = context.broadcast(find_repeats(docs.select("text"), anchors, expected))
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Suspected runs as packed records, dealt by their anchors."""
@@ -129,21 +136,17 @@ def remove_repeated_passages(docs: DataFrame, length: int = MATCH_BYTES, anchor:
                 records = np.empty(len(rows), _RUN)
                 for name, values in zip(_RUN.names, (doc[rows], content[rows], starts, counts, keys, runs)):
                     records[name] = values
-                share = (keys >> np.uint64(20)).astype(np.int64) % RUN_SHARES
+                share = (keys >> np.uint64(20)).astype(np.int64) % shares
                 order = np.argsort(share, kind="stable")
-                ends = np.searchsorted(share[order], np.arange(RUN_SHARES + 1))
-                held = np.flatnonzero(np.diff(ends))
-                yield record_batch(share=pa.array(held.astype(np.int32)),
-                                   runs=pa.array([records[order[ends[h]:ends[h + 1]]].tobytes() for h in held], pa.binary()))
+                held, begins = np.unique(share[order], return_index=True)
+                yield record_batch(share=pa.array(held), runs=pa.array(
+                    [records[order[a:b]].tobytes() for a, b in zip(begins, [*begins[1:], len(order)])], pa.binary()))
 
     def judge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Repeats of equal runs, and first occurrences of those that differ under one anchor."""
-        shares: dict[int, list[bytes]] = {}
-        for batch in batches:
-            for share, runs in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
-                shares.setdefault(share, []).append(runs)
-        while shares:
-            r = np.frombuffer(b"".join(shares.popitem()[1]), _RUN)
+        rows = ((share, runs.as_py()) for batch in batches for share, runs in zip(batch.column(0).to_pylist(), batch.column(1)))
+        for _, share in groupby(rows, key=lambda row: row[0]):
+            r = np.frombuffer(b"".join(runs for _, runs in share), _RUN)
             r = r[np.lexsort((r["start"], r["doc"], r["run"], r["anchor"]))]
             new_run = np.ones(len(r), bool)
             new_run[1:] = (r["run"][1:] != r["run"][:-1]) | (r["anchor"][1:] != r["anchor"][:-1])
@@ -157,13 +160,15 @@ def remove_repeated_passages(docs: DataFrame, length: int = MATCH_BYTES, anchor:
                                unsure=pa.array(is_first[~is_first | mixed]))
 
     span = "doc long, content long, start int, n int"
-    judged = stored(placed.mapInArrow(send, "share int, runs binary").repartition("share").mapInArrow(judge, f"{span}, unsure boolean"), "judged-runs")
+    judged = stored(placed.mapInArrow(send, "share long, runs binary").repartition("share").sortWithinPartitions("share")
+                    .mapInArrow(judge, f"{span}, unsure boolean"), "judged-runs")
 
     def places(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             yield record_batch(place=pa.array(occurrence_hash(*(c.to_numpy() for c in batch.columns)).view(np.int64)))
 
-    edges = context.broadcast(find_members(judged.filter("unsure").select("doc", "content", "start").mapInArrow(places, "place long")))
+    edges = context.broadcast(find_members(judged.filter("unsure").select("doc", "content", "start").mapInArrow(places, "place long"),
+                                           judged.filter("unsure").count()))
 
     def show(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """The bytes of all unsure runs. A run that passes the filter by chance does no harm: it is as true as the others."""

@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerline.llm.frames import join_frequent_apart, record_batch, stored, table
+from ledgerline.llm.frames import column_bytes, join_frequent_apart, record_batch, stored, table
 from ledgerline.llm.repeat_filter import find_members, find_repeats
 from ledgerline.llm.textbytes import mix, shingles, text_slices
 from ledgerline.operators.graph import pair_components
@@ -112,7 +112,8 @@ def link_similar(docs: DataFrame, words: int, percent: int, id_column: str = "do
     signed = (stored(docs.select("doc_id", "text").mapInArrow(sign, "doc_id long, n long, set_key long, lists binary"), "shingle-lists")
               .withColumn("doc", F.coalesce("doc_id", F.lit(-(1 << 63)))))
     repeated = context.broadcast(find_repeats(
-        signed.select("lists"), lambda column: iter([np.frombuffer(b"".join(column.to_pylist()), np.uint64)])))
+        signed.select("lists"), lambda column: iter([np.frombuffer(b"".join(column.to_pylist()), np.uint64)]),
+        column_bytes(signed, "lists") // 8))
 
     def post(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -153,7 +154,8 @@ def link_similar(docs: DataFrame, words: int, percent: int, id_column: str = "do
             pairs = pairs.join(side(short_lists, c), [c, f"doc_{c}"])
         likely = stored(pairs.select("a", "b", "doc_a", "doc_b", "n_a", "n_b", "lists_a", "lists_b")
                         .mapInArrow(merge, "a long, b long, doc_a long, doc_b long"), "likely-pairs")
-        members = context.broadcast(find_members(likely.select(F.explode(F.array(F.xxhash64("doc_a"), F.xxhash64("doc_b")))).distinct()))
+        members = context.broadcast(find_members(likely.select(F.explode(F.array(F.xxhash64("doc_a"), F.xxhash64("doc_b")))).distinct(),
+                                                 2 * likely.count()))
 
         def show(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:

@@ -3,6 +3,9 @@
 import re
 from collections import defaultdict
 
+import pytest
+
+from ledgerline.llm import repeat_filter
 from ledgerline.llm.decontaminate import find_contaminated
 from ledgerline.llm.line_dedup import drop_shared_lines
 from ledgerline.llm.repeated_passages import NO_ID, remove_repeated_passages
@@ -16,6 +19,14 @@ def lowered(text):
     return re.sub("[A-Z]", lambda m: m[0].lower(), text or "")
 
 
+@pytest.fixture(params=["usual filter", "full filter"])
+def filter_size(request, monkeypatch):
+    """Also a filter so small that nearly every hash passes it, as in a corpus too large for it."""
+    if request.param == "full filter":
+        monkeypatch.setattr(repeat_filter, "LEAST_BLOCK_BITS", 3)
+        monkeypatch.setattr(repeat_filter, "MOST_BLOCK_BITS", 3)
+
+
 def shingle_set(text, size):
     words = re.findall(rf"[^{SPACE}]+", lowered(text))
     return {tuple(words[i:i + size]) for i in range(max(1, len(words) - size + 1))} if words else set()
@@ -25,6 +36,7 @@ def ordered(rows):
     return sorted(map(tuple, rows), key=str)
 
 
+@pytest.mark.usefixtures("filter_size")
 def test_shared_lines(documents, no_documents, rows):
     holders = defaultdict(set)
     key = lambda line: lowered(line.strip(SPACE))
@@ -43,6 +55,7 @@ def test_shared_lines(documents, no_documents, rows):
     assert sum(w[3] for w in want) > 0 and drop_shared_lines(no_documents).count() == 0
 
 
+@pytest.mark.usefixtures("filter_size")
 def test_repeated_passages(documents, no_documents, rows):
     first = {}
     texts = [(NO_ID if doc is None else doc, (text or "").encode()) for doc, text in rows]
@@ -60,6 +73,7 @@ def test_repeated_passages(documents, no_documents, rows):
     assert ordered(got) == ordered(want) and remove_repeated_passages(no_documents).count() == 0
 
 
+@pytest.mark.usefixtures("filter_size")
 def test_similar_documents(documents, no_documents, rows):
     for size, percent in ((4, 85), (5, 80)):
         sets, group = [shingle_set(text, size) for _, text in rows], list(range(len(rows)))
@@ -86,4 +100,10 @@ def test_benchmark_items_in_documents(spark, documents, no_documents, rows):
     table = spark.createDataFrame(items, "item_id long, text string")
     assert ordered(find_contaminated(documents, table).collect()) == ordered(want) and len(want) > 3
     assert ordered(find_contaminated(documents, table, items_per_pass=2).collect()) == ordered(want)
+    assert ordered(find_contaminated(documents, table, bytes_per_pass=200).collect()) == ordered(want)
     assert find_contaminated(no_documents, table).count() == find_contaminated(documents, table.limit(0)).count() == 0
+
+
+def test_the_filter_grows_with_the_hashes_up_to_its_bound():
+    sizes = [repeat_filter.block_bits(n) for n in (0, 10_000_000, 30_000_000, 60_000_000, 10 ** 12)]
+    assert sizes == sorted(sizes) and sizes[0] == repeat_filter.LEAST_BLOCK_BITS < sizes[2] < sizes[-1] == repeat_filter.MOST_BLOCK_BITS
