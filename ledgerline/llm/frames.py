@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import gc
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -12,6 +12,10 @@ from pyspark.sql import functions as F
 from ledgerline.session import run_folder
 
 
+# Folders that ``stored`` has written since each open ``stored_alone`` began.
+_PASSING: list[list[str]] = []
+
+
 def stored(df: DataFrame, name: str) -> DataFrame:
     """Write ``df`` to a fresh folder of the shared work folder and read it back.
 
@@ -19,11 +23,28 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     the executors that did it. What only that work needed is then released.
     """
     path = run_folder(df.sparkSession, name)
+    if _PASSING:
+        _PASSING[-1].append(path)
     df.write.option("compression", "zstd").parquet(path)
     release_unused(df.sparkSession)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def stored_alone(spark: SparkSession, make: Callable[[], DataFrame], name: str) -> DataFrame:
+    """Store the frame that ``make`` returns, and delete the folders that were stored on the way to it."""
+    made: list[str] = []
+    _PASSING.append(made)
+    try:
+        result = stored(make(), name)
+        made.pop()
+        return result
+    finally:
+        _PASSING.pop()
+        for folder in made:
+            path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder)
+            path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(path, True)
+
+
 def release_unused(spark: SparkSession) -> None:
     """Let Spark drop shuffle files and broadcasts that no frame refers to any more.
 

@@ -142,7 +142,7 @@ def link_similar(docs: DataFrame, words: int, percent: int, id_column: str = "do
             n, m = n.to_numpy(), m.to_numpy()
             needed = -(-percent * (n + m) // (100 + percent)) + 1 - np.maximum(-(-percent * n // 100), -(-percent * m // 100))
             common = [len(np.intersect1d(np.frombuffer(x, np.uint64), np.frombuffer(y, np.uint64), assume_unique=True))
-                      for x, y in zip(lists_a.to_pylist(), lists_b.to_pylist())]
+                      for x, y in ((x.as_py(), y.as_py()) for x, y in zip(lists_a, lists_b))]
             yield record_batch(a=a, b=b, doc_a=doc_a, doc_b=doc_b).filter(pa.array(np.array(common, np.int64) >= needed))
 
     def similar(pairs: DataFrame) -> DataFrame:

@@ -41,7 +41,8 @@ def cut_documents(docs: DataFrame, path: str, end_id: int = DOCUMENT_END, capaci
     end = np.array([end_id], "<u4").tobytes()
 
     def pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode = encoder(path).encode
+        words = encoder(path)
+        encode = words.encode
         for batch in batches:
             rows = []
             for doc, text in zip(batch.column(0).to_pylist(), batch.column(1)):
@@ -52,6 +53,7 @@ def cut_documents(docs: DataFrame, path: str, end_id: int = DOCUMENT_END, capaci
             names = ("doc_id", "piece", "start", "length", "ids_crc32")
             kinds = (pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.int64())
             yield record_batch(**{n: pa.array(c, k) for n, k, c in zip(names, kinds, zip(*rows) if rows else [()] * 5)})
+        words.clear()  # the process lives on, and later tasks of other kinds need the memory
 
     return docs.select(F.col(id_column).cast("long"), F.col(text_column)).mapInArrow(pieces, PIECES)
 
