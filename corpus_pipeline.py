@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from ledgerline.llm.decontaminate import find_contaminated
 from ledgerline.llm.encoding import tokenizer_path
-from ledgerline.llm.frames import stored, table
+from ledgerline.llm.frames import stored, stored_alone, table
 from ledgerline.llm.line_dedup import drop_shared_lines
 from ledgerline.llm.quality_rules import score_quality
 from ledgerline.llm.similar_documents import link_similar
@@ -43,10 +43,13 @@ def unshared_lines(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataF
 def distinct_documents(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
     """The document with the smallest id of each group of near copies: five-word shingles, similarity 0.8 or more."""
     rows = with_rows(docs)
-    groups = link_similar(rows, words=5, percent=80, id_column=ROW).select(F.col("doc_id").alias(ROW), "component_id")
     first = F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", ROW)).alias("first")
-    kept = groups.join(rows.select(ROW, "doc_id"), ROW).groupBy("component_id").agg(first).select(f"first.{ROW}")
-    return rows.join(stored(kept, "distinct-rows"), ROW, "left_semi").select(*docs.columns)
+
+    def first_of_each_group() -> DataFrame:
+        groups = link_similar(rows, words=5, percent=80, id_column=ROW).select(F.col("doc_id").alias(ROW), "component_id")
+        return groups.join(rows.select(ROW, "doc_id"), ROW).groupBy("component_id").agg(first).select(f"first.{ROW}")
+
+    return rows.join(stored_alone(spark, first_of_each_group, "distinct-rows"), ROW, "left_semi").select(*docs.columns)
 
 
 def without_benchmark(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
