@@ -3,6 +3,7 @@
 import pytest
 
 import corpus_pipeline
+from ledgerline.llm.frames import stored, stored_alone
 from tests.llm.conftest import PROSE, SHARED
 
 # Texts without common words.
@@ -48,3 +49,15 @@ def test_shared_lines_stay_in_the_document_with_the_largest_id(spark, base_dir):
     rows = [(8, f"{SHARED}\neight"), (None, f"{SHARED}\nnone"), (2, f"{SHARED}\ntwo"), (2, f"{SHARED}\nother")]
     want = [(8, f"{SHARED}\neight"), (None, "none"), (2, "two"), (2, "other")]
     assert kept(corpus_pipeline.unshared_lines, spark, rows, base_dir) == sorted(want, key=str)
+
+
+def test_only_the_result_of_a_step_stays_stored(spark):
+    before, passing = stored(spark.range(3), "before"), []
+
+    def double():
+        passing.append(stored(before.selectExpr("2 * id AS id"), "passing"))
+        return passing[0].filter("id > 0")
+
+    assert sorted(r.id for r in stored_alone(spark, double, "result").collect()) == [2, 4] and before.count() == 3
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(passing[0].inputFiles()[0])
+    assert not path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(path)
