@@ -7,9 +7,9 @@ starting with 9) read the group tables. Tables that a deployment lacks count as
 columns they feed are NULL.
 
 Every lookup is reduced to the columns the extract reads and de-duplicated before it is
-joined (the extract is distinct, so only sums must see all rows). Joins are grouped by
-key - policy number, then owner, then proposal, then party - so each lookup is shuffled
-once and the growing row set is re-shuffled only when the key changes.
+joined (the extract is distinct, so only sums must see all rows). What hangs on a policy's
+owner or proposal is joined to their keys alone and then brought to the policy, so the wide
+rows are joined and made distinct by policy number only, where they already are.
 """
 
 from __future__ import annotations
@@ -102,39 +102,23 @@ class ExtractInputs:
                    lk("quotes"), lk("agent_payees"), lk("client_addresses"))
 
 
-def summarize_covers(covers: DataFrame, with_dates: bool = False) -> DataFrame:
-    """One grouped pass over the cover lines per policy: issued-else-proposed totals
-    (``_sa``, ``_prem``, ``_single``) and the sets of distinct base-cover term tuples of
-    individual policies, issued (``_co``) and proposed (``_ct``).
+def summarize_covers(covers: DataFrame) -> DataFrame:
+    """Issued-else-proposed totals per policy (``_sa``, ``_prem``, ``_single``), in one grouped pass."""
+    measures = (("sa", "sumins"), ("prem", "instprem"), ("single", "singp"))
+    g = covers.groupBy(F.col("chdrnum").alias("_cv_chdrnum")).agg(*[
+        F.sum(F.when(F.col("cover_state") == state, F.col(c))).alias(f"_{tag}{n}")
+        for tag, state in (("i", ISSUED), ("p", PROPOSED)) for n, c in measures])
+    return g.select("_cv_chdrnum", *[F.coalesce(f"_i{n}", f"_p{n}").alias(f"_{n}") for n, _ in measures])
 
-    Sums see every row; the sets hold distinct values only (the extract is distinct), are
-    built map-side before the shuffle and stay as small as the distinct terms of a policy.
-    Group-scheme rows never enter the sets, so the group master scheme adds nothing to them.
-    """
-    fields = [F.col("prem_cess_term").alias("ppt"), F.col("risk_cess_term").alias("pt")]
-    if with_dates:
-        fields += [F.col("prem_cess_date").alias("pcd"), F.col("risk_cess_date").alias("rcd")]
-    base = (F.col("rider") == BASE_RIDER) & ~F.col("chdrnum").startswith(GROUP_PREFIX)
-    state = F.col("cover_state")
-
-    def total(col, st):
-        return F.sum(F.when(state == st, F.col(col)))
-
-    g = covers.groupBy(F.col("chdrnum").alias("_cv_chdrnum")).agg(
-        *[total(c, ISSUED).alias(f"_i{n}") for n, c in (("sa", "sumins"), ("prem", "instprem"), ("single", "singp"))],
-        *[total(c, PROPOSED).alias(f"_p{n}") for n, c in (("sa", "sumins"), ("prem", "instprem"), ("single", "singp"))],
-        F.collect_set(F.when(base & (state == ISSUED), F.struct(*fields))).alias("_co_set"),
-        F.collect_set(F.when(base & (state == PROPOSED), F.struct(*fields))).alias("_ct_set"))
-    return g.select("_cv_chdrnum", *[F.coalesce(f"_i{n}", f"_p{n}").alias(f"_{n}") for n in ("sa", "prem", "single")],
-                    "_co_set", "_ct_set")
 
+def base_terms(covers: DataFrame, state: str, tag: str, with_dates: bool = False) -> DataFrame:
+    """Distinct base-cover terms of individual policies in one cover state, named by ``tag``.
 
-def _explode_terms(df: DataFrame, tag: str, with_dates: bool) -> DataFrame:
-    """One row per distinct base-cover tuple of ``tag`` (one NULL row when there is none)."""
-    names = ["ppt", "pt"] + (["pcd", "rcd"] if with_dates else [])
-    item = F.explode_outer(F.when(F.size(f"_{tag}_set") > 0, F.col(f"_{tag}_set"))).alias(f"_{tag}")
-    return df.select("*", item).select("*", *[F.col(f"_{tag}.{n}").alias(f"_{tag}_{n}") for n in names]).drop(
-        f"_{tag}", f"_{tag}_set")
+    Group-scheme rows are left out, so the group master scheme adds nothing.
+    """
+    columns = {"ppt": "prem_cess_term", "pt": "risk_cess_term"} | ({"pcd": "prem_cess_date", "rcd": "risk_cess_date"} if with_dates else {})
+    base = (F.col("rider") == BASE_RIDER) & ~F.col("chdrnum").startswith(GROUP_PREFIX) & (F.col("cover_state") == state)
+    return covers.filter(base).select(F.col("chdrnum").alias(f"_{tag}_chdrnum"), *[F.col(c).alias(f"_{tag}_{n}") for n, c in columns.items()]).distinct()
 
 
 # The extract's names of a branch's own code and name; its other attributes keep theirs.
@@ -257,22 +241,79 @@ def route_group_policies(x: "ExtractInputs") -> DataFrame:
         display_date(F.coalesce("_hp_conv", "_gd_date")).alias("conversion_dt")).distinct()
 
 
+def owner_attributes(x: "ExtractInputs", extended: bool = False) -> DataFrame:
+    """Per policy number and owner (``_ow_chdrnum``, ``_ow_client``), what the extract takes from the owner; distinct."""
+    contact = ([full_name("lgivname", "lsurname").alias("client_name"), clean_phone("cltphone01").alias("cltphone01_clean"),
+                clean_phone("cltphone02").alias("cltphone02_clean"), clean_email("rinternet").alias("rinternet_clean")]
+               if extended else [])
+    pf = x.clients.select(F.col("clntnum").alias("_pf_clntnum"), "marryd", "cltsex",
+                          display_date(decode_packed_date("cltdob")).alias("cltdob"),
+                          F.col("occpcode").alias("occupation_code"),
+                          clean_phone("rmblphone").alias("rmblphone_clean"),
+                          clean_identifier("zpanno").alias("zpanno_clean"), *contact).distinct()
+    zc = (top_per_key(x.income_history, ["clntnum"], [F.col("datime").desc_nulls_first()])
+          .select(F.col("clntnum").alias("_zc_clntnum"), F.col("zyearinc01").alias("_zc_income")).distinct())
+    owned = (x.policies.select(F.col("chdrnum").alias("_ow_chdrnum"), F.col("cownnum").alias("_ow_client")).dropna()
+             .join(pf, F.col("_ow_client") == F.col("_pf_clntnum"), "left")
+             .join(zc, F.col("_ow_client") == F.col("_zc_clntnum"), "left"))
+    if extended:
+        occ = _valid_descriptions(x.code_descriptions, x.code_items, **OCCUPATION_CODES).select(
+            F.col("descitem").alias("_oc_item"), F.col("longdesc").alias("occupation"))
+        addresses = x.client_addresses.select(F.col("clntnum").alias("_ad_client"), "cltaddr04", "cltaddr05", "cltpcode").distinct()
+        owned = (owned.join(addresses, F.col("_ow_client") == F.col("_ad_client"), "left")
+                 .join(occ, F.col("occupation_code") == F.col("_oc_item"), "left"))
+    return owned.drop("_pf_clntnum", "_zc_clntnum", "_ad_client", "_oc_item").distinct()
+
+
+def proposal_attributes(x: "ExtractInputs", extended: bool = False) -> DataFrame:
+    """Per policy number (``_pr_chdrnum``), what the extract takes from its newest proposal and the insured party."""
+    app_dates = ([display_date("proposal_dt").alias("login_dt"),
+                  display_date("proposal_received_dt").alias("proposal_received_dt")] if extended else [])
+    pa = x.applications.select(F.col("pos_application_no").alias("_pa_no"), F.col("pos_application_rk").alias("_pa_rk"),
+                               "application_status_rk", *app_dates).distinct()
+    amap = x.application_channels.select(F.col("app_no").alias("_am_no"), F.col("channel").alias("_am_channel")).distinct()
+    cpx = (x.party_roles.filter(F.col("party_role_rk") == INSURED_ROLE)
+           .select(F.col("pos_application_rk").alias("_cpx_rk"), F.col("party_rk").alias("_cpx_party")).distinct())
+    cp = x.parties.select(F.col("party_rk").alias("_cp_party"), F.col("yearly_income").alias("_cp_yearly")).distinct()
+    cpd = x.party_details.select(F.col("party_rk").alias("_cpd_party"), F.col("annual_income").alias("_cpd_annual")).distinct()
+    j = newest_proposal_numbers(x.applications, x.receipts).withColumnRenamed("chdrnum", "_pr_chdrnum")
+    # A policy without a proposal has none of the following keys.
+    j = left_join_spread(j, pa, "_app_no", "_pa_no", by="_pr_chdrnum")
+    j = left_join_spread(j, amap, "_app_no", "_am_no", by="_pr_chdrnum")
+    j = left_join_spread(j, cpx, "_pa_rk", "_cpx_rk", by="_pr_chdrnum")
+    if extended:
+        quotes = (top_per_key(x.quotes.filter(F.col("status_rk").isin(*REPORTED_QUOTE_STATUSES)), ["pos_application_rk"],
+                              [F.col("record_created_dt").desc_nulls_first(), F.col("quote_rk").asc_nulls_last()])
+                  .select(F.col("pos_application_rk").alias("_qt_rk"), F.col("lead_id").alias("quote_lead_id")).distinct())
+        j = left_join_spread(j, quotes, "_pa_rk", "_qt_rk", by="_pr_chdrnum")
+    j = left_join_spread(j, cp, "_cpx_party", "_cp_party", by="_pr_chdrnum")
+    j = left_join_spread(j, cpd, "_cpx_party", "_cpd_party", by="_pr_chdrnum")
+    return j.select("_pr_chdrnum", "_app_no", "application_status_rk", "_am_no", "_am_channel", "_cp_yearly", "_cpd_annual",
+                    *(["login_dt", "proposal_received_dt", "quote_lead_id"] if extended else []))
+
+
 def build_extract(x: ExtractInputs, include_filtered: bool = False, extended: bool = False) -> DataFrame:
     cd = x.policies.select("chdrnum", "ptdate", "statcode", "cnttype", "billfreq", "billchnl", "cownnum",
                            "tranno", "agntnum")
 
-    cover_summary = summarize_covers(x.cover_lines, with_dates=extended)
+    cover_summary = summarize_covers(x.cover_lines)
     cop = x.policy_channels.select(F.col("chdrnum").alias("_cop_no"), F.col("channel").alias("_cop_channel"),
                                    F.col("sub_channel").alias("_cop_sub")).distinct()
     nri = (top_per_key(x.residency_history, ["chdrnum"], [F.col("datime").desc_nulls_first()])
            .select(F.col("chdrnum").alias("_nri_chdrnum"), F.col("nriflag").alias("nri")).distinct())
-    pa1 = newest_proposal_numbers(x.applications, x.receipts).withColumnRenamed("chdrnum", "_pa1_chdrnum")
+    issued, proposed = (base_terms(x.cover_lines, state, tag, extended) for state, tag in ((ISSUED, "co"), (PROPOSED, "ct")))
+    owners, proposals = owner_attributes(x, extended), proposal_attributes(x, extended)
+    # Owners are compared as a range too, so that the policy number stays the only key.
+    same_owner = F.col("cownnum").between(F.col("_ow_client"), F.col("_ow_client"))
 
     j = (join_policy_dates_and_group_sources(cd, x)
          .join(cover_summary, F.col("chdrnum") == F.col("_cv_chdrnum"), "left")
+         .join(issued, F.col("chdrnum") == F.col("_co_chdrnum"), "left")
+         .join(proposed, F.col("chdrnum") == F.col("_ct_chdrnum"), "left")
          .join(cop, F.col("chdrnum") == F.col("_cop_no"), "left")
          .join(nri, F.col("chdrnum") == F.col("_nri_chdrnum"), "left")
-         .join(pa1, F.col("chdrnum") == F.col("_pa1_chdrnum"), "left"))
+         .join(owners, (F.col("chdrnum") == F.col("_ow_chdrnum")) & same_owner, "left")
+         .join(proposals, F.col("chdrnum") == F.col("_pr_chdrnum"), "left"))
     if x.branch_status is not None:
         j = j.join(x.branch_status, F.col("chdrnum") == F.col("_lg_chdrnum"), "left")
     else:
@@ -288,51 +329,9 @@ def build_extract(x: ExtractInputs, include_filtered: bool = False, extended: bo
     j = (j.join(hier, F.col("agntnum") == F.col("_h_agent"), "left")
          .join(prodm, F.col("cnttype") == F.col("_p_cnttype"), "left"))
 
-    contact = ([full_name("lgivname", "lsurname").alias("client_name"), clean_phone("cltphone01").alias("cltphone01_clean"),
-                clean_phone("cltphone02").alias("cltphone02_clean"), clean_email("rinternet").alias("rinternet_clean")]
-               if extended else [])
-    pf = x.clients.select(F.col("clntnum").alias("_pf_clntnum"), "marryd", "cltsex",
-                          display_date(decode_packed_date("cltdob")).alias("cltdob"),
-                          F.col("occpcode").alias("occupation_code"),
-                          clean_phone("rmblphone").alias("rmblphone_clean"),
-                          clean_identifier("zpanno").alias("zpanno_clean"), *contact).distinct()
-    zc = (top_per_key(x.income_history, ["clntnum"], [F.col("datime").desc_nulls_first()])
-          .select(F.col("clntnum").alias("_zc_clntnum"), F.col("zyearinc01").alias("_zc_income")).distinct())
-    j = (j.join(pf, F.col("cownnum") == F.col("_pf_clntnum"), "left")
-         .join(zc, F.col("cownnum") == F.col("_zc_clntnum"), "left"))
-
-    app_dates = ([display_date("proposal_dt").alias("login_dt"),
-                  display_date("proposal_received_dt").alias("proposal_received_dt")] if extended else [])
-    pa = x.applications.select(F.col("pos_application_no").alias("_pa_no"), F.col("pos_application_rk").alias("_pa_rk"),
-                               "application_status_rk", *app_dates).distinct()
-    amap = x.application_channels.select(F.col("app_no").alias("_am_no"), F.col("channel").alias("_am_channel")).distinct()
-    # A policy without a proposal has none of the following keys.
-    j = left_join_spread(j, pa, "_app_no", "_pa_no", by="chdrnum")
-    j = left_join_spread(j, amap, "_app_no", "_am_no", by="chdrnum")
-
-    cpx = (x.party_roles.filter(F.col("party_role_rk") == INSURED_ROLE)
-           .select(F.col("pos_application_rk").alias("_cpx_rk"), F.col("party_rk").alias("_cpx_party")).distinct())
-    cp = x.parties.select(F.col("party_rk").alias("_cp_party"), F.col("yearly_income").alias("_cp_yearly")).distinct()
-    cpd = x.party_details.select(F.col("party_rk").alias("_cpd_party"), F.col("annual_income").alias("_cpd_annual")).distinct()
-    j = left_join_spread(j, cpx, "_pa_rk", "_cpx_rk", by="chdrnum")
-    j = left_join_spread(j, cp, "_cpx_party", "_cp_party", by="chdrnum")
-    j = left_join_spread(j, cpd, "_cpx_party", "_cpd_party", by="chdrnum")
-
     if extended:
-        occ = _valid_descriptions(x.code_descriptions, x.code_items, **OCCUPATION_CODES).select(
-            F.col("descitem").alias("_oc_item"), F.col("longdesc").alias("occupation"))
         payees = x.agent_payees.select(F.col("agntnum").alias("_al_agent"), "payclt").distinct()
-        addresses = x.client_addresses.select(F.col("clntnum").alias("_ad_client"), "cltaddr04", "cltaddr05", "cltpcode").distinct()
-        quotes = (top_per_key(x.quotes.filter(F.col("status_rk").isin(*REPORTED_QUOTE_STATUSES)), ["pos_application_rk"],
-                              [F.col("record_created_dt").desc_nulls_first(), F.col("quote_rk").asc_nulls_last()])
-                  .select(F.col("pos_application_rk").alias("_qt_rk"), F.col("lead_id").alias("quote_lead_id")).distinct())
-        j = (j.join(occ, F.col("occupation_code") == F.col("_oc_item"), "left")
-             .join(payees, F.col("agntnum") == F.col("_al_agent"), "left")
-             .join(addresses, F.col("cownnum") == F.col("_ad_client"), "left"))
-        j = left_join_spread(j, quotes, "_pa_rk", "_qt_rk", by="chdrnum")
-
-    # Base-cover tuples are carried as small sets through the joins and paired only here.
-    j = _explode_terms(_explode_terms(j, "co", extended), "ct", extended)
+        j = j.join(payees, F.col("agntnum") == F.col("_al_agent"), "left")
 
     def paid_to(col):
         return display_date(decode_packed_date(col))

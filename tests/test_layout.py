@@ -54,3 +54,26 @@ def test_extract_joins_bucketed_tables_without_shuffle(spark, odd):
             if depth(line) < inner:
                 inner = depth(line)
                 assert "Exchange" not in line
+
+
+def test_policy_rows_are_shuffled_once(spark, odd):
+    """The extract's wide rows move by policy number only; owners and proposals are brought to them."""
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        x = extract.ExtractInputs.from_tables(SourceTables(spark, odd))
+        x.agent_hierarchy, x.products = F.broadcast(x.agent_hierarchy), F.broadcast(x.products)
+        buf = io.StringIO()
+        with redirect_stdout(buf):
+            extract.build_extract(x).explain()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    lines = buf.getvalue().splitlines()
+    depth = lambda line: len(re.match(r"[ :|+-]*", line).group())
+    at = next(n for n, line in enumerate(lines) if "FileScan" in line and "statcode" in line)
+    inner, above = depth(lines[at]), []
+    for line in reversed(lines[:at]):
+        if depth(line) < inner:
+            inner = depth(line)
+            above.append(line)
+    assert sum("Exchange" in line for line in above) == 1 and any("SortMergeJoin" in line for line in above)
