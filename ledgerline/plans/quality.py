@@ -57,16 +57,12 @@ def classify_packed_values(tables: dict[str, DataFrame]) -> DataFrame:
 def quarantine_and_count(classified: DataFrame, store: TableStore) -> DataFrame:
     """Store the invalid values and return the counts by kind of every packed date column.
 
-    One pass over each table groups its values, all valid ones together; both results come from
-    these few groups. A column of an empty table has zeros.
+    The quarantine has a row for each invalid value, repeats included. A column of an empty table has zeros.
     """
     kinds = ("null", "sentinel", "valid", "invalid")
-    with store.staging():
-        seen = store.stage(classified.groupBy("table_name", "column_name", "kind", F.when(F.col("kind") == "invalid", F.col("value")).alias("value"))
-                           .agg(F.count("*").alias("copies")), "packed_dates")
-        store.create_table_as(seen.filter(F.col("kind") == "invalid").drop("kind"), "packed_date_quarantine")
-        counts = {(r.table_name, r.column_name, r.kind): r.n for r in
-                  seen.groupBy("table_name", "column_name", "kind").agg(F.sum("copies").alias("n")).collect()}
+    store.create_table_as(classified.filter(F.col("kind") == "invalid").drop("kind"), "packed_date_quarantine")
+    counts = {(r.table_name, r.column_name, r.kind): r.n for r in
+              classified.groupBy("table_name", "column_name", "kind").agg(F.count("*").alias("n")).collect()}
     rows = [(*column, *(counts.get((*column, kind), 0) for kind in kinds)) for column in PACKED_DATE_COLUMNS]
     return classified.sparkSession.createDataFrame(
         rows, "table_name string, column_name string, " + ", ".join(f"{kind}_count long" for kind in kinds))
@@ -128,7 +124,7 @@ def individual_paid_to_dates(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def packed_date_audit(spark: SparkSession, base_dir: str) -> DataFrame:
     """Null, sentinel, valid and invalid counts of every packed date column; invalid values
-    are written to a quarantine table in the same pass."""
+    are written to a quarantine table."""
     t = SourceTables(spark, base_dir)
     classified = classify_packed_values({name: getattr(t, name) for name, _ in PACKED_DATE_COLUMNS})
     return quarantine_and_count(classified, TableStore(spark))
