@@ -39,30 +39,33 @@ def count_broken_links(tables: dict[str, DataFrame]) -> DataFrame:
     """Per link: source rows, those without a value, those whose value the target lacks, and
     how many such values there are. A link of an empty table has zeros.
 
-    Values are counted before they are joined, so a value that many rows share is one row.
+    Sources and target of the links to one column are counted together by value: a value that many
+    rows share is one row, and no join is needed. Each column is read on its own, so that a task
+    holds the values of one column only.
     """
-    def column(name: str) -> DataFrame:
-        table, col = name.split(".")
-        return tables[table].select(F.col(col).cast("string").alias("value"))
+    targets = list(dict.fromkeys(target for _, target in SOURCE_LINKS))
+    sources = [[s for s, t in SOURCE_LINKS if t == target] for target in targets]
+    places = range(max(map(len, sources)))
 
+    def column(name: str, target: int, place: int) -> DataFrame:
+        """The column's values with the numbers of their link; the target itself has place -1."""
+        table, col = name.split(".")
+        return tables[table].select(F.lit(target).alias("target"), F.col(col).cast("string").alias("value"), F.lit(place).alias("place"))
+
+    read = [column(name, n, place) for n, target in enumerate(targets) for place, name in enumerate([target, *sources[n]], -1)]
+    counted = reduce(DataFrame.unionByName, read).groupBy("target", "value").agg(
+        *[F.count(F.when(F.col("place") == place, 1)).alias(f"n{place}") for place in (-1, *places)])
+    lost = F.col("value").isNotNull() & (F.col("n-1") == 0)
+    measures = {"row_count": lambda n: F.sum(n), "null_count": lambda n: F.sum(F.when(F.col("value").isNull(), n)),
+                "unmatched_count": lambda n: F.sum(F.when(lost, n)), "unmatched_values": lambda n: F.count(F.when(lost & (n > 0), 1))}
+    totals = counted.groupBy("target").agg(*[
+        F.struct(*[total(F.col(f"n{place}")).alias(name) for name, total in measures.items()]).alias(f"link{place}") for place in places])
+    links = [(s, t, targets.index(t), sources[targets.index(t)].index(s)) for s, t in SOURCE_LINKS]
     spark = next(iter(tables.values())).sparkSession
-    by_table: dict[str, list[tuple[str, str]]] = {}
-    for source, target in SOURCE_LINKS:
-        by_table.setdefault(source.split(".")[0], []).append((source, target))
-    used = []
-    for table, links in by_table.items():
-        cells = ", ".join(f"'{s}', '{t}', cast(`{s.split('.')[1]}` as string)" for s, t in links)
-        used.append(tables[table].selectExpr(f"stack({len(links)}, {cells}) as (source, target, value)"))
-    counted = reduce(DataFrame.unionByName, used).groupBy("source", "target", "value").agg(F.count(F.lit(1)).alias("_n"))
-    known = reduce(DataFrame.unionByName, [
-        column(t).filter(F.col("value").isNotNull()).withColumn("target", F.lit(t)) for t in dict(map(reversed, SOURCE_LINKS))
-    ]).distinct().withColumn("_known", F.lit(True))
-    lost = F.col("value").isNotNull() & F.col("_known").isNull()
-    totals = counted.join(known, ["target", "value"], "left").groupBy("source", "target").agg(
-        F.sum("_n").alias("row_count"), F.sum(F.when(F.col("value").isNull(), F.col("_n"))).alias("null_count"),
-        F.sum(F.when(lost, F.col("_n"))).alias("unmatched_count"), F.count(F.when(lost, 1)).alias("unmatched_values"))
-    return (spark.createDataFrame(SOURCE_LINKS, "source string, target string").join(totals, ["source", "target"], "left")
-            .na.fill(0, ["row_count", "null_count", "unmatched_count", "unmatched_values"]))
+    found = totals.select("target", F.posexplode(F.array(*[f"link{place}" for place in places])).alias("place", "link")).select(
+        F.col("target").alias("_target"), F.col("place").alias("_place"), "link.*")
+    return (spark.createDataFrame(links, "source string, target string, _target int, _place int")
+            .join(found, ["_target", "_place"], "left").drop("_target", "_place").na.fill(0, list(measures)))
 
 
 def explain_exclusions(x: ExtractInputs) -> DataFrame:

@@ -1,6 +1,8 @@
 """The audits around an extract run and the branch scorecard, against plain computations."""
 
+import io
 from collections import defaultdict
+from contextlib import redirect_stdout
 from decimal import Decimal
 
 import pytest
@@ -33,6 +35,19 @@ def test_broken_links_are_counted(spark, folder):
     assert {(r[0], r[1]): tuple(r[2:]) for r in audits.source_link_audit(spark, folder).collect()} == want
 
 
+def test_links_are_counted_without_joining_values(spark, sf001):
+    """Values are only grouped: the one join is that of the short list of links."""
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        buf = io.StringIO()
+        with redirect_stdout(buf):
+            audits.source_link_audit(spark, sf001).explain()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    assert buf.getvalue().count("Join") == 1
+
+
 def test_links_of_empty_tables_are_listed(spark):
     names = {end.split(".")[0] for link in audits.SOURCE_LINKS for end in link}
     empty = {n: spark.createDataFrame([], SCHEMAS.get(n) or LOOKUP_SCHEMAS[n]) for n in names}
