@@ -26,14 +26,14 @@ from ledgerline.llm.frames import record_batch, stored, table
 
 KINDS = ("email", "ip", "card", "phone")
 
-# Examples that train the trees at most, and those that set the thresholds; both chosen by hash.
-TRAINING_EXAMPLES = 20_000
 TREES = 12
 TREE_DEPTH = 3
 # Of the spans added above a kind's threshold, the share that must be good on unseen documents.
 WANTED_PRECISION = 0.99
 # Examples of a kind without which nothing is added to it.
 LEAST_EXAMPLES = 20
+# Steps of the score at which a threshold may stand, so that all examples are counted in a short table.
+SCORE_STEPS = 10_000
 
 _DOMAIN = re.compile(r"[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++")
 _IP = re.compile(r"(?<![0-9])[0-9]++\.[0-9]++\.[0-9]++\.[0-9]++")
@@ -184,11 +184,11 @@ class BoostedTrees:
         return 1 / (1 + np.exp(-2 * margin))
 
 
-def fit_judge(docs: DataFrame, examples: int = TRAINING_EXAMPLES) -> tuple[BoostedTrees | None, dict[int, float]]:
+def fit_judge(docs: DataFrame) -> tuple[BoostedTrees | None, dict[int, float]]:
     """Trees learned from the texts, and the least score of every kind that may be added.
 
-    Both come from about ``examples`` labelled spans at most, equal ones being one with more weight,
-    chosen by a hash: those of four fifths of the documents train the trees, the others set the thresholds.
+    Both come from all labelled spans, equal ones being one with more weight: those of four fifths
+    of the documents, chosen by a hash, train the trees, and all others set the thresholds.
     Without enough of either class there are no trees, and only strict findings count.
     """
 
@@ -202,28 +202,26 @@ def fit_judge(docs: DataFrame, examples: int = TRAINING_EXAMPLES) -> tuple[Boost
     found = stored(docs.filter("text != ''").select("text", F.pmod(F.xxhash64("text"), F.lit(5)) > 0)
                    .mapInArrow(label, "seen boolean, good double, features array<double>").groupBy("seen", "good", "features")
                    .agg(F.count("*").alias("n"), (1 + F.log(F.count("*"))).alias("weight")), "span-examples")
-    number = found.count()
-    if number > examples:
-        found = found.filter(F.pmod(F.xxhash64("features"), F.lit(number)) < examples)
     training = found.filter("seen").select("good", "n", "weight", array_to_vector("features").alias("features"))
     classes = {r.good: r.n for r in training.groupBy("good").agg(F.sum("n").alias("n")).collect()}
     if min(classes.get(0.0, 0), classes.get(1.0, 0)) < LEAST_EXAMPLES:
         return None, {}
     trees = BoostedTrees(GBTClassifier(labelCol="good", weightCol="weight", maxIter=TREES, maxDepth=TREE_DEPTH, stepSize=0.3, seed=7).fit(training))
-    unseen = found.filter("not seen").select("good", "n", "features").toPandas()  # a fifth of the bounded sample
+
+    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            features = np.array(batch.column("features").to_pylist()).reshape(-1, len(FEATURES))
+            yield record_batch(kind=pa.array(features[:, 0].astype(np.int32)), score=pa.array(trees.scores(features)),
+                               n=batch.column("n"), good=batch.column("good"))
+
+    steps = (found.filter("not seen").select("good", "n", "features").mapInArrow(score, "kind int, score double, n long, good double")
+             .groupBy("kind", F.floor(F.col("score") * SCORE_STEPS).alias("step"))
+             .agg(F.min("score").alias("score"), F.sum("n").alias("n"), F.sum(F.col("n") * F.col("good")).alias("right")).toPandas())
     least = {}
-    if len(unseen):
-        features = np.array(unseen.features.tolist())
-        scores = trees.scores(features)
-        for kind in range(len(KINDS)):
-            order = np.flatnonzero(features[:, 0] == kind)
-            order = order[np.argsort(-scores[order], kind="stable")]
-            number, ranked = unseen.n.to_numpy()[order], scores[order]
-            right = np.cumsum(number * unseen.good.to_numpy()[order])
-            # Only the end of a run of equal scores can be a threshold.
-            enough = (right >= WANTED_PRECISION * np.cumsum(number)) & (np.diff(ranked, append=-1) < 0)
-            if number.sum() >= LEAST_EXAMPLES and enough.any():
-                least[kind] = max(0.5, float(ranked[np.flatnonzero(enough)[-1]]))
+    for kind, ranked in steps.sort_values("score", ascending=False).groupby("kind"):
+        enough = ranked.score[ranked.right.cumsum() >= WANTED_PRECISION * ranked.n.cumsum()]
+        if ranked.n.sum() >= LEAST_EXAMPLES and len(enough):
+            least[kind] = max(0.5, float(enough.iloc[-1]))
     return trees, least
 
 
@@ -244,7 +242,7 @@ def chosen_spans(text: str, score: Callable[[np.ndarray], np.ndarray] | None, le
     return strict, sorted(strict + added)
 
 
-def find_personal_data(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", examples: int = TRAINING_EXAMPLES,
+def find_personal_data(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text",
                        with_text: bool = False) -> DataFrame:
     """``doc_id`` and the arrays ``strict`` and ``spans`` of (kind, start, end) for every document.
 
@@ -253,7 +251,7 @@ def find_personal_data(docs: DataFrame, id_column: str = "doc_id", text_column:
     ignored. Long texts are read whole, in time that grows with their length.
     """
     texts = docs.select(F.col(id_column).alias("doc_id"), F.coalesce(F.col(text_column), F.lit("")).alias("text"))
-    trees, least = fit_judge(texts, examples)
+    trees, least = fit_judge(texts)
     kind = pa.struct([("kind", pa.string()), ("start", pa.int64()), ("end", pa.int64())])
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

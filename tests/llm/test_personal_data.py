@@ -5,7 +5,9 @@ import re
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
+from ledgerline.llm import personal_data
 from ledgerline.llm.personal_data import KINDS, chosen_spans, find_personal_data, fit_judge, passes_luhn, strict_spans
 
 
@@ -59,6 +61,30 @@ def test_trees_add_loosely_written_findings_and_leave_numbers_alone(spark, texts
     assert find_personal_data(no_documents).count() == 0
 
 
+def test_trees_learn_from_every_example(spark, monkeypatch):
+    """Over 20,000 different examples, from made-up numbers and addresses."""
+    chosen = random.Random(3)
+    made = [f"{'7' * chosen.randint(0, 20)} a{''.join(chosen.choices('abc.-0123456789', k=chosen.randint(5, 40)))}@mail.example.com" for _ in range(9000)]
+    docs = spark.createDataFrame([(t,) for t in made], "text string")
+    taught = {}
+
+    class Learner:
+        def __init__(self, **_):
+            pass
+
+        def fit(self, training):
+            taught.update({r.good: (r.rows, r.n) for r in training.groupBy("good").agg(F.count("*").alias("rows"), F.sum("n").alias("n")).collect()})
+            raise InterruptedError
+
+    monkeypatch.setattr(personal_data, "GBTClassifier", Learner)
+    with pytest.raises(InterruptedError):
+        fit_judge(docs)
+    seen = [r.text for r in docs.filter(F.pmod(F.xxhash64("text"), F.lit(5)) > 0).collect()]
+    examples = [(good, tuple(features)) for text in seen for good, features in personal_data._examples(text)]
+    assert len(set(examples)) > 20_000
+    assert taught == {good: (len({e for e in examples if e[0] == good}), sum(e[0] == good for e in examples)) for good in taught}
+
+
 def test_long_runs_are_read_in_linear_time():
     for text in ("a" * 2_000_000, "1" * 2_000_000, "1." * 1_000_000, "a@" * 500_000, "+1" * 500_000, "user@mail.example.com " * 50_000):
         strict, spans = chosen_spans(text, lambda features: np.zeros(len(features)), dict.fromkeys(range(4), 0.5))
