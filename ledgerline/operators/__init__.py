@@ -5,11 +5,11 @@ from ledgerline.operators.enrich import (
     coalesce_pairs, flag_known, key_spine, rollup_with_fallback,
 )
 from ledgerline.operators.history import flag_validity, history_segments, resolve_effective, resolve_from_segments
-from ledgerline.operators.joins import left_join_spread
+from ledgerline.operators.joins import distinct_by_key, left_join_spread
 from ledgerline.operators.ranking import top_per_key
 
 __all__ = [
     "coalesce_pairs", "first_touch", "flag_known", "flag_validity",
-    "history_segments", "key_spine", "left_join_spread", "resolve_effective", "resolve_from_segments", "rollup_with_fallback", "rule_cascade",
+    "history_segments", "key_spine", "distinct_by_key", "left_join_spread", "resolve_effective", "resolve_from_segments", "rollup_with_fallback", "rule_cascade",
     "top_per_key",
 ]

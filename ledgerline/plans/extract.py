@@ -24,7 +24,7 @@ from ledgerline.functions import (
     clean_email, clean_identifier, clean_phone, decode_packed_date, decode_short_date, display_date, full_name,
     positive_or_fallback,
 )
-from ledgerline.operators import left_join_spread, top_per_key
+from ledgerline.operators import distinct_by_key, left_join_spread, top_per_key
 from ledgerline.plans.attribution import build_attribution
 from ledgerline.plans.covers import BASE_RIDER, GROUP_PREFIX, ISSUED, PROPOSED
 from ledgerline.plans.links import latest_applications, latest_receipts
@@ -103,12 +103,23 @@ class ExtractInputs:
 
 
 def summarize_covers(covers: DataFrame) -> DataFrame:
-    """Issued-else-proposed totals per policy (``_sa``, ``_prem``, ``_single``), in one grouped pass."""
+    """Issued-else-proposed totals per policy (``_sa``, ``_prem``, ``_single``), in one grouped pass.
+
+    Amounts are added in hundredths, by their upper and lower 32 bits: such sums are exact, and move
+    in a fraction of the bytes of decimal ones.
+    """
     measures = (("sa", "sumins"), ("prem", "instprem"), ("single", "singp"))
+    cents = {c: (F.col(c) * 100).cast("long") for _, c in measures}
+    halves = {"hi": lambda v: F.shiftright(v, 32), "lo": lambda v: v.bitwiseAND(F.lit(0xFFFFFFFF))}
     g = covers.groupBy(F.col("chdrnum").alias("_cv_chdrnum")).agg(*[
-        F.sum(F.when(F.col("cover_state") == state, F.col(c))).alias(f"_{tag}{n}")
-        for tag, state in (("i", ISSUED), ("p", PROPOSED)) for n, c in measures])
-    return g.select("_cv_chdrnum", *[F.coalesce(f"_i{n}", f"_p{n}").alias(f"_{n}") for n, _ in measures])
+        F.sum(F.when(F.col("cover_state") == state, half(cents[c]))).alias(f"_{tag}{n}_{at}")
+        for tag, state in (("i", ISSUED), ("p", PROPOSED)) for n, c in measures for at, half in halves.items()])
+
+    def total(name: str) -> F.Column:
+        whole = F.col(f"{name}_hi").cast("decimal(20,0)") * F.lit(1 << 32).cast("decimal(10,0)") + F.col(f"{name}_lo")
+        return (whole * F.lit("0.01").cast("decimal(2,2)")).cast("decimal(28,2)")
+
+    return g.select("_cv_chdrnum", *[F.coalesce(total(f"_i{n}"), total(f"_p{n}")).alias(f"_{n}") for n, _ in measures])
 
 
 def base_terms(covers: DataFrame, state: str, tag: str, with_dates: bool = False) -> DataFrame:
@@ -118,7 +129,8 @@ def base_terms(covers: DataFrame, state: str, tag: str, with_dates: bool = False
     """
     columns = {"ppt": "prem_cess_term", "pt": "risk_cess_term"} | ({"pcd": "prem_cess_date", "rcd": "risk_cess_date"} if with_dates else {})
     base = (F.col("rider") == BASE_RIDER) & ~F.col("chdrnum").startswith(GROUP_PREFIX) & (F.col("cover_state") == state)
-    return covers.filter(base).select(F.col("chdrnum").alias(f"_{tag}_chdrnum"), *[F.col(c).alias(f"_{tag}_{n}") for n, c in columns.items()]).distinct()
+    terms = covers.filter(base).select(F.col("chdrnum").alias(f"_{tag}_chdrnum"), *[F.col(c).alias(f"_{tag}_{n}") for n, c in columns.items()])
+    return distinct_by_key(terms, f"_{tag}_chdrnum")
 
 
 # The extract's names of a branch's own code and name; its other attributes keep theirs.
@@ -133,10 +145,10 @@ def branch_status_by_policy(attribution: DataFrame, bank_branches: DataFrame, ex
     extra = ["lg_cd"] if extended else []
     battrs = [F.col(c).alias(BRANCH_NAMES.get(c, c)) for c in BRANCH_ATTRIBUTES] if extended else []
     reps = attribution.select("chdrnum", "repnum", *extra).distinct()
-    br = bank_branches.select(F.col("lg_code"), F.col("status"), *battrs).distinct()
+    br = distinct_by_key(bank_branches.select(F.col("lg_code"), F.col("status"), *battrs), "lg_code")
     out = ["status"] + (["lg_cd", *BRANCH_COLUMNS] if extended else [])
-    return (reps.join(br, F.col("repnum") == F.col("lg_code"), "left")
-            .select(F.col("chdrnum").alias("_lg_chdrnum"), *out).distinct())
+    found = reps.join(br, F.col("repnum") == F.col("lg_code"), "left").select(F.col("chdrnum").alias("_lg_chdrnum"), *out)
+    return distinct_by_key(found, "_lg_chdrnum")
 
 
 def classify_channel(app_channel: F.Column, app_mapped: F.Column, policy_channel: F.Column,
@@ -202,17 +214,16 @@ def join_policy_dates_and_group_sources(cd: DataFrame, x: "ExtractInputs") -> Da
     """Policy rows joined to their decoded issue dates and the group-scheme sources: billing
     for the same transaction, terms, main-member paid-to date, the highest plan's sum
     assured (not for HRI / HRN products) and the conversion transaction's date."""
-    gc = x.group_billing.select(F.col("chdrnum").alias("_gc_chdrnum"), F.col("tranno").alias("_gc_tranno"),
-                                F.col("billfreq").alias("_gc_billfreq"), F.col("billchnl").alias("_gc_billchnl")).distinct()
+    gc = distinct_by_key(x.group_billing.select(F.col("chdrnum").alias("_gc_chdrnum"), F.col("tranno").alias("_gc_tranno"),
+                                                F.col("billfreq").alias("_gc_billfreq"), F.col("billchnl").alias("_gc_billchnl")), "_gc_chdrnum")
     zp = x.group_terms.select(F.col("chdrnum").alias("_zp_chdrnum"), "zppterm", "zpolterm").distinct()
     gm = (x.group_members.filter(F.col("dpntno") == MAIN_MEMBER)
           .select(F.col("chdrnum").alias("_gm_chdrnum"), F.col("ptdate").alias("_gm_ptdate")).distinct())
     gl = (top_per_key(x.group_plans.filter(F.substring("chdrnum", 1, 1) == GROUP_PREFIX), ["chdrnum"],
                       [F.col("planno").desc_nulls_first()])
           .select(F.col("chdrnum").alias("_gl_chdrnum"), F.col("fixsi").alias("_gl_fixsi")).distinct())
-    hp = x.policy_dates.select(F.col("chdrnum").alias("_hp_chdrnum"),
-                               decode_packed_date("hoissdte").alias("_hp_conv"),
-                               decode_packed_date("hissdte").alias("_hp_issue")).distinct()
+    hp = distinct_by_key(x.policy_dates.select(F.col("chdrnum").alias("_hp_chdrnum"), decode_packed_date("hoissdte").alias("_hp_conv"),
+                                               decode_packed_date("hissdte").alias("_hp_issue")), "_hp_chdrnum")
     gd = (conversion_transactions(x.group_transactions)
           .select(F.col("chdrnum").alias("_gd_chdrnum"), decode_short_date("transaction_date").alias("_gd_date")).distinct())
     # Transactions are compared as a range, so that the join's only key is the policy number, by which
@@ -246,11 +257,11 @@ def owner_attributes(x: "ExtractInputs", extended: bool = False) -> DataFrame:
     contact = ([full_name("lgivname", "lsurname").alias("client_name"), clean_phone("cltphone01").alias("cltphone01_clean"),
                 clean_phone("cltphone02").alias("cltphone02_clean"), clean_email("rinternet").alias("rinternet_clean")]
                if extended else [])
-    pf = x.clients.select(F.col("clntnum").alias("_pf_clntnum"), "marryd", "cltsex",
-                          display_date(decode_packed_date("cltdob")).alias("cltdob"),
-                          F.col("occpcode").alias("occupation_code"),
-                          clean_phone("rmblphone").alias("rmblphone_clean"),
-                          clean_identifier("zpanno").alias("zpanno_clean"), *contact).distinct()
+    pf = distinct_by_key(x.clients.select(F.col("clntnum").alias("_pf_clntnum"), "marryd", "cltsex",
+                                          display_date(decode_packed_date("cltdob")).alias("cltdob"),
+                                          F.col("occpcode").alias("occupation_code"),
+                                          clean_phone("rmblphone").alias("rmblphone_clean"),
+                                          clean_identifier("zpanno").alias("zpanno_clean"), *contact), "_pf_clntnum")
     zc = (top_per_key(x.income_history, ["clntnum"], [F.col("datime").desc_nulls_first()])
           .select(F.col("clntnum").alias("_zc_clntnum"), F.col("zyearinc01").alias("_zc_income")).distinct())
     owned = (x.policies.select(F.col("chdrnum").alias("_ow_chdrnum"), F.col("cownnum").alias("_ow_client")).dropna()
@@ -259,7 +270,7 @@ def owner_attributes(x: "ExtractInputs", extended: bool = False) -> DataFrame:
     if extended:
         occ = _valid_descriptions(x.code_descriptions, x.code_items, **OCCUPATION_CODES).select(
             F.col("descitem").alias("_oc_item"), F.col("longdesc").alias("occupation"))
-        addresses = x.client_addresses.select(F.col("clntnum").alias("_ad_client"), "cltaddr04", "cltaddr05", "cltpcode").distinct()
+        addresses = distinct_by_key(x.client_addresses.select(F.col("clntnum").alias("_ad_client"), "cltaddr04", "cltaddr05", "cltpcode"), "_ad_client")
         owned = (owned.join(addresses, F.col("_ow_client") == F.col("_ad_client"), "left")
                  .join(occ, F.col("occupation_code") == F.col("_oc_item"), "left"))
     return owned.drop("_pf_clntnum", "_zc_clntnum", "_ad_client", "_oc_item").distinct()
@@ -269,13 +280,13 @@ def proposal_attributes(x: "ExtractInputs", extended: bool = False) -> DataFrame
     """Per policy number (``_pr_chdrnum``), what the extract takes from its newest proposal and the insured party."""
     app_dates = ([display_date("proposal_dt").alias("login_dt"),
                   display_date("proposal_received_dt").alias("proposal_received_dt")] if extended else [])
-    pa = x.applications.select(F.col("pos_application_no").alias("_pa_no"), F.col("pos_application_rk").alias("_pa_rk"),
-                               "application_status_rk", *app_dates).distinct()
-    amap = x.application_channels.select(F.col("app_no").alias("_am_no"), F.col("channel").alias("_am_channel")).distinct()
-    cpx = (x.party_roles.filter(F.col("party_role_rk") == INSURED_ROLE)
-           .select(F.col("pos_application_rk").alias("_cpx_rk"), F.col("party_rk").alias("_cpx_party")).distinct())
-    cp = x.parties.select(F.col("party_rk").alias("_cp_party"), F.col("yearly_income").alias("_cp_yearly")).distinct()
-    cpd = x.party_details.select(F.col("party_rk").alias("_cpd_party"), F.col("annual_income").alias("_cpd_annual")).distinct()
+    pa = distinct_by_key(x.applications.select(F.col("pos_application_no").alias("_pa_no"), F.col("pos_application_rk").alias("_pa_rk"),
+                                               "application_status_rk", *app_dates), "_pa_no")
+    amap = distinct_by_key(x.application_channels.select(F.col("app_no").alias("_am_no"), F.col("channel").alias("_am_channel")), "_am_no")
+    cpx = distinct_by_key(x.party_roles.filter(F.col("party_role_rk") == INSURED_ROLE)
+                          .select(F.col("pos_application_rk").alias("_cpx_rk"), F.col("party_rk").alias("_cpx_party")), "_cpx_rk")
+    cp = distinct_by_key(x.parties.select(F.col("party_rk").alias("_cp_party"), F.col("yearly_income").alias("_cp_yearly")), "_cp_party")
+    cpd = distinct_by_key(x.party_details.select(F.col("party_rk").alias("_cpd_party"), F.col("annual_income").alias("_cpd_annual")), "_cpd_party")
     j = newest_proposal_numbers(x.applications, x.receipts).withColumnRenamed("chdrnum", "_pr_chdrnum")
     # A policy without a proposal has none of the following keys.
     j = left_join_spread(j, pa, "_app_no", "_pa_no", by="_pr_chdrnum")
@@ -297,8 +308,8 @@ def build_extract(x: ExtractInputs, include_filtered: bool = False, extended: bo
                            "tranno", "agntnum")
 
     cover_summary = summarize_covers(x.cover_lines)
-    cop = x.policy_channels.select(F.col("chdrnum").alias("_cop_no"), F.col("channel").alias("_cop_channel"),
-                                   F.col("sub_channel").alias("_cop_sub")).distinct()
+    cop = distinct_by_key(x.policy_channels.select(F.col("chdrnum").alias("_cop_no"), F.col("channel").alias("_cop_channel"),
+                                                   F.col("sub_channel").alias("_cop_sub")), "_cop_no")
     nri = (top_per_key(x.residency_history, ["chdrnum"], [F.col("datime").desc_nulls_first()])
            .select(F.col("chdrnum").alias("_nri_chdrnum"), F.col("nriflag").alias("nri")).distinct())
     issued, proposed = (base_terms(x.cover_lines, state, tag, extended) for state, tag in ((ISSUED, "co"), (PROPOSED, "ct")))

@@ -2,6 +2,7 @@ import io
 import re
 import tempfile
 from contextlib import redirect_stdout
+from decimal import Decimal
 
 from pyspark.sql import functions as F
 
@@ -77,3 +78,28 @@ def test_policy_rows_are_shuffled_once(spark, odd):
             inner = depth(line)
             above.append(line)
     assert sum("Exchange" in line for line in above) == 1 and any("SortMergeJoin" in line for line in above)
+
+
+def test_lookups_of_the_extract_are_dealt_by_their_key_alone(spark, odd):
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        buf = io.StringIO()
+        with redirect_stdout(buf):
+            extract.build_extract(extract.ExtractInputs.from_tables(SourceTables(spark, odd))).explain()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    dealt = re.findall(r"Exchange hashpartitioning\((.*?), \d+\)", buf.getvalue())
+    for key in ("_pf_clntnum", "_pa_no", "_cp_party", "_hp_chdrnum", "_co_chdrnum"):
+        assert {len(columns.split(", ")) for columns in dealt if f"{key}#" in columns} == {1}
+
+
+def test_cover_totals_are_exact(spark):
+    most, least = Decimal("9999999999999999.99"), Decimal("-9999999999999999.99")
+    rows = [("1", "issued", most, least, None), ("1", "issued", most, least, None), ("1", "proposed", Decimal("1.00"), None, Decimal("-0.01")),
+            ("2", "proposed", Decimal("-42949672.97"), Decimal("0.01"), None)]
+    states = {"issued": extract.ISSUED, "proposed": extract.PROPOSED}
+    covers_ = spark.createDataFrame([(n, states[s], *v) for n, s, *v in rows],
+                                    "chdrnum string, cover_state string, sumins decimal(18,2), instprem decimal(18,2), singp decimal(18,2)")
+    found = {r[0]: tuple(r[1:]) for r in extract.summarize_covers(covers_).collect()}
+    assert found == {"1": (2 * most, 2 * least, Decimal("-0.01")), "2": (Decimal("-42949672.97"), Decimal("0.01"), None)}

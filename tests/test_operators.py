@@ -10,7 +10,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from ledgerline.operators import coalesce_pairs, left_join_spread, top_per_key
+from ledgerline.operators import coalesce_pairs, distinct_by_key, left_join_spread, top_per_key
 from ledgerline.operators.intervals import overlapping_pairs
 from ledgerline.plans import links, quality
 
@@ -95,3 +95,9 @@ def test_date_bounds_reach_the_scan(spark, sf001):
         quality.premium_overdue_policies(spark, sf001).explain("formatted")
     pushed = " ".join(line for line in out.getvalue().splitlines() if "PushedFilters" in line)
     assert "GreaterThanOrEqual(hpropdte,20191201)" in pushed and "LessThanOrEqual(ptdate,20260629)" in pushed
+
+
+def test_distinct_by_key_keeps_one_of_equal_rows_and_no_row_without_key(spark):
+    rows = [("a", 1, None), ("a", 1, None), ("a", None, 1), ("a", 2, None), ("b", None, None), ("b", None, None), (None, 1, 1)]
+    df = spark.createDataFrame(rows, "k string, x int, y int")
+    assert sorted(map(str, distinct_by_key(df, "k").collect())) == sorted(map(str, df.filter("k IS NOT NULL").distinct().collect()))
