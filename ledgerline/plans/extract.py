@@ -7,13 +7,15 @@ starting with 9) read the group tables. Tables that a deployment lacks count as
 columns they feed are NULL.
 
 Every lookup is reduced to the columns the extract reads and de-duplicated before it is
-joined (the extract is distinct, so only sums must see all rows). What hangs on a policy's
-owner or proposal is joined to their keys alone and then brought to the policy, so the wide
-rows are joined and made distinct by policy number only, where they already are.
+joined (the extract is distinct, so only sums must see all rows). The extract's filter comes
+first, so that only reported policies are looked up further. What hangs on a policy's owner or
+proposal is joined to their keys alone and then brought to the policy, so the wide rows are
+joined and made distinct by policy number only, where they already are.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 from functools import reduce
 
@@ -252,8 +254,8 @@ def route_group_policies(x: "ExtractInputs") -> DataFrame:
         display_date(F.coalesce("_hp_conv", "_gd_date")).alias("conversion_dt")).distinct()
 
 
-def owner_attributes(x: "ExtractInputs", extended: bool = False) -> DataFrame:
-    """Per policy number and owner (``_ow_chdrnum``, ``_ow_client``), what the extract takes from the owner; distinct."""
+def owner_attributes(x: "ExtractInputs", policies: DataFrame, extended: bool = False) -> DataFrame:
+    """Per policy number and owner (``_ow_chdrnum``, ``_ow_client``) of ``policies``, what the extract takes from the owner; distinct."""
     contact = ([full_name("lgivname", "lsurname").alias("client_name"), clean_phone("cltphone01").alias("cltphone01_clean"),
                 clean_phone("cltphone02").alias("cltphone02_clean"), clean_email("rinternet").alias("rinternet_clean")]
                if extended else [])
@@ -264,7 +266,7 @@ def owner_attributes(x: "ExtractInputs", extended: bool = False) -> DataFrame:
                                           clean_identifier("zpanno").alias("zpanno_clean"), *contact), "_pf_clntnum")
     zc = (top_per_key(x.income_history, ["clntnum"], [F.col("datime").desc_nulls_first()])
           .select(F.col("clntnum").alias("_zc_clntnum"), F.col("zyearinc01").alias("_zc_income")).distinct())
-    owned = (x.policies.select(F.col("chdrnum").alias("_ow_chdrnum"), F.col("cownnum").alias("_ow_client")).dropna()
+    owned = (policies.select(F.col("chdrnum").alias("_ow_chdrnum"), F.col("cownnum").alias("_ow_client")).dropna().distinct()
              .join(pf, F.col("_ow_client") == F.col("_pf_clntnum"), "left")
              .join(zc, F.col("_ow_client") == F.col("_zc_clntnum"), "left"))
     if extended:
@@ -277,54 +279,90 @@ def owner_attributes(x: "ExtractInputs", extended: bool = False) -> DataFrame:
 
 
 def proposal_attributes(x: "ExtractInputs", extended: bool = False) -> DataFrame:
-    """Per policy number (``_pr_chdrnum``), what the extract takes from its newest proposal and the insured party."""
+    """Per policy number (``_pr_chdrnum``), what the extract takes from its newest proposal."""
     app_dates = ([display_date("proposal_dt").alias("login_dt"),
                   display_date("proposal_received_dt").alias("proposal_received_dt")] if extended else [])
     pa = distinct_by_key(x.applications.select(F.col("pos_application_no").alias("_pa_no"), F.col("pos_application_rk").alias("_pa_rk"),
                                                "application_status_rk", *app_dates), "_pa_no")
     amap = distinct_by_key(x.application_channels.select(F.col("app_no").alias("_am_no"), F.col("channel").alias("_am_channel")), "_am_no")
-    cpx = distinct_by_key(x.party_roles.filter(F.col("party_role_rk") == INSURED_ROLE)
-                          .select(F.col("pos_application_rk").alias("_cpx_rk"), F.col("party_rk").alias("_cpx_party")), "_cpx_rk")
-    cp = distinct_by_key(x.parties.select(F.col("party_rk").alias("_cp_party"), F.col("yearly_income").alias("_cp_yearly")), "_cp_party")
-    cpd = distinct_by_key(x.party_details.select(F.col("party_rk").alias("_cpd_party"), F.col("annual_income").alias("_cpd_annual")), "_cpd_party")
     j = newest_proposal_numbers(x.applications, x.receipts).withColumnRenamed("chdrnum", "_pr_chdrnum")
     # A policy without a proposal has none of the following keys.
     j = left_join_spread(j, pa, "_app_no", "_pa_no", by="_pr_chdrnum")
     j = left_join_spread(j, amap, "_app_no", "_am_no", by="_pr_chdrnum")
-    j = left_join_spread(j, cpx, "_pa_rk", "_cpx_rk", by="_pr_chdrnum")
+    return j.select("_pr_chdrnum", "_app_no", "_pa_rk", "application_status_rk", "_am_no", "_am_channel",
+                    *(["login_dt", "proposal_received_dt"] if extended else []))
+
+
+def insured_attributes(x: "ExtractInputs", policies: DataFrame, extended: bool = False) -> DataFrame:
+    """Per policy number and proposal key (``_in_chdrnum``, ``_in_rk``) of ``policies``, the insured party's incomes; distinct.
+    ``extended`` adds the lead id of the proposal's newest quote."""
+    cpx = distinct_by_key(x.party_roles.filter(F.col("party_role_rk") == INSURED_ROLE)
+                          .select(F.col("pos_application_rk").alias("_cpx_rk"), F.col("party_rk").alias("_cpx_party")), "_cpx_rk")
+    cp = distinct_by_key(x.parties.select(F.col("party_rk").alias("_cp_party"), F.col("yearly_income").alias("_cp_yearly")), "_cp_party")
+    cpd = distinct_by_key(x.party_details.select(F.col("party_rk").alias("_cpd_party"), F.col("annual_income").alias("_cpd_annual")), "_cpd_party")
+    j = policies.select(F.col("chdrnum").alias("_in_chdrnum"), F.col("_pa_rk").alias("_in_rk")).dropna().distinct()
+    j = j.join(cpx, F.col("_in_rk") == F.col("_cpx_rk"), "left")
     if extended:
         quotes = (top_per_key(x.quotes.filter(F.col("status_rk").isin(*REPORTED_QUOTE_STATUSES)), ["pos_application_rk"],
                               [F.col("record_created_dt").desc_nulls_first(), F.col("quote_rk").asc_nulls_last()])
                   .select(F.col("pos_application_rk").alias("_qt_rk"), F.col("lead_id").alias("quote_lead_id")).distinct())
-        j = left_join_spread(j, quotes, "_pa_rk", "_qt_rk", by="_pr_chdrnum")
-    j = left_join_spread(j, cp, "_cpx_party", "_cp_party", by="_pr_chdrnum")
-    j = left_join_spread(j, cpd, "_cpx_party", "_cpd_party", by="_pr_chdrnum")
-    return j.select("_pr_chdrnum", "_app_no", "application_status_rk", "_am_no", "_am_channel", "_cp_yearly", "_cpd_annual",
-                    *(["login_dt", "proposal_received_dt", "quote_lead_id"] if extended else []))
+        j = j.join(quotes, F.col("_in_rk") == F.col("_qt_rk"), "left")
+    j = left_join_spread(j, cp, "_cpx_party", "_cp_party", by="_in_chdrnum")
+    j = left_join_spread(j, cpd, "_cpx_party", "_cpd_party", by="_in_chdrnum")
+    return distinct_by_key(j.select("_in_chdrnum", "_in_rk", "_cp_yearly", "_cpd_annual", *(["quote_lead_id"] if extended else [])), "_in_chdrnum")
 
 
-def build_extract(x: ExtractInputs, include_filtered: bool = False, extended: bool = False) -> DataFrame:
+def reportable_policies(x: "ExtractInputs", include_filtered: bool = False, extended: bool = False) -> DataFrame:
+    """The policy rows that the extract reports, with everything its filter looks at and what comes with that; distinct."""
     cd = x.policies.select("chdrnum", "ptdate", "statcode", "cnttype", "billfreq", "billchnl", "cownnum",
                            "tranno", "agntnum")
-
-    cover_summary = summarize_covers(x.cover_lines)
     cop = distinct_by_key(x.policy_channels.select(F.col("chdrnum").alias("_cop_no"), F.col("channel").alias("_cop_channel"),
                                                    F.col("sub_channel").alias("_cop_sub")), "_cop_no")
+    hier = x.agent_hierarchy.select(F.col("agntnum").alias("_h_agent"), F.col("channel").alias("_h_channel"),
+                                    F.col("sub_channel").alias("_h_sub")).distinct()
+    j = (join_policy_dates_and_group_sources(cd, x)
+         .join(cop, F.col("chdrnum") == F.col("_cop_no"), "left")
+         .join(proposal_attributes(x, extended), F.col("chdrnum") == F.col("_pr_chdrnum"), "left")
+         .join(hier, F.col("agntnum") == F.col("_h_agent"), "left"))
+
+    def paid_to(col):
+        return display_date(decode_packed_date(col))
+
+    channel, sub = classify_channel(F.col("_am_channel"), F.col("_am_no").isNotNull(), F.col("_cop_channel"),
+                                    F.col("_h_channel"), F.col("_cop_sub"), F.col("_h_sub"))
+    individual = F.substring("chdrnum", 1, 1) != GROUP_PREFIX
+    rows = j.select(
+        "chdrnum", F.col("chdrnum").alias("policy_no"), "cnttype", "billfreq", "cownnum", "agntnum", "_pa_rk",
+        display_date(F.coalesce("_hp_conv", "_gd_date")).alias("conversion_dt"),
+        display_date("_hp_issue").alias("policy_issue_dt"),
+        F.when(individual, paid_to("ptdate")).otherwise(paid_to("_gm_ptdate")).alias("paid_to_dt"),
+        F.col("statcode").alias("policy_status"),
+        F.coalesce("billfreq", "_gc_billfreq").alias("frequency"),
+        F.coalesce("billchnl", "_gc_billchnl").alias("payment_channel"),
+        "zppterm", "zpolterm", "_gl_fixsi", channel.alias("channel"), sub.alias("sub_channel"), "application_status_rk",
+        *(["_app_no", "login_dt", "proposal_received_dt"] if extended else []))
+    if not include_filtered:
+        rows = rows.filter(reduce(lambda kept, failed: kept & ~failed, exclusion_tests().values(), F.lit(True)))
+    return rows.drop("policy_no").distinct()
+
+
+def build_extract(x: ExtractInputs, include_filtered: bool = False, extended: bool = False,
+                  stage: Callable[[DataFrame, str], DataFrame] = lambda df, name: df) -> DataFrame:
+    """The extract's rows. ``stage`` stores the reported policies, from which several lookups start."""
+    rows = stage(reportable_policies(x, include_filtered, extended), "reportable_policies")
     nri = (top_per_key(x.residency_history, ["chdrnum"], [F.col("datime").desc_nulls_first()])
            .select(F.col("chdrnum").alias("_nri_chdrnum"), F.col("nriflag").alias("nri")).distinct())
     issued, proposed = (base_terms(x.cover_lines, state, tag, extended) for state, tag in ((ISSUED, "co"), (PROPOSED, "ct")))
-    owners, proposals = owner_attributes(x, extended), proposal_attributes(x, extended)
-    # Owners are compared as a range too, so that the policy number stays the only key.
+    # Owners and proposals are compared as a range too, so that the policy number stays the only key.
     same_owner = F.col("cownnum").between(F.col("_ow_client"), F.col("_ow_client"))
+    same_proposal = F.col("_pa_rk").between(F.col("_in_rk"), F.col("_in_rk"))
 
-    j = (join_policy_dates_and_group_sources(cd, x)
-         .join(cover_summary, F.col("chdrnum") == F.col("_cv_chdrnum"), "left")
+    j = (rows.join(summarize_covers(x.cover_lines), F.col("chdrnum") == F.col("_cv_chdrnum"), "left")
          .join(issued, F.col("chdrnum") == F.col("_co_chdrnum"), "left")
          .join(proposed, F.col("chdrnum") == F.col("_ct_chdrnum"), "left")
-         .join(cop, F.col("chdrnum") == F.col("_cop_no"), "left")
          .join(nri, F.col("chdrnum") == F.col("_nri_chdrnum"), "left")
-         .join(owners, (F.col("chdrnum") == F.col("_ow_chdrnum")) & same_owner, "left")
-         .join(proposals, F.col("chdrnum") == F.col("_pr_chdrnum"), "left"))
+         .join(owner_attributes(x, rows, extended), (F.col("chdrnum") == F.col("_ow_chdrnum")) & same_owner, "left")
+         .join(insured_attributes(x, rows, extended), (F.col("chdrnum") == F.col("_in_chdrnum")) & same_proposal, "left"))
     if x.branch_status is not None:
         j = j.join(x.branch_status, F.col("chdrnum") == F.col("_lg_chdrnum"), "left")
     else:
@@ -332,33 +370,20 @@ def build_extract(x: ExtractInputs, include_filtered: bool = False, extended: bo
         if extended:
             j = j.select("*", *[F.lit(None).cast("string").alias(c) for c in ("lg_cd", *BRANCH_COLUMNS)])
 
-    hier = x.agent_hierarchy.select(F.col("agntnum").alias("_h_agent"), F.col("channel").alias("_h_channel"),
-                                    F.col("sub_channel").alias("_h_sub")).distinct()
     prodm = x.products.select(F.col("cnttype").alias("_p_cnttype"), "product_name",
                               F.col("pips_classification").alias("pips"), F.col("par_npar_ul").alias("p_np_ul"),
                               "lob").distinct()
-    j = (j.join(hier, F.col("agntnum") == F.col("_h_agent"), "left")
-         .join(prodm, F.col("cnttype") == F.col("_p_cnttype"), "left"))
+    j = j.join(prodm, F.col("cnttype") == F.col("_p_cnttype"), "left")
 
     if extended:
         payees = x.agent_payees.select(F.col("agntnum").alias("_al_agent"), "payclt").distinct()
         j = j.join(payees, F.col("agntnum") == F.col("_al_agent"), "left")
 
-    def paid_to(col):
-        return display_date(decode_packed_date(col))
-
-    channel, sub = classify_channel(F.col("_am_channel"), F.col("_am_no").isNotNull(), F.col("_cop_channel"),
-                                    F.col("_h_channel"), F.col("_cop_sub"), F.col("_h_sub"))
     individual = F.substring("chdrnum", 1, 1) != GROUP_PREFIX
-    out = j.select(
-        F.col("chdrnum").alias("policy_no"),
-        display_date(F.coalesce("_hp_conv", "_gd_date")).alias("conversion_dt"),
-        display_date("_hp_issue").alias("policy_issue_dt"),
-        F.when(individual, paid_to("ptdate")).otherwise(paid_to("_gm_ptdate")).alias("paid_to_dt"),
-        F.col("cnttype").alias("product_cd"), "product_name", F.col("statcode").alias("policy_status"),
-        "pips", "p_np_ul", "lob",
-        F.coalesce("billfreq", "_gc_billfreq").alias("frequency"),
-        F.coalesce("billchnl", "_gc_billchnl").alias("payment_channel"),
+    return j.select(
+        F.col("chdrnum").alias("policy_no"), "conversion_dt", "policy_issue_dt", "paid_to_dt",
+        F.col("cnttype").alias("product_cd"), "product_name", "policy_status",
+        "pips", "p_np_ul", "lob", "frequency", "payment_channel",
         F.when(individual, F.coalesce("_ct_ppt", "_co_ppt")).otherwise(F.col("zppterm")).alias("premium_paying_term"),
         F.when(individual, F.coalesce("_ct_pt", "_co_pt")).otherwise(F.col("zpolterm")).alias("policy_term"),
         F.when(F.col("billfreq") == "00", F.col("_single")).otherwise(F.col("_prem")).alias("premium_amt"),
@@ -367,12 +392,9 @@ def build_extract(x: ExtractInputs, include_filtered: bool = False, extended: bo
         positive_or_fallback("_zc_income", "_cpd_annual").alias("income01"),
         F.coalesce(F.col("_cp_yearly"), F.lit(0).cast("decimal(18,2)")).alias("income02"),
         F.col("cownnum").alias("client_no"), "rmblphone_clean", "zpanno_clean", "status",
-        channel.alias("channel"), sub.alias("sub_channel"), "application_status_rk", "nri",
+        "channel", "sub_channel", "application_status_rk", "nri",
         *(_extended_columns() if extended else []),
     ).distinct()
-    if include_filtered:
-        return out
-    return out.filter(reduce(lambda kept, failed: kept & ~failed, exclusion_tests().values(), F.lit(True)))
 
 
 EXTENDED_COLUMNS = [
@@ -397,7 +419,8 @@ def run_extract(spark: SparkSession, t: SourceTables, store: TableStore, mode: s
     x = ExtractInputs.from_tables(t)
     x.branch_status = branch_status_by_policy(build_attribution(spark, t, store, mode), x.bank_branches, extended=extended)
     name = "policy_extract_extended" if extended else "policy_extract"
-    return store.create_table_as(build_extract(x, extended=extended), name, mode=mode)
+    with store.staging():
+        return store.create_table_as(build_extract(x, extended=extended, stage=store.stage), name, mode=mode)
 
 
 # Jobs ------------------------------------------------------------------------------------

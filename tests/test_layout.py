@@ -94,6 +94,14 @@ def test_lookups_of_the_extract_are_dealt_by_their_key_alone(spark, odd):
         assert {len(columns.split(", ")) for columns in dealt if f"{key}#" in columns} == {1}
 
 
+def test_lookups_start_from_reported_policies(spark, odd):
+    x = extract.ExtractInputs.from_tables(SourceTables(spark, odd))
+    staged = {}
+    rows = extract.build_extract(x, stage=lambda df, name: staged.setdefault(name, df))
+    reported = staged["reportable_policies"].select("chdrnum").distinct()
+    assert {r[0] for r in reported.collect()} == {r[0] for r in rows.select("policy_no").distinct().collect()}
+
+
 def test_cover_totals_are_exact(spark):
     most, least = Decimal("9999999999999999.99"), Decimal("-9999999999999999.99")
     rows = [("1", "issued", most, least, None), ("1", "issued", most, least, None), ("1", "proposed", Decimal("1.00"), None, Decimal("-0.01")),
