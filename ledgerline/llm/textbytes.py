@@ -27,12 +27,12 @@ BASES = (0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F)
 _POWERS: dict[int, tuple[np.ndarray, np.ndarray]] = {}
 
 
-def text_slices(column: pa.Array) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
+def text_slices(column: pa.Array, limit: int = SLICE_BYTES) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
     """First and last row, bytes and boundaries of consecutive parts of a text or binary column; null is empty."""
     column = pc.fill_null(column.cast(pa.large_binary()), b"")
     bounds = np.frombuffer(column.buffers()[1], np.int64)[column.offset:column.offset + len(column) + 1]
     data = np.frombuffer(column.buffers()[2] or b"", np.uint8)
-    for a, b in row_slices(np.diff(bounds).tolist(), SLICE_BYTES):
+    for a, b in row_slices(np.diff(bounds).tolist(), limit):
         yield a, b, data[bounds[a]:bounds[b]], bounds[a:b + 1] - bounds[a]
 
 
@@ -49,7 +49,7 @@ def mix(h: np.ndarray) -> np.ndarray:
 def _powers(base: int, n: int) -> tuple[np.ndarray, np.ndarray]:
     up, down = _POWERS.get(base, (np.zeros(0, np.uint64),) * 2)
     if len(up) < n:
-        size = max(n, SLICE_BYTES * 2)
+        size = 1 << n.bit_length()
         made = []
         for factor in (base, pow(base, -1, 1 << 64)):
             steps = np.full(size, factor, np.uint64)

@@ -1,14 +1,18 @@
 """Operators on texts against plain statements of what they do."""
 
+import random
 import re
+import tracemalloc
 from collections import defaultdict
 
+import numpy as np
+import pyarrow as pa
 import pytest
 
 from ledgerline.llm import repeat_filter
 from ledgerline.llm.decontaminate import find_contaminated
 from ledgerline.llm.line_dedup import drop_shared_lines
-from ledgerline.llm.repeated_passages import NO_ID, remove_repeated_passages
+from ledgerline.llm.repeated_passages import ANCHOR_BYTES, MATCH_BYTES, NO_ID, PIECE_BYTES, remove_repeated_passages, suspected_runs
 from ledgerline.llm.similar_documents import link_similar
 from tests.llm.conftest import PROSE
 
@@ -55,8 +59,7 @@ def test_shared_lines(documents, no_documents, rows):
     assert sum(w[3] for w in want) > 0 and drop_shared_lines(no_documents).count() == 0
 
 
-@pytest.mark.usefixtures("filter_size")
-def test_repeated_passages(documents, no_documents, rows):
+def without_repeats(rows):
     first = {}
     texts = [(NO_ID if doc is None else doc, (text or "").encode()) for doc, text in rows]
     for doc, text in texts:
@@ -69,8 +72,42 @@ def test_repeated_passages(documents, no_documents, rows):
             if first[text[at:at + 100]] < (place, at):
                 gone.update(range(at, at + 100))
         want.append((doc, bytes(b for i, b in enumerate(text) if i not in gone), len(text), len(gone), sum(i - 1 not in gone for i in gone)))
-    got = [(r.doc_id, bytes(r.kept), r.n_bytes, r.n_removed, r.n_spans) for r in remove_repeated_passages(documents).collect()]
-    assert ordered(got) == ordered(want) and remove_repeated_passages(no_documents).count() == 0
+    return want
+
+
+def remains(documents):
+    return [(r.doc_id, bytes(r.kept), r.n_bytes, r.n_removed, r.n_spans) for r in remove_repeated_passages(documents).collect()]
+
+
+@pytest.mark.usefixtures("filter_size")
+def test_repeated_passages(documents, no_documents, rows):
+    assert ordered(remains(documents)) == ordered(without_repeats(rows)) and remove_repeated_passages(no_documents).count() == 0
+
+
+def made_up_text(size, seed):
+    return "".join(random.Random(seed).choices("abcdefgh ", k=size))
+
+
+def test_repeated_passages_of_a_long_text(spark):
+    """Passages over the places where a long text is cut for work, found earlier, later and in itself."""
+    cut = PIECE_BYTES
+    long = made_up_text(2 * cut + 5000, 1)
+    long = long[:-2000] + long[cut - 700:cut + 300] + long[-1000:]
+    rows = [(1, "x" + long[cut - 150:cut + 120]), (2, ""), (3, long), (4, long[2 * cut - 99:2 * cut + 1] + "y"), (5, long[cut - 400:cut + 400])]
+    want = without_repeats(rows)
+    assert ordered(remains(spark.createDataFrame(rows, "doc_id long, text string").coalesce(1))) == ordered(want)
+    assert [w[3] for w in want] == [0, 0, 1270, 100, 800]
+
+
+def test_a_long_text_is_searched_for_passages_in_little_memory():
+    filled = repeat_filter.RepeatFilter({block: b"\xff" for block in range(repeat_filter.BLOCKS)}, 3)
+    texts = pa.array([made_up_text(6_000_000, 2)])
+    tracemalloc.start()
+    try:
+        strings = sum(int(np.sum(counts)) for _, _, counts, *_ in suspected_runs(texts, filled, MATCH_BYTES, ANCHOR_BYTES))
+        assert strings == 6_000_000 - MATCH_BYTES + 1 and tracemalloc.get_traced_memory()[1] < 80 << 20
+    finally:
+        tracemalloc.stop()
 
 
 @pytest.mark.usefixtures("filter_size")
